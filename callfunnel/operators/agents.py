@@ -89,7 +89,7 @@ def top_agents_enriched(top: DataFrame, activity: DataFrame) -> DataFrame:
     joined = top.join(effort, "agent", "left")
     attempts = F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint")
     contacts = F.coalesce(F.col("contacts"), F.lit(0)).cast("bigint")
-    rate = F.when(attempts > 0, F.bround(contacts.cast("double") / attempts * 100.0, 1)) \
+    rate = F.when(attempts > 0, F.bround(contacts * 100.0 / attempts, 1)) \
         .otherwise(F.lit(0.0))
     return joined.select("rank", "agent", "units", "amount", attempts.alias("attempts"),
                          contacts.alias("contacts"), rate.alias("contact_rate"))
@@ -161,18 +161,27 @@ def shift_hours_approx(activity: DataFrame, percentile: float = params.SHIFT_PER
 
 def agent_time(activity: DataFrame, unit: DataFrame) -> DataFrame:
     """Per agent and period: talk and available seconds, mean handle time, shift hours in the
-    inferred unit, attempts and distinct days worked.  ``unit`` is the one-row shift unit."""
+    inferred unit, attempts and distinct days worked.  ``unit`` is the one-row shift unit.
+
+    Times are summed as decimals, so a half-way value such as a mean of 325.65 is rounded
+    half to even as written rather than through an accumulated binary sum.
+    """
+    dec = "decimal(28,6)"
     per_agent = (activity.groupBy("agent", "period")
-                 .agg(F.sum("talk").alias("talk"), F.sum("available").alias("available"),
-                      F.avg("aht").alias("aht"), F.sum("shift").alias("shift"),
+                 .agg(F.sum(F.col("talk").cast(dec)).alias("talk"),
+                      F.sum(F.col("available").cast(dec)).alias("available"),
+                      F.try_divide(F.sum(F.col("aht").cast(dec)), F.count(F.lit(1))).alias("aht"),
+                      F.sum(F.col("shift").cast(dec)).alias("shift"),
                       F.sum("attempts").cast("bigint").alias("attempts"),
                       F.countDistinct("day").cast("bigint").alias("days")))
-    divisor = F.broadcast(unit.select("divisor"))
+    divisor = F.broadcast(unit.select(F.col("divisor").cast("decimal(10,0)").alias("divisor")))
     return per_agent.crossJoin(divisor).select(
         "agent", "period",
-        F.bround("talk", 2).alias("talk"), F.bround("available", 2).alias("available"),
-        F.bround("aht", 1).alias("aht"),
-        F.bround(F.col("shift") / F.col("divisor"), 1).alias("shift_hours"),
+        F.bround("talk", 2).cast("double").alias("talk"),
+        F.bround("available", 2).cast("double").alias("available"),
+        F.bround("aht", 1).cast("double").alias("aht"),
+        F.bround(F.try_divide(F.col("shift"), F.col("divisor")), 1).cast("double")
+        .alias("shift_hours"),
         "attempts", "days")
 
 
@@ -244,14 +253,14 @@ def agent_scorecard(times: DataFrame, monthly: DataFrame, quality: DataFrame) ->
     Quality logins are normalised like dialler logins so the two sources meet on one key.
     """
     from callfunnel.functions.text import normalize_key
+    from callfunnel.operators.quality import mean_score
 
     sales = (monthly.groupBy("agent", "period")
              .agg(F.sum("attempts").alias("attempts"), F.sum("contacts").alias("contacts"),
                   F.sum("units").alias("units"), F.sum("amount").alias("amount")))
     scores = (quality.withColumn("agent", normalize_key(F.col("agent")))
               .groupBy("agent", "period")
-              .agg(F.avg(F.col("score").cast("double")).alias("_mean"),
-                   F.count("score").alias("scored")))
+              .agg(mean_score().alias("mean_score"), F.count("score").alias("scored")))
     joined = (times.select("agent", "period", "talk", "shift_hours", "days")
               .join(sales, ["agent", "period"], "left")
               .join(scores, ["agent", "period"], "left"))
@@ -262,4 +271,4 @@ def agent_scorecard(times: DataFrame, monthly: DataFrame, quality: DataFrame) ->
     return joined.select(
         "agent", "period", zero("attempts"), zero("contacts"), zero("units"), zero("amount"),
         "talk", "shift_hours", "days",
-        F.bround(F.col("_mean").cast("double"), 4).alias("mean_score"), zero("scored"))
+        "mean_score", zero("scored"))

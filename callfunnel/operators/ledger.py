@@ -21,7 +21,7 @@ def ledger_window(ledger: DataFrame, as_of=None) -> DataFrame:
 def _attach_rate(seg_o, av_o):
     """Insurance operations per 100 cash advances, one decimal, half to even; 0.0 without
     advances."""
-    return F.when(av_o != 0, F.bround(seg_o.cast("double") / av_o * 100.0, 1)).otherwise(
+    return F.when(av_o != 0, F.bround(seg_o * 100.0 / av_o, 1)).otherwise(
         F.lit(0.0))
 
 

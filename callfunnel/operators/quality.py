@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from callfunnel.operators.ordering import preceding_total
 
 
+def mean_score(score="score"):
+    """Mean of decimal scores rounded half to even to four decimals, null without scores.
+
+    The mean is divided in decimal arithmetic, so a mean lying exactly half-way (69.58625) is
+    rounded as a decimal, not as its nearest binary double.
+    """
+    return F.bround(F.try_divide(F.sum(score), F.count(score)), 4).cast("double")
+
+
 def _scores():
-    return [F.bround(F.avg(F.col("score").cast("double")), 4).alias("mean_score"),
-            F.count("score").cast("bigint").alias("scored")]
+    return [mean_score().alias("mean_score"), F.count("score").cast("bigint").alias("scored")]
 
 
 def quality_by_cycle(quality: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -33,6 +34,20 @@ def build_session(master: str | None = None, app_name: str = "callfunnel",
     return builder.getOrCreate()
 
 
+def ship_code(*packages: str) -> None:
+    """Send the named packages' functions to Python workers by value.
+
+    Python code that runs inside tasks (pandas batches in workbook parsing) is pickled with
+    the task; shipping it by value means executors need no installed copy of the package.
+    """
+    import importlib
+
+    from pyspark import cloudpickle
+
+    for name in packages or ("callfunnel",):
+        cloudpickle.register_pickle_by_value(importlib.import_module(name))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in local mode (one machine, no cluster)."""
     return spark.sparkContext.master.startswith("local")
