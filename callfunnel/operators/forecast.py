@@ -104,7 +104,8 @@ def _line_model(closed: DataFrame, keys: list[str]) -> DataFrame:
         F.max("k").alias("_last"))
     resid = (closed.join(fit, keys, "inner")
              .withColumn("_res", F.col("y") - (F.col("_icpt") + F.col("_slope") * F.col("k")))
-             .withColumn("_ratio", F.col("y") / (F.col("_icpt") + F.col("_slope") * F.col("k"))))
+             .withColumn("_ratio", F.try_divide(F.col("y"),
+                                                F.col("_icpt") + F.col("_slope") * F.col("k"))))
     spread = resid.groupBy(*keys).agg(F.stddev_pop("_res").alias("_sd"))
     return fit.join(spread, keys, "inner"), resid
 

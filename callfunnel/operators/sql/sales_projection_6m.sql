@@ -13,7 +13,7 @@ closed AS (
     SELECT product, count(*) AS nm, regr_slope(y, k) AS slope, regr_intercept(y, k) AS icpt, max(k) AS last_k
     FROM closed GROUP BY product
 ), res AS (
-    SELECT c.product, c.k, c.y - (f.icpt + f.slope * c.k) AS res, c.y / (f.icpt + f.slope * c.k) AS ratio
+    SELECT c.product, c.k, c.y - (f.icpt + f.slope * c.k) AS res, CASE WHEN f.icpt + f.slope * c.k <> 0 THEN c.y / (f.icpt + f.slope * c.k) END AS ratio
     FROM closed c JOIN fit f USING (product)
 ), sd AS (SELECT product, stddev_pop(res) AS sd FROM res GROUP BY product),
 fac AS (SELECT product, k % 12 AS moy, avg(ratio) AS factor FROM res GROUP BY product, k % 12),

@@ -7,7 +7,7 @@ WITH closed AS (
     SELECT series, count(*) AS nm, regr_slope(y, k) AS slope, regr_intercept(y, k) AS icpt, max(k) AS last_k
     FROM closed GROUP BY series
 ), res AS (
-    SELECT c.series, c.k, c.y - (f.icpt + f.slope * c.k) AS res, c.y / (f.icpt + f.slope * c.k) AS ratio
+    SELECT c.series, c.k, c.y - (f.icpt + f.slope * c.k) AS res, CASE WHEN f.icpt + f.slope * c.k <> 0 THEN c.y / (f.icpt + f.slope * c.k) END AS ratio
     FROM closed c JOIN fit f USING (series)
 ), sd AS (SELECT series, stddev_pop(res) AS sd FROM res GROUP BY series),
 fac AS (SELECT series, k % 12 AS moy, avg(ratio) AS factor FROM res GROUP BY series, k % 12),
