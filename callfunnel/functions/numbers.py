@@ -19,13 +19,12 @@ PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 def truncated_count(text: Column) -> Column:
     """Plain decimal text truncated toward zero as a long; anything else, or null, gives 0.
 
-    The integer part is taken from the text itself, so truncation is exact whatever the
-    number of decimals.
+    One anchored pattern both checks the text is plain decimal and captures its signed
+    integer part, so truncation is exact whatever the number of decimals; text that does not
+    match, or has no integer digits, reads 0.
     """
-    s = strip_space(text)
-    whole = F.regexp_extract(s, r"^[+-]?[0-9]*", 0).try_cast("bigint")
-    return F.when(s.rlike(PLAIN_DECIMAL), F.coalesce(whole, F.lit(0))).otherwise(F.lit(0)) \
-        .cast("bigint")
+    whole = F.regexp_extract(strip_space(text), r"^([+-]?[0-9]*)(?:\.[0-9]*)?$", 1)
+    return F.coalesce(whole.try_cast("bigint"), F.lit(0)).cast("bigint")
 
 
 def truncate(x: Column) -> Column:

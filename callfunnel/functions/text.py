@@ -9,13 +9,17 @@ from callfunnel import params
 
 # Unicode white space (tabs, non-breaking and ideographic spaces, line separators).
 WHITE_SPACE = r"\p{IsWhite_Space}"
-_EDGE_SPACE = rf"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$"
 _INNER_SPACE = rf"[{WHITE_SPACE}]+"
+# The same characters listed one by one: U+0009 to U+000D, U+0020, U+0085, U+00A0, U+1680,
+# U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
+WHITE_SPACE_CHARS = ("\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+                     + "".join(chr(c) for c in range(0x2000, 0x200B))
+                     + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def strip_space(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space (a character-set trim, no regex)."""
+    return F.btrim(c, F.lit(WHITE_SPACE_CHARS))
 
 
 def normalize_key(c: Column, null_as: str | None = "NAN") -> Column:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callfunnel import params
-from callfunnel.operators.ordering import order_statistics, preceding_total, rank_within
+from callfunnel.operators.ordering import (
+    freeze, order_statistics, preceding_total, rank_within, small_groups, value_counts,
+)
 
 SALES_COLUMNS = ("agent", "period", "campaign", "attempts", "contacts", "units", "amount")
 
@@ -137,13 +139,13 @@ def shift_hours(activity: DataFrame, percentile: float = params.SHIFT_PERCENTILE
     order statistics around rank ``0.95 * (n - 1)``; they are found from running counts of
     distinct values, so no task ever holds all values.
     """
-    positive = activity.select("shift").filter(F.col("shift") > 0)
-    h = positive.agg(F.count(F.lit(1)).alias("n")).select(
+    counts = value_counts(activity.select("shift").filter(F.col("shift") > 0), "shift")
+    h = counts.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n")).select(
         ((F.col("n") - 1) * F.lit(percentile)).alias("h"), "n")
     ranks = (h.filter(F.col("n") > 0)
              .select("h", F.explode(F.array(F.floor("h").cast("bigint"),
                                             F.ceil("h").cast("bigint"))).alias("k")))
-    stats = order_statistics(positive, "shift", ranks.select("k"))
+    stats = order_statistics(counts, "shift", ranks.select("k"))
     lo_hi = (ranks.join(stats, "k", "left").groupBy("h")
              .agg(F.min_by("value", "k").alias("lo"), F.max_by("value", "k").alias("hi")))
     p95 = (F.col("lo") + (F.col("h") - F.floor("h")) * (F.col("hi") - F.col("lo")))
@@ -220,11 +222,23 @@ def agent_quartiles(monthly: DataFrame) -> DataFrame:
     """Performance quartile of each agent per period and campaign, quartile 1 being best.
 
     The score is the percent rank of units for card campaigns and the mean of the percent
-    ranks of units and amount otherwise.  Ranks and positions come from range-partitioned
-    running counts, so a campaign with most of the agents is still spread over many tasks.
+    ranks of units and amount otherwise; quartiles split the agents ordered by score (ties by
+    agent) into four groups whose sizes differ by at most one.  The agent rows are
+    checkpointed once; groups within the row bound use window ranks, larger ones ranks and
+    positions from range-partitioned running counts, so a campaign with most of the agents is
+    still spread over many tasks.
     """
     group = ["period", "campaign"]
-    rows = monthly.select("period", "campaign", "agent", "units", "amount")
+    rows = freeze(monthly.select("period", "campaign", "agent", "units", "amount"))
+    cards = F.col("campaign").isin(*params.CARD_CAMPAIGNS)
+    if small_groups(rows, group):
+        g = Window.partitionBy(*group)
+        pr_u = F.percent_rank().over(g.orderBy("units"))
+        pr_a = F.percent_rank().over(g.orderBy("amount"))
+        scored = rows.withColumn("score", F.when(cards, pr_u).otherwise((pr_u + pr_a) / 2.0))
+        quartile = F.ntile(4).over(g.orderBy(F.col("score").desc(), F.col("agent").asc()))
+        return scored.select("period", "campaign", "agent", "score",
+                             quartile.cast("int").alias("quartile"))
     sizes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     ranked = rank_within(rank_within(rows, group, "units", "_ru"), group, "amount", "_ra")
     ranked = ranked.join(sizes, group, "inner")
@@ -232,8 +246,7 @@ def agent_quartiles(monthly: DataFrame) -> DataFrame:
     def pct(r):
         return F.when(F.col("_n") > 1, (F.col(r) - 1) / (F.col("_n") - 1)).otherwise(F.lit(0.0))
 
-    score = F.when(F.col("campaign").isin(*params.CARD_CAMPAIGNS), pct("_ru")) \
-        .otherwise((pct("_ru") + pct("_ra")) / 2.0)
+    score = F.when(cards, pct("_ru")).otherwise((pct("_ru") + pct("_ra")) / 2.0)
     scored = ranked.withColumn("score", score.cast("double"))
     placed = preceding_total(scored, group, [F.col("score").desc(), F.col("agent").asc()],
                              out="_pos")

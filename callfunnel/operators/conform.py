@@ -15,6 +15,7 @@ from callfunnel.functions.dates import (
     month_of, parse_day, period_of, service_month, window_start_month, window_start_period,
 )
 from callfunnel.functions.numbers import truncate, truncated_count, zero_if_missing
+from callfunnel.sources.tables import spread
 from callfunnel.functions.text import (
     canonical_campaign, classify_product, normalize_key, normalize_label, strip_space,
 )
@@ -41,10 +42,10 @@ def activity_clean(activity: DataFrame, product_work_orders: DataFrame,
     campaigns = params.CAMPAIGN_PRODUCTS if campaigns is None else campaigns
     in_campaign = tuple(p for pids in campaigns.values() for p in pids)
     start = window_start_period(as_of)
-    scoped = activity.filter(
+    scoped = spread(activity.filter(
         (F.col("period") >= start)
         & F.col("product_id").isin(*in_campaign)
-        & ~F.col("product_id").isin(*excluded_products))
+        & ~F.col("product_id").isin(*excluded_products)))
     orders = (product_work_orders.filter(F.col("work_order").isin(*work_orders))
               .select("product_id", "work_order"))
     groups = product_groups.select("product_id")

@@ -2,12 +2,14 @@
 
 The fee series are small (one value per ledger date), but the plans handle any number of
 series in long form ``(series, day, month, value)`` in one pass, and every per-series figure
-is an aggregate, so no series is looped over on the driver.
+is an aggregate, so no series is looped over on the driver.  The windows used here run over
+the monthly rollup, one row per series and calendar month, so their size is bounded by the
+calendar rather than by the data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callfunnel import params
@@ -23,58 +25,66 @@ def fee_series(daily: DataFrame, series=FEE_SERIES) -> DataFrame:
     return daily.select("day", "month", F.inline(entries))
 
 
-def _progress(daily: DataFrame) -> DataFrame:
-    """One row with the current month C (latest in the data), its dates n, the mean dates D of
-    earlier months (20 when none) and f = n / D, all unrounded."""
-    per_month = daily.groupBy("month").agg(F.count(F.lit(1)).alias("_days"))
-    latest = per_month.agg(F.max("month").alias("current_month"))
-    joined = per_month.crossJoin(F.broadcast(latest))
-    return (joined.groupBy("current_month")
-            .agg(F.max(F.when(F.col("month") == F.col("current_month"), F.col("_days")))
-                 .alias("n"),
-                 F.avg(F.when(F.col("month") < F.col("current_month"), F.col("_days")))
-                 .alias("_d"))
-            .select("current_month", F.col("n").cast("double").alias("n"),
-                    F.coalesce(F.col("_d"), F.lit(params.DEFAULT_MONTH_DAYS)).alias("D"))
-            .withColumn("f", F.col("n") / F.col("D")))
+def _monthly_summary(daily: DataFrame, series=FEE_SERIES) -> DataFrame:
+    """One row per series with everything the nowcast and the trend model need.
+
+    The daily fees are first rolled up to one row per series and month (dates and total), a
+    table bounded by the calendar.  Over it: the current month C (latest in the data), its
+    dates n and total, the mean dates D of the months before C, the previous calendar month's
+    daily mean, and a least-squares line through the closed months' totals with its
+    residual spread and the mean actual-to-line ratio of C's calendar month.  The line is a
+    window aggregate per series, so residuals and ratios come out of the same pass.
+    """
+    monthly = (fee_series(daily, series).groupBy("series", "month")
+               .agg(F.count(F.lit(1)).alias("days"), F.sum("value").alias("total")))
+    everything = Window.partitionBy()
+    per_series = Window.partitionBy("series")
+    month_k = month_index(F.col("month"))
+    rows = (monthly.withColumn("current_month", F.max("month").over(everything))
+            .withColumn("k", month_k)
+            .withColumn("c_idx", month_index(F.col("current_month"))))
+    closed = F.col("month") < F.col("current_month")
+    y, k = F.when(closed, F.col("total")), F.when(closed, F.col("k"))
+    fitted = (rows.withColumn("_slope", F.regr_slope(y, k).over(per_series))
+              .withColumn("_icpt", F.regr_intercept(y, k).over(per_series)))
+    line = F.col("_icpt") + F.col("_slope") * F.col("k")
+    current = F.col("month") == F.col("current_month")
+    previous = F.col("k") == F.col("c_idx") - 1
+    same_moy = closed & (F.col("k") % 12 == F.col("c_idx") % 12)
+    summary = fitted.groupBy("series", "current_month", "c_idx", "_slope", "_icpt").agg(
+        F.max(F.when(current, F.col("days"))).cast("double").alias("n"),
+        F.avg(F.when(closed, F.col("days"))).alias("_d"),
+        F.max(F.when(current, F.col("total"))).alias("actual"),
+        F.max(F.when(previous, F.col("total") / F.col("days"))).alias("_prev_mean"),
+        F.count(F.when(closed, F.lit(1))).alias("_months"),
+        F.max(F.when(closed, F.col("k"))).alias("_last"),
+        F.stddev_pop(F.when(closed, F.col("total") - line)).alias("_sd"),
+        F.avg(F.when(same_moy, F.try_divide(F.col("total"), line))).alias("_factor"))
+    span = F.greatest(F.col("D"), F.col("n"))
+    return (summary
+            .withColumn("D", F.coalesce(F.col("_d"), F.lit(params.DEFAULT_MONTH_DAYS)))
+            .withColumn("f", F.col("n") / F.col("D"))
+            .withColumn("run", F.col("actual") / F.col("n") * span)
+            .withColumn("prev", F.coalesce(F.col("_prev_mean") * span, F.lit(0.0))))
 
 
 def month_progress(daily: DataFrame) -> DataFrame:
     """How far the current fee month has progressed: dates so far against mean closed-month
-    dates."""
-    return _progress(daily).select(
+    dates (identical for every series, so one row)."""
+    return (_monthly_summary(daily).select(
         "current_month", F.col("n").cast("bigint").alias("days_so_far"),
-        F.bround("D", 1).alias("mean_days"), F.bround("f", 4).alias("fraction"))
-
-
-def _with_progress(daily: DataFrame, series=FEE_SERIES) -> DataFrame:
-    return fee_series(daily, series).crossJoin(F.broadcast(_progress(daily)))
-
-
-def _projections(daily: DataFrame, series=FEE_SERIES) -> DataFrame:
-    """Per series: actual so far, run-rate and prior-month projections, with the progress."""
-    rows = _with_progress(daily, series)
-    previous = index_month(month_index(F.col("current_month")) - 1)
-    in_current = F.col("month") == F.col("current_month")
-    in_previous = F.col("month") == previous
-    span = F.greatest(F.col("D"), F.col("n"))
-    return (rows.groupBy("series", "current_month", "n", "D", "f")
-            .agg(F.sum(F.when(in_current, F.col("value"))).alias("actual"),
-                 F.avg(F.when(in_current, F.col("value"))).alias("_run_mean"),
-                 F.avg(F.when(in_previous, F.col("value"))).alias("_prev_mean"))
-            .withColumn("run", F.col("_run_mean") * span)
-            .withColumn("prev", F.coalesce(F.col("_prev_mean") * span, F.lit(0.0))))
+        F.bround("D", 1).alias("mean_days"), F.bround("f", 4).alias("fraction")).distinct())
 
 
 def run_rate_projection(daily: DataFrame) -> DataFrame:
     """Each series projected to month end at the current month's daily pace."""
-    return _projections(daily).select("series", "actual", "run")
+    return _monthly_summary(daily).select("series", "actual", "run")
 
 
 def prior_month_projection(daily: DataFrame) -> DataFrame:
     """Each series projected to month end at the previous calendar month's daily pace (0 when
     that month has no dates)."""
-    return _projections(daily).select("series", "prev")
+    return _monthly_summary(daily).select("series", "prev")
 
 
 def _weights(f: Column) -> tuple[Column, Column, Column]:
@@ -90,84 +100,48 @@ def _weights(f: Column) -> tuple[Column, Column, Column]:
 def blend_weights(daily: DataFrame) -> DataFrame:
     """Weights of the run-rate, prior-month and seasonal projections for the month's progress."""
     r, p, s = _weights(F.col("f"))
-    return _progress(daily).select(F.bround(r, 3).alias("weight_run"),
-                                   F.bround(p, 3).alias("weight_prior"),
-                                   F.bround(s, 3).alias("weight_seasonal"))
-
-
-def _line_model(closed: DataFrame, keys: list[str]) -> DataFrame:
-    """Least-squares line of ``y`` over month index ``k`` per ``keys``, with the population
-    standard deviation of the residuals and the number of closed months."""
-    fit = closed.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_months"),
-        F.regr_slope("y", "k").alias("_slope"), F.regr_intercept("y", "k").alias("_icpt"),
-        F.max("k").alias("_last"))
-    resid = (closed.join(fit, keys, "inner")
-             .withColumn("_res", F.col("y") - (F.col("_icpt") + F.col("_slope") * F.col("k")))
-             .withColumn("_ratio", F.try_divide(F.col("y"),
-                                                F.col("_icpt") + F.col("_slope") * F.col("k"))))
-    spread = resid.groupBy(*keys).agg(F.stddev_pop("_res").alias("_sd"))
-    return fit.join(spread, keys, "inner"), resid
-
-
-def _seasonal_factor(resid: DataFrame, keys: list[str], months: Column) -> DataFrame:
-    """Mean actual-to-line ratio per key and calendar month of year."""
-    return (resid.groupBy(*keys, (F.col("k") % 12).alias("_moy"))
-            .agg(F.avg("_ratio").alias("_factor")))
-
-
-def seasonal_forecast(daily: DataFrame) -> DataFrame:
-    """Trend with yearly seasonality fitted to each series' closed months, forecasting the
-    current month with a 90% interval.
-
-    The model needs at least two closed months and the month just before the current one;
-    the seasonal factor applies only with 24 or more closed months.  The point is capped at
-    1.25 times the run rate when the run rate is positive; the interval is not capped.
-    Without the model, point and interval equal the run rate.
-    """
-    proj = _projections(daily)
-    rows = fee_series(daily).crossJoin(F.broadcast(_progress(daily).select("current_month")))
-    closed = (rows.filter(F.col("month") < F.col("current_month"))
-              .groupBy("series", "month").agg(F.sum("value").alias("y"))
-              .withColumn("k", month_index(F.col("month"))))
-    fit, resid = _line_model(closed, ["series"])
-    factors = _seasonal_factor(resid, ["series"], F.col("k"))
-    c_idx = month_index(F.col("current_month"))
-    joined = (proj.join(fit, "series", "left")
-              .withColumn("_moy", c_idx % 12)
-              .join(factors, ["series", "_moy"], "left"))
-    usable = ((F.col("_months") >= params.MIN_CLOSED_MONTHS) & (F.col("_last") == c_idx - 1))
+    return (_monthly_summary(daily).select(F.bround(r, 3).alias("weight_run"),
+                                           F.bround(p, 3).alias("weight_prior"),
+                                           F.bround(s, 3).alias("weight_seasonal")).distinct())
+
+
+def _with_model(summary: DataFrame) -> DataFrame:
+    """Add the seasonal point and interval: the model needs at least two closed months and the
+    month just before the current one; the seasonal factor applies from 24 closed months.
+    The point is capped at 1.25 times a positive run rate; the interval is not capped.
+    Without the model, point and interval equal the run rate."""
+    usable = ((F.col("_months") >= params.MIN_CLOSED_MONTHS)
+              & (F.col("_last") == F.col("c_idx") - 1))
+    used = F.coalesce(usable, F.lit(False))
     factor = F.when(F.col("_months") >= params.SEASONAL_MIN_MONTHS,
                     F.coalesce(F.col("_factor"), F.lit(1.0))).otherwise(F.lit(1.0))
-    point = (F.col("_icpt") + F.col("_slope") * c_idx) * factor
+    point = (F.col("_icpt") + F.col("_slope") * F.col("c_idx")) * factor
     capped = F.when(F.col("run") > 0, F.least(point, params.FORECAST_CAP * F.col("run"))) \
         .otherwise(point)
     half = params.INTERVAL_Z * F.col("_sd")
-    used = F.coalesce(usable, F.lit(False))
-    return joined.select(
-        "series", used.alias("model_used"),
-        F.when(used, capped).otherwise(F.col("run")).alias("point"),
-        F.when(used, point - half).otherwise(F.col("run")).alias("low"),
-        F.when(used, point + half).otherwise(F.col("run")).alias("high"))
+    return (summary.withColumn("model_used", used)
+            .withColumn("point", F.when(used, capped).otherwise(F.col("run")))
+            .withColumn("low", F.when(used, point - half).otherwise(F.col("run")))
+            .withColumn("high", F.when(used, point + half).otherwise(F.col("run"))))
+
 
+def seasonal_forecast(daily: DataFrame) -> DataFrame:
+    """Trend with yearly seasonality fitted to each series' closed months, forecasting the
+    current month with a 90% interval."""
+    return _with_model(_monthly_summary(daily)).select("series", "model_used", "point", "low",
+                                                       "high")
 
-def _nowcast(proj: DataFrame, seasonal: DataFrame | None) -> DataFrame:
+
+def _nowcast(rows: DataFrame, point: str, low: str, high: str) -> DataFrame:
     r, p, s = _weights(F.col("f"))
-    if seasonal is None:
-        rows = proj.withColumn("_point", F.col("run")).withColumn("_low", F.col("run")) \
-            .withColumn("_high", F.col("run"))
-    else:
-        rows = proj.join(seasonal.select("series", F.col("point").alias("_point"),
-                                         F.col("low").alias("_low"),
-                                         F.col("high").alias("_high")), "series", "left")
     actual = F.coalesce(F.col("actual"), F.lit(0.0))
-    blend = r * F.col("run") + p * F.col("prev") + s * F.col("_point")
+    blend = r * F.col("run") + p * F.col("prev") + s * F.col(point)
     return rows.select(
         "series", F.col("current_month").alias("month"),
         F.bround(actual, 0).cast("bigint").alias("actual"),
         F.bround(F.greatest(blend, actual), 0).cast("bigint").alias("projection"),
-        F.bround(F.greatest(F.col("_low"), actual), 0).cast("bigint").alias("low"),
-        F.bround(F.col("_high"), 0).cast("bigint").alias("high"),
+        F.bround(F.greatest(F.col(low), actual), 0).cast("bigint").alias("low"),
+        F.bround(F.col(high), 0).cast("bigint").alias("high"),
         F.bround(r, 3).alias("weight_run"), F.bround(p, 3).alias("weight_prior"),
         F.bround(s, 3).alias("weight_seasonal"), F.bround("f", 4).alias("fraction"))
 
@@ -175,27 +149,39 @@ def _nowcast(proj: DataFrame, seasonal: DataFrame | None) -> DataFrame:
 def billing_nowcast(daily: DataFrame) -> DataFrame:
     """Month-end fee nowcast per series, blending run-rate and prior-month projections (the
     seasonal share goes to the run rate), never below the actual so far."""
-    return _nowcast(_projections(daily), None)
+    return _nowcast(_monthly_summary(daily), "run", "run", "run")
 
 
 def billing_nowcast_with_model(daily: DataFrame) -> DataFrame:
     """Month-end fee nowcast that blends in the seasonal forecast and takes its interval."""
-    return _nowcast(_projections(daily), seasonal_forecast(daily))
+    return _nowcast(_with_model(_monthly_summary(daily)), "point", "low", "high")
 
 
 def sales_projection(ledger: DataFrame, series=params.PROJECTION_SERIES,
                      horizon: int = params.PROJECTION_HORIZON) -> DataFrame:
     """The bank's monthly operations per product projected for the ``horizon`` months after the
-    last closed month, with the trend model of ``seasonal_forecast`` (no cap)."""
+    last closed month, with the trend model of ``seasonal_forecast`` (no cap).
+
+    Closed months are those before the latest month in the data; a product needs two of them.
+    """
     entries = F.array(*[F.struct(F.lit(p).alias("product"), F.col(r).alias("value"))
                         for p, r in series])
     monthly = (ledger.select("month", F.inline(entries))
                .groupBy("product", "month").agg(F.sum("value").alias("y")))
-    latest = F.broadcast(monthly.agg(F.max("month").alias("_latest")))
-    closed = (monthly.crossJoin(latest).filter(F.col("month") < F.col("_latest"))
-              .withColumn("k", month_index(F.col("month"))).drop("_latest"))
-    fit, resid = _line_model(closed, ["product"])
-    factors = _seasonal_factor(resid, ["product"], F.col("k"))
+    rows = (monthly.withColumn("_latest", F.max("month").over(Window.partitionBy()))
+            .filter(F.col("month") < F.col("_latest"))
+            .withColumn("k", month_index(F.col("month"))))
+    per_product = Window.partitionBy("product")
+    fitted = (rows.withColumn("_slope", F.regr_slope("y", "k").over(per_product))
+              .withColumn("_icpt", F.regr_intercept("y", "k").over(per_product)))
+    line = F.col("_icpt") + F.col("_slope") * F.col("k")
+    fitted = fitted.withColumn("_res", F.col("y") - line) \
+        .withColumn("_ratio", F.try_divide(F.col("y"), line))
+    fit = fitted.groupBy("product", "_slope", "_icpt").agg(
+        F.count(F.lit(1)).alias("_months"), F.max("k").alias("_last"),
+        F.stddev_pop("_res").alias("_sd"))
+    factors = (fitted.groupBy("product", (F.col("k") % 12).alias("_moy"))
+               .agg(F.avg("_ratio").alias("_factor")))
     ahead = (fit.filter(F.col("_months") >= params.MIN_CLOSED_MONTHS)
              .select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
              .withColumn("_k", F.col("_last") + F.col("horizon"))

@@ -67,6 +67,31 @@ def rate_as_of(rates: DataFrame, days: DataFrame, lookback: int = params.RATE_LO
             .select("day", "_c.rate", "_c.rate_day", "_c.source"))
 
 
+def rate_on_day(rates: DataFrame, day, lookback: int = params.RATE_LOOKBACK_DAYS,
+                low: float = params.RATE_MIN, high: float = params.RATE_MAX) -> DataFrame:
+    """The rate in force on one requested ``day``, by the rules of ``rate_as_of``, as one row
+    (none when the day was never requested or no value resolves).  A single aggregate over
+    the typed replies: each candidate set is a conditional ``max_by``."""
+    d = F.lit(day).cast("date")
+    primary = ((F.col("feed") == "primary") & (F.col("rate") > low) & (F.col("rate") < high)
+               & F.col("rate_day").between(F.date_sub(d, lookback), d))
+    secondary = ((F.col("feed") == "secondary") & F.col("rate").isNotNull()
+                 & (F.col("rate_day") <= d))
+    prio = F.struct("rate_day", "received_at", "response_id")
+    value = F.struct("rate", "rate_day")
+    best = rates.agg(
+        F.max_by(value, F.when(primary, prio)).alias("_p"),
+        F.max_by(value, F.when(secondary, prio)).alias("_s"),
+        F.max(F.col("requested_day") == d).alias("_asked"))
+    chosen = F.when(F.col("_p").isNotNull(),
+                    F.struct(F.col("_p.rate"), F.col("_p.rate_day"), F.lit("primary").alias("source"))) \
+        .otherwise(F.when(F.col("_s").isNotNull(),
+                          F.struct(F.col("_s.rate"), F.col("_s.rate_day"),
+                                   F.lit("secondary").alias("source"))))
+    return (best.filter(F.col("_asked")).select(d.alias("day"), chosen.alias("_c"))
+            .filter(F.col("_c").isNotNull()).select("day", "_c.rate", "_c.rate_day", "_c.source"))
+
+
 def request_days(responses: DataFrame) -> DataFrame:
     """Distinct requested days of the stored replies."""
     return responses.select(F.col("requested_day").alias("day")).distinct()

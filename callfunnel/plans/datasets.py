@@ -250,8 +250,11 @@ class Datasets:
 
     @cached_property
     def current_rate(self) -> DataFrame:
-        """The rate in force on ``as_of``: one row, or none when no rate resolves."""
-        return self.rate_as_of.filter(F.col("day") == F.lit(self.as_of)).select("rate")
+        """The rate in force on ``as_of``: one row, or none when no rate resolves.
+
+        Only the reporting day is resolved, so the lookup touches one day's candidates.
+        """
+        return rates.rate_on_day(self.rates_from_payloads, self.as_of).select("rate")
 
     @cached_property
     def indexed_fees_daily(self) -> DataFrame:

@@ -10,6 +10,7 @@ row counts are observed while writing, so no dataset is read twice to count it.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from callfunnel.session import shared_dir
 from callfunnel.sources.tables import table_exists
 
 OUTPUT_CONF = "spark.callfunnel.output.dir"
+MAX_CONCURRENT_WRITES = 8
 
 DASHBOARD_DATASETS = (
     "funnel_monthly", "funnel_daily", "loads_vs_attempts", "ledger_monthly", "ledger_daily",
@@ -54,12 +56,26 @@ def write_dataset(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
+def write_all(frames: dict[str, DataFrame], root: str) -> dict[str, int]:
+    """Write independent datasets concurrently, one Spark job each, and return row counts.
+
+    The jobs share the cluster: small datasets fill cores left idle by larger ones instead of
+    waiting for them in turn.
+    """
+    if not frames:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_WRITES, len(frames))) as pool:
+        futures = {name: pool.submit(write_dataset, df, os.path.join(root, name))
+                   for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _stage(ds: Datasets, root: str, names: tuple[str, ...]) -> None:
     """Materialise shared clean facts under ``root/_staging`` and read them back."""
+    staging = os.path.join(root, "_staging")
+    write_all({name: getattr(ds, name) for name in names}, staging)
     for name in names:
-        path = os.path.join(root, "_staging", name)
-        getattr(ds, name).write.mode("overwrite").parquet(path)
-        ds.__dict__[name] = ds.spark.read.parquet(path)
+        ds.__dict__[name] = ds.spark.read.parquet(os.path.join(staging, name))
 
 
 def _report(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -85,14 +101,11 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     with_rate = has_rate(ds)
     _stage(ds, root, ("activity_clean", "ledger_conform", "commissions_clean"))
     ds.__dict__["dimension_values"] = ds.dimension_values_of(with_quality)
-    counts: dict[str, int] = {}
-    for name in DASHBOARD_DATASETS:
-        if name in RATE_DATASETS and not with_rate:
-            continue
-        if name in QUALITY_DATASETS and not with_quality:
-            continue
-        counts[name] = write_dataset(getattr(ds, name), os.path.join(root, name))
-    return _report(spark, counts)
+    frames = {name: getattr(ds, name) for name in DASHBOARD_DATASETS
+              if not (name in RATE_DATASETS and not with_rate)
+              and not (name in QUALITY_DATASETS and not with_quality)}
+    counts = write_all(frames, root)
+    return _report(spark, {name: counts[name] for name in frames})
 
 
 def agent_performance_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -102,8 +115,8 @@ def agent_performance_refresh(spark: SparkSession, data_dir: str, output_dir: st
     root = output_root(spark, output_dir)
     ds = Datasets(spark, data_dir, as_of)
     _stage(ds, root, ("activity_clean", "commissions_clean"))
-    for name in ("agent_monthly", "top_agents_enriched", "headcount_monthly", "agent_time"):
-        write_dataset(getattr(ds, name), os.path.join(root, name))
+    write_all({name: getattr(ds, name) for name in
+               ("agent_monthly", "top_agents_enriched", "headcount_monthly", "agent_time")}, root)
     return spark.read.parquet(os.path.join(root, "agent_monthly"))
 
 
@@ -125,11 +138,11 @@ def nowcast_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     root = output_root(spark, output_dir)
     ds = Datasets(spark, data_dir, as_of)
     _stage(ds, root, ("ledger_conform",))
-    write_dataset(ds.tariff_invoice, os.path.join(root, "tariff_invoice"))
     if not has_rate(ds):
+        write_dataset(ds.tariff_invoice, os.path.join(root, "tariff_invoice"))
         return ds.billing_nowcast.limit(0)
     _stage(ds, root, ("indexed_fees_daily",))
-    write_dataset(ds.indexed_fees_monthly, os.path.join(root, "indexed_fees_monthly"))
-    path = os.path.join(root, "billing_nowcast")
-    write_dataset(ds.billing_nowcast, path)
-    return spark.read.parquet(path)
+    write_all({"tariff_invoice": ds.tariff_invoice,
+               "indexed_fees_monthly": ds.indexed_fees_monthly,
+               "billing_nowcast": ds.billing_nowcast}, root)
+    return spark.read.parquet(os.path.join(root, "billing_nowcast"))

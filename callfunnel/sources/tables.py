@@ -73,6 +73,19 @@ def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
     return bool(fs.exists(path))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin an input that arrives in fewer splits than the session has cores.
+
+    A table stored as one small file or one row group is scanned by a single task; spreading
+    it lets the per-row cleaning use every core.  Inputs already split at least that finely
+    (any large table) are returned unchanged, so no extra shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 class Tables:
     """Lazy access to the source tables of one data folder."""
 
