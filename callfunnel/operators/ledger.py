@@ -61,3 +61,28 @@ def product_mix(monthly: DataFrame, products=params.MIX_PRODUCTS) -> DataFrame:
             .select("month", "product", F.col("operations").cast("bigint").alias("operations"),
                     F.when(F.col("_total") != 0,
                            F.col("operations") / F.col("_total")).alias("share")))
+
+
+def ledger_latest(ledger: DataFrame, binding: dict[str, str | None] | None = None) -> DataFrame:
+    """One row per ledger day and office: the latest report, with the number of reports.
+
+    The bank re-sends rows and sends corrections with a later report time, and both stay in
+    its table; summing them double counts.  The latest report wins (ties between different
+    rows go to the larger figures, in role order); re-sent exact copies collapse.  The choice
+    is a ``max`` over a struct, a partial aggregate, so an office sending most rows costs no
+    more than any other.
+    """
+    from callfunnel.functions.numbers import zero_if_missing
+    from callfunnel.operators.conform import bind_ledger_columns
+
+    binding = bind_ledger_columns(ledger.columns) if binding is None else binding
+    raw = [(F.col(f"`{binding[r]}`").cast("double") if binding.get(r) else F.lit(None)
+            .cast("double")).alias(r) for r in params.LEDGER_ROLES]
+    latest = (ledger.filter(F.col("day").isNotNull())
+              .groupBy(F.to_date("day").alias("day"), "office_code")
+              .agg(F.max(F.struct(F.col("reported_at"), *raw)).alias("_latest"),
+                   F.count(F.lit(1)).alias("reports")))
+    return latest.select("day", "office_code", F.col("_latest.reported_at").alias("reported_at"),
+                         *[zero_if_missing(F.col(f"_latest.{r}")).alias(r)
+                           for r in params.LEDGER_ROLES],
+                         F.col("reports").cast("bigint"))

@@ -102,6 +102,10 @@ class Datasets:
     def ledger_daily(self) -> DataFrame:
         return ledger.ledger_daily(self.ledger_window)
 
+    @cached_property
+    def ledger_latest(self) -> DataFrame:
+        return ledger.ledger_latest(self.tables.client_ledger)
+
     @cached_property
     def product_mix(self) -> DataFrame:
         return ledger.product_mix(self.ledger_monthly)

@@ -274,3 +274,8 @@ def campaign_monthly_overview(spark: SparkSession, data_dir: str, as_of=None) ->
 def dimension_values(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The ``dimension_values`` dataset of the tables in ``data_dir``."""
     return Datasets(spark, data_dir, as_of).dimension_values
+
+
+def ledger_latest(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The ``ledger_latest`` dataset of the tables in ``data_dir``."""
+    return Datasets(spark, data_dir, as_of).ledger_latest

@@ -30,6 +30,8 @@ _M = "{%s}" % _NS["m"]
 # Built-in number formats that display dates.
 _DATE_FORMATS = set(range(14, 23)) | {45, 46, 47}
 _EPOCH = dt.datetime(1899, 12, 30)
+# Parsed rows are handed back to Spark in chunks of this many, so a large sheet is streamed.
+ROWS_PER_CHUNK = 10000
 
 
 def _col_index(ref: str) -> int:
@@ -143,13 +145,13 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str | None = None,
 
     def rows(batches):
         for pdf in batches:
-            out = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 it = sheet_rows(content, sheet)
                 first = next(it, None)
                 if first is None:
                     continue
                 index = {(h or "").strip(): i for i, h in enumerate(first) if (h or "").strip()}
+                out = []
                 for values in it:
                     if not any(v not in (None, "") for v in values):
                         continue
@@ -158,6 +160,10 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str | None = None,
                         i = index.get(n)
                         rec.append(values[i] if i is not None and i < len(values) else None)
                     out.append(rec)
-            yield pd.DataFrame(out, columns=schema.fieldNames())
+                    if len(out) >= ROWS_PER_CHUNK:
+                        yield pd.DataFrame(out, columns=schema.fieldNames())
+                        out = []
+                if out:
+                    yield pd.DataFrame(out, columns=schema.fieldNames())
 
     return files.mapInPandas(rows, schema)
