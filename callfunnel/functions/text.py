@@ -44,11 +44,25 @@ def canonical_campaign(c: Column, aliases: dict[str, str] | None = None) -> Colu
     return F.coalesce(F.try_element_at(F.create_map(*pairs), label), label)
 
 
-def classify_product(product_id: Column, campaigns: dict[str, tuple[int, ...]] | None = None):
-    """Campaign of a dialler product, or null when the product belongs to no campaign."""
+def sql_literal(value) -> str:
+    """A Python int, float or string as a SQL literal."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(value)
+
+
+def in_values(column: str, values) -> Column:
+    """``column IN (values)`` as one SQL expression (pushed to scans like ``isin``), built in a
+    single call instead of one call per listed value."""
+    return F.expr(f"`{column}` IN ({', '.join(sql_literal(v) for v in values)})")
+
+
+def classify_product(product_id: str = "product_id",
+                     campaigns: dict[str, tuple[int, ...]] | None = None) -> Column:
+    """Campaign of a dialler product (column name ``product_id``), or null when the product
+    belongs to no campaign."""
     campaigns = params.CAMPAIGN_PRODUCTS if campaigns is None else campaigns
-    expr = None
-    for name, pids in campaigns.items():
-        cond = product_id.isin(*pids)
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr.otherwise(F.lit(None).cast("string"))
+    branches = " ".join(
+        f"WHEN `{product_id}` IN ({', '.join(sql_literal(p) for p in pids)}) "
+        f"THEN {sql_literal(name)}" for name, pids in campaigns.items())
+    return F.expr(f"CAST(CASE {branches} END AS STRING)")

@@ -17,7 +17,8 @@ from callfunnel.functions.dates import (
 from callfunnel.functions.numbers import truncate, truncated_count, zero_if_missing
 from callfunnel.sources.tables import spread
 from callfunnel.functions.text import (
-    canonical_campaign, classify_product, normalize_key, normalize_label, strip_space,
+    canonical_campaign, classify_product, in_values, normalize_key, normalize_label,
+    strip_space,
 )
 
 ACTIVITY_COLUMNS = (
@@ -30,23 +31,23 @@ def activity_clean(activity: DataFrame, product_work_orders: DataFrame,
                    product_groups: DataFrame, as_of=None, *,
                    work_orders=params.ACTIVITY_WORK_ORDERS,
                    excluded_products=params.ACTIVITY_EXCLUDED_PRODUCTS,
-                   campaigns=None) -> DataFrame:
+                   campaigns=None, activity_splits: int | None = None) -> DataFrame:
     """Typed, scoped and classified dialler activity: the shared fact of all activity datasets.
 
     Each activity row (repeats kept) appears once per work-order row of its product among the
     reported work orders, and once per product-dimension row of its product (once if none), in
     the trailing thirteen months.  Only products of a campaign are kept.  Measures typed as text
     are truncated toward zero, anything unreadable counting 0; an unreadable day becomes null
-    but the row stays.
+    but the row stays.  ``activity_splits`` is the scan's split count when already known.
     """
     campaigns = params.CAMPAIGN_PRODUCTS if campaigns is None else campaigns
     in_campaign = tuple(p for pids in campaigns.values() for p in pids)
     start = window_start_period(as_of)
     scoped = spread(activity.filter(
         (F.col("period") >= start)
-        & F.col("product_id").isin(*in_campaign)
-        & ~F.col("product_id").isin(*excluded_products)))
-    orders = (product_work_orders.filter(F.col("work_order").isin(*work_orders))
+        & in_values("product_id", in_campaign)
+        & ~in_values("product_id", excluded_products)), activity_splits)
+    orders = (product_work_orders.filter(in_values("work_order", work_orders))
               .select("product_id", "work_order"))
     groups = product_groups.select("product_id")
     joined = scoped.join(orders, "product_id", "inner").join(groups, "product_id", "left")
@@ -56,7 +57,7 @@ def activity_clean(activity: DataFrame, product_work_orders: DataFrame,
         parse_day(F.col("day")).alias("day"),
         normalize_key(F.col("agent_code")).alias("agent"),
         F.col("product_id").cast("int").alias("product_id"),
-        classify_product(F.col("product_id"), campaigns).alias("campaign"),
+        classify_product("product_id", campaigns).alias("campaign"),
         truncated_count(F.col("attempts")).alias("attempts"),
         truncated_count(F.col("contacts")).alias("contacts"),
         truncated_count(F.col("commitments")).alias("commitments"),
@@ -161,7 +162,7 @@ def billing_conform(billing: DataFrame, as_of=None, *,
     work_orders = tuple(wo for _, wo in params.WORK_ORDERS) if work_orders is None else work_orders
     month = service_month(F.col("service_month"), F.col("service_year"))
     return (billing
-            .filter(F.col("work_order").isin(*work_orders))
+            .filter(in_values("work_order", work_orders))
             .filter(F.upper(F.col("client_name")).contains(client_token))
             .withColumn("month", month)
             .filter(F.col("month").isNotNull() & (F.col("month") >= window_start_month(as_of)))
@@ -180,13 +181,13 @@ def quality_clean(quality: DataFrame, as_of=None, campaigns=None) -> DataFrame:
     return (quality
             .filter((F.col("month") >= window_start_period(as_of))
                     & F.col("handled_at").isNotNull()
-                    & F.col("product_id").isin(*in_campaign))
+                    & in_values("product_id", in_campaign))
             .select(
                 F.col("review_id"),
                 F.col("agent_user").alias("agent"),
                 period_of(F.col("handled_at")).alias("period"),
                 F.col("cycle"),
-                classify_product(F.col("product_id"), campaigns).alias("campaign"),
+                classify_product("product_id", campaigns).alias("campaign"),
                 F.col("score")))
 
 
@@ -198,9 +199,9 @@ def loads_extract(loads: DataFrame, product_groups: DataFrame, as_of=None, *,
                        .filter(F.upper(F.col("product_name")).contains(client_token))
                        .select("product_id"))
     return (loads
-            .filter(F.col("load_type").isin(*load_types)
+            .filter(in_values("load_type", load_types)
                     & (F.col("period") >= window_start_period(as_of))
-                    & ~F.col("product_id").isin(*excluded_products))
+                    & ~in_values("product_id", excluded_products))
             .join(client_products, "product_id", "inner")
             .select("load_id", "period", "product_id", "load_type",
                     F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records")))

@@ -55,7 +55,7 @@ def loads_by_campaign(loads: DataFrame, funnel: DataFrame, campaigns=None) -> Da
     """Records loaded per period and campaign, with the campaign's attempts and attempts per
     loaded record (null when nothing was loaded)."""
     by_campaign = (loads
-                   .withColumn("campaign", classify_product(F.col("product_id"), campaigns))
+                   .withColumn("campaign", classify_product("product_id", campaigns))
                    .filter(F.col("campaign").isNotNull() & (F.col("period") > 0))
                    .groupBy("period", "campaign")
                    .agg(F.sum("records").cast("bigint").alias("records")))

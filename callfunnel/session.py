@@ -8,8 +8,11 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins and coalesces small shuffle
 # partitions at run time, and skewed join partitions are split.  Timestamps carry no zone, so
-# the session zone is pinned to UTC for date arithmetic.
+# the session zone is pinned to UTC for date arithmetic.  Capturing the Python call site of
+# every column expression (for error messages) costs several JVM round trips per call while
+# plans are built, so it is off.
 DEFAULT_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
