@@ -10,7 +10,9 @@ row counts are observed while writing, so no dataset is read twice to count it.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -48,19 +50,22 @@ def output_root(spark: SparkSession, output_dir: str | None = None) -> str:
     return configured or os.path.join(shared_dir(spark), "datasets")
 
 
-def write_dataset(df: DataFrame, path: str) -> int:
-    """Write ``df`` as Parquet at ``path``, replacing what is there, and return its row count,
-    observed during the write."""
+def write_dataset(df: DataFrame | Callable[[], DataFrame], path: str) -> int:
+    """Write ``df`` (or the DataFrame it builds) as Parquet at ``path``, replacing what is
+    there, and return its row count, observed during the write."""
+    if callable(df):
+        df = df()
     obs = Observation()
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return int(obs.get["rows"])
 
 
-def write_all(frames: dict[str, DataFrame], root: str) -> dict[str, int]:
+def write_all(frames: dict[str, DataFrame | Callable[[], DataFrame]], root: str) -> dict[str, int]:
     """Write independent datasets concurrently, one Spark job each, and return row counts.
 
     The jobs share the cluster: small datasets fill cores left idle by larger ones instead of
-    waiting for them in turn.
+    waiting for them in turn.  A dataset given as a function is also planned in its own
+    thread, so plan construction overlaps too.
     """
     if not frames:
         return {}
@@ -73,7 +78,7 @@ def write_all(frames: dict[str, DataFrame], root: str) -> dict[str, int]:
 def _stage(ds: Datasets, root: str, names: tuple[str, ...]) -> None:
     """Materialise shared clean facts under ``root/_staging`` and read them back."""
     staging = os.path.join(root, "_staging")
-    write_all({name: getattr(ds, name) for name in names}, staging)
+    write_all({name: partial(getattr, ds, name) for name in names}, staging)
     for name in names:
         ds.__dict__[name] = ds.spark.read.parquet(os.path.join(staging, name))
 
@@ -101,7 +106,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     with_rate = has_rate(ds)
     _stage(ds, root, ("activity_clean", "ledger_conform", "commissions_clean"))
     ds.__dict__["dimension_values"] = ds.dimension_values_of(with_quality)
-    frames = {name: getattr(ds, name) for name in DASHBOARD_DATASETS
+    frames = {name: partial(getattr, ds, name) for name in DASHBOARD_DATASETS
               if not (name in RATE_DATASETS and not with_rate)
               and not (name in QUALITY_DATASETS and not with_quality)}
     counts = write_all(frames, root)
@@ -115,7 +120,7 @@ def agent_performance_refresh(spark: SparkSession, data_dir: str, output_dir: st
     root = output_root(spark, output_dir)
     ds = Datasets(spark, data_dir, as_of)
     _stage(ds, root, ("activity_clean", "commissions_clean"))
-    write_all({name: getattr(ds, name) for name in
+    write_all({name: partial(getattr, ds, name) for name in
                ("agent_monthly", "top_agents_enriched", "headcount_monthly", "agent_time")}, root)
     return spark.read.parquet(os.path.join(root, "agent_monthly"))
 
@@ -142,7 +147,6 @@ def nowcast_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
         write_dataset(ds.tariff_invoice, os.path.join(root, "tariff_invoice"))
         return ds.billing_nowcast.limit(0)
     _stage(ds, root, ("indexed_fees_daily",))
-    write_all({"tariff_invoice": ds.tariff_invoice,
-               "indexed_fees_monthly": ds.indexed_fees_monthly,
-               "billing_nowcast": ds.billing_nowcast}, root)
+    write_all({name: partial(getattr, ds, name)
+               for name in ("tariff_invoice", "indexed_fees_monthly", "billing_nowcast")}, root)
     return spark.read.parquet(os.path.join(root, "billing_nowcast"))
