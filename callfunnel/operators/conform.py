@@ -107,6 +107,31 @@ def _normalize_header(name: str) -> str:
     return name.replace("_", " ").replace("\u00a0", " ").strip().upper()
 
 
+def _plain_header(name: str) -> str:
+    """Header without accents, with underscores as spaces, trimmed and upper-cased."""
+    import unicodedata
+
+    text = unicodedata.normalize("NFKD", _normalize_header(name))
+    return "".join(ch for ch in text if not unicodedata.combining(ch))
+
+
+def find_column(columns: list[str], *patterns: str) -> str | None:
+    """The first column whose header contains a pattern, ignoring case, accents and
+    underscores; earlier patterns win, then earlier columns.  A header equal to the pattern
+    wins over one that only contains it, so a short pattern such as ``OT`` does not bind to a
+    longer header that happens to contain it when the exact header exists."""
+    headers = [(c, _plain_header(c)) for c in columns]
+    for pattern in patterns:
+        wanted = _plain_header(pattern)
+        exact = next((c for c, h in headers if h == wanted), None)
+        if exact is not None:
+            return exact
+        for column, header in headers:
+            if wanted in header:
+                return column
+    return None
+
+
 def bind_ledger_columns(columns: list[str], rules=params.LEDGER_TOKEN_RULES) -> dict[str, str | None]:
     """Bind each ledger measure role to a column name by header tokens.
 

@@ -71,6 +71,30 @@ WORK_ORDERS = (
     ("AVANCE", 1220005),
 )
 
+# Header patterns of the bank's own extracts, per source and declared column, in match order.
+# A header matches when it contains the pattern after accents are removed, underscores become
+# spaces and case is ignored.
+SOURCE_HEADER_PATTERNS = {
+    "billing_lines": {
+        "line_id": ("ID LINEA", "LINE ID"),
+        "work_order": ("OT",),
+        "service_month": ("MES DEL SERVICIO",),
+        "service_year": ("AÑO DEL SERVICIO",),
+        "provisioned": ("IMPTE PROVISION",),
+        "invoiced": ("IMPTE FACT. REAL",),
+        "client_name": ("CLIENTE",),
+        "portfolio": ("CARTERA", "CAMPAÑA"),
+    },
+    "lead_loads": {
+        "records": ("NREGISTROS", "REGISTROS"),
+        "load_type": ("ID CARGA ARCHIVO",),
+        "product_id": ("ID PRODUCTO",),
+        "period": ("PERIODO",),
+    },
+}
+# Declared columns that may be missing from an extract (read as null).
+OPTIONAL_SOURCE_COLUMNS = {"billing_lines": ("client_name", "portfolio")}
+
 # Ledger measure roles, in output order, with the column each role reads in the bank's table.
 LEDGER_ROLE_COLUMNS = (
     ("av_o", "avance_externo_nro_op"),

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callfunnel import params
+from callfunnel.operators.conform import find_column
 from callfunnel.sources.tables import SCHEMAS, SOURCE_TABLES, read_table
 
 JDBC_URL_CONF = "spark.callfunnel.jdbc.url"
@@ -60,15 +62,23 @@ def jdbc_bounds(spark: SparkSession, url: str, table: str, column: str,
 
 
 def conform_schema(df: DataFrame, name: str) -> DataFrame | None:
-    """Select the declared columns of source ``name`` with their declared types, matching
-    column names case-insensitively; None when a declared column is missing."""
+    """Select the declared columns of source ``name`` with their declared types.
+
+    A column matches by name ignoring case, else by the source's header patterns (the bank's
+    own headers, such as ``MES DEL SERVICIO``).  Optional columns that are missing read null;
+    None when a required column is missing.
+    """
     by_lower = {c.lower(): c for c in df.columns}
+    patterns = params.SOURCE_HEADER_PATTERNS.get(name, {})
+    optional = params.OPTIONAL_SOURCE_COLUMNS.get(name, ())
     cols = []
     for field in SCHEMAS[name].fields:
-        src = by_lower.get(field.name.lower())
-        if src is None:
+        src = by_lower.get(field.name.lower()) or find_column(df.columns,
+                                                             *patterns.get(field.name, ()))
+        if src is None and field.name not in optional:
             return None
-        cols.append(F.col(f"`{src}`").cast(field.dataType).alias(field.name))
+        value = F.col(f"`{src}`") if src else F.lit(None)
+        cols.append(value.cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
 

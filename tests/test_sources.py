@@ -22,6 +22,29 @@ def test_conform_schema_matches_names_case_insensitively(spark, sf001):
     assert conform_schema(raw.drop("Product_Name"), "product_groups") is None
 
 
+def test_bank_headers_resolve_by_pattern(spark):
+    # Headers as the bank's billing extract spells them, made up for the test.
+    df = spark.createDataFrame(
+        [(7, 1220005, "03.- Marzo", 2026, 10.0, None, "BANCO AURORA")],
+        "`ID_LINEA` bigint, `OT` bigint, `MES_DEL_SERVICIO` string, `ANO DEL SERVICIO` int, "
+        "`IMPTE PROVISION` double, `IMPTE FACT. REAL` double, `Cliente` string")
+    got = conform_schema(df, "billing_lines")
+    assert got.schema == SCHEMAS["billing_lines"]
+    row = got.first()
+    assert (row.line_id, row.work_order, row.service_year, row.client_name, row.portfolio) == \
+        (7, 1220005, 2026, "BANCO AURORA", None)
+    assert conform_schema(df.drop("OT"), "billing_lines") is None
+
+
+def test_find_column_order():
+    from callfunnel.operators.conform import find_column
+    cols = ["nREGISTROS_CARGA", "REGISTROS"]
+    assert find_column(cols, "NREGISTROS", "REGISTROS") == "nREGISTROS_CARGA"
+    assert find_column(["CAMPAÑA", "CARTERA"], "CARTERA", "CAMPANA") == "CARTERA"
+    assert find_column(["x"], "y") is None
+    assert find_column(["TOTAL", "OT"], "OT") == "OT"
+
+
 def _workbook(rows):
     """A minimal one-sheet workbook with shared and inline strings, made up for the test."""
     strings = ["CODIGO", "MONTO"]
