@@ -150,3 +150,24 @@ def nowcast_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     write_all({name: partial(getattr, ds, name)
                for name in ("tariff_invoice", "indexed_fees_monthly", "billing_nowcast")}, root)
     return spark.read.parquet(os.path.join(root, "billing_nowcast"))
+
+
+def activity_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                   as_of=None) -> DataFrame:
+    """Write the clean activity table (the shared fact of every activity dataset), replacing
+    the previous run's, and return it as written."""
+    root = output_root(spark, output_dir)
+    path = os.path.join(root, "activity_clean")
+    write_dataset(Datasets(spark, data_dir, as_of).activity_clean, path)
+    return spark.read.parquet(path)
+
+
+def ledger_conform(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                   as_of=None) -> DataFrame:
+    """Write the conformed ledger and, beside it, the column each measure role was bound to,
+    replacing the previous run's; return the conformed ledger as written."""
+    root = output_root(spark, output_dir)
+    ds = Datasets(spark, data_dir, as_of)
+    write_all({"ledger_column_binding": ds.ledger_column_binding,
+               "ledger_conform": ds.ledger_conform}, root)
+    return spark.read.parquet(os.path.join(root, "ledger_conform"))

@@ -47,3 +47,13 @@ def test_nowcast_refresh(spark, sf001, tmp_path):
     none = jobs.nowcast_refresh(spark, sf001, str(tmp_path / "m"), as_of="2031-01-15")
     assert none.count() == 0
     assert os.path.isdir(tmp_path / "m" / "tariff_invoice")
+
+
+def test_clean_tables_are_written(spark, sf001, tmp_path):
+    out = str(tmp_path / "clean")
+    got = jobs.activity_clean(spark, sf001, out)
+    assert got.count() == queries.activity_clean(spark, sf001).count()
+    ledger = jobs.ledger_conform(spark, sf001, out)
+    assert ledger.count() == queries.ledger_conform(spark, sf001).count()
+    binding = dict(spark.read.parquet(os.path.join(out, "ledger_column_binding")).collect())
+    assert binding["av_o"] == "avance_externo_nro_op"
