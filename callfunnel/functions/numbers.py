@@ -39,22 +39,6 @@ def zero_if_missing(x: Column) -> Column:
     return F.coalesce(F.nanvl(x, F.lit(None).cast("double")), F.lit(0.0))
 
 
-def round_half_even(x: Column, digits: int = 0) -> Column:
-    """Round half to even at ``digits`` decimals (2.5 gives 2, 3.5 gives 4)."""
-    return F.bround(x, digits)
-
-
-def round_to_long(x: Column) -> Column:
-    """Round half to even to a whole number, as a long."""
-    return F.bround(x, 0).cast("bigint")
-
-
-def safe_percent(num: Column, den: Column, digits: int = 1) -> Column:
-    """``num / den * 100`` rounded half to even; 0.0 when ``den`` is not above 0."""
-    return F.when(den > 0, F.bround(num.cast("double") / den * 100.0, digits)).otherwise(
-        F.lit(0.0))
-
-
 def ratio(num: Column, den: Column) -> Column:
     """``num / den`` as a double; null when ``den`` is 0 or null."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))

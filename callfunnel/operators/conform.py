@@ -21,12 +21,6 @@ from callfunnel.functions.text import (
     strip_space,
 )
 
-ACTIVITY_COLUMNS = (
-    "work_order", "period", "day", "agent", "product_id", "campaign", "attempts", "contacts",
-    "commitments", "amount", "shift", "talk", "available", "aht",
-)
-
-
 def activity_clean(activity: DataFrame, product_work_orders: DataFrame,
                    product_groups: DataFrame, as_of=None, *,
                    work_orders=params.ACTIVITY_WORK_ORDERS,

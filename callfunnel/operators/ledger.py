@@ -43,14 +43,6 @@ def ledger_daily(ledger: DataFrame) -> DataFrame:
     ).withColumn("attach_rate", _attach_rate(F.col("seg_o"), F.col("av_o")))
 
 
-def ledger_long(monthly: DataFrame, figures, value_name: str = "operations") -> DataFrame:
-    """Monthly ledger figures in long form: one row per month and product of ``figures``
-    (pairs of product and role)."""
-    entries = F.array(*[F.struct(F.lit(p).alias("product"), F.col(r).alias(value_name))
-                        for p, r in figures])
-    return monthly.select("month", F.inline(entries))
-
-
 def product_mix(monthly: DataFrame, products=params.MIX_PRODUCTS) -> DataFrame:
     """Each product's share of the month's reported operations (null when the month has none)."""
     total = sum((F.col(r) for _, r in products), F.lit(0))

@@ -18,7 +18,6 @@ AVANCE = "AVANCE"
 REFINANCIAMIENTO = "REFINANCIAMIENTO"
 TDC_TITULAR = "TDC TITULAR"
 TDC_ADICIONAL = "TDC ADICIONAL"
-CAMPAIGNS = (TDC_TITULAR, TDC_ADICIONAL, REFINANCIAMIENTO, AVANCE)
 CARD_CAMPAIGNS = (TDC_TITULAR, TDC_ADICIONAL)
 
 # Product ids of each campaign (dialler products); every other product has no campaign.
@@ -210,9 +209,6 @@ PROJECTION_HORIZON = 6
 # Short Spanish month names, January first.
 MONTH_LABELS = ("ENE", "FEB", "MAR", "ABR", "MAY", "JUN", "JUL", "AGO", "SEP", "OCT", "NOV", "DIC")
 
-# Campaign placeholders that mean "no campaign".
-EMPTY_CAMPAIGNS = ("NAN", "NAT", "NONE", "")
-
 # Threshold below the three-month average that raises a conversion alert.
 ALERT_DROP = 0.10
 
@@ -220,13 +216,3 @@ ALERT_DROP = 0.10
 SHIFT_PERCENTILE = 0.95
 SHIFT_MS_THRESHOLD = 10000.0
 SHIFT_S_THRESHOLD = 100.0
-
-
-def campaign_of_product() -> dict[int, str]:
-    """Product id to campaign name."""
-    return {pid: camp for camp, pids in CAMPAIGN_PRODUCTS.items() for pid in pids}
-
-
-def campaign_products() -> tuple[int, ...]:
-    """All product ids that belong to a campaign."""
-    return tuple(pid for pids in CAMPAIGN_PRODUCTS.values() for pid in pids)
