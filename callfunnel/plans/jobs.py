@@ -9,6 +9,7 @@ row counts are observed while writing, so no dataset is read twice to count it.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from callfunnel.functions.dates import as_date
 from callfunnel.plans.datasets import Datasets
 from callfunnel.session import shared_dir
 from callfunnel.sources.tables import table_exists
@@ -50,17 +52,24 @@ def output_root(spark: SparkSession, output_dir: str | None = None) -> str:
     return configured or os.path.join(shared_dir(spark), "datasets")
 
 
-def write_dataset(df: DataFrame | Callable[[], DataFrame], path: str) -> int:
-    """Write ``df`` (or the DataFrame it builds) as Parquet at ``path``, replacing what is
-    there, and return its row count, observed during the write."""
+def write_dataset(df: DataFrame | Callable[[], DataFrame], path: str,
+                  fmt: str = "parquet") -> int:
+    """Write ``df`` (or the DataFrame it builds) at ``path`` as Parquet or JSON lines (null
+    fields kept, so every record has every key), replacing what is there, and return its row
+    count, observed during the write."""
     if callable(df):
         df = df()
     obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    if fmt == "json":
+        writer.option("ignoreNullFields", "false").json(path)
+    else:
+        writer.format(fmt).save(path)
     return int(obs.get["rows"])
 
 
-def write_all(frames: dict[str, DataFrame | Callable[[], DataFrame]], root: str) -> dict[str, int]:
+def write_all(frames: dict[str, DataFrame | Callable[[], DataFrame]], root: str,
+              fmt: str = "parquet") -> dict[str, int]:
     """Write independent datasets concurrently, one Spark job each, and return row counts.
 
     The jobs share the cluster: small datasets fill cores left idle by larger ones instead of
@@ -70,7 +79,7 @@ def write_all(frames: dict[str, DataFrame | Callable[[], DataFrame]], root: str)
     if not frames:
         return {}
     with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_WRITES, len(frames))) as pool:
-        futures = {name: pool.submit(write_dataset, df, os.path.join(root, name))
+        futures = {name: pool.submit(write_dataset, df, os.path.join(root, name), fmt)
                    for name, df in frames.items()}
         return {name: f.result() for name, f in futures.items()}
 
@@ -87,15 +96,26 @@ def _report(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "dataset string, row_count bigint")
 
 
+def write_manifest(spark: SparkSession, root: str, counts: dict[str, int], as_of) -> None:
+    """Record the run next to its datasets: generation time, reporting date and the row count
+    of every dataset written (one small JSON file)."""
+    generated = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    rows = [(name, n, generated, as_date(as_of)) for name, n in counts.items()]
+    (spark.createDataFrame(rows, "dataset string, row_count bigint, generated_at timestamp_ntz, "
+                                 "as_of date")
+     .coalesce(1).write.mode("overwrite").json(os.path.join(root, "_manifest")))
+
+
 def has_rate(ds: Datasets) -> bool:
     """Whether an index rate resolves for the reporting date."""
     return ds.current_rate.limit(1).count() > 0
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                      as_of=None) -> DataFrame:
-    """Clean every source, compute every dashboard dataset, write each one and return the row
-    count of each dataset written.
+                      as_of=None, fmt: str = "parquet") -> DataFrame:
+    """Clean every source, compute every dashboard dataset, write each one (Parquet, or JSON
+    lines with ``fmt="json"``) and return the row count of each dataset written; the counts
+    are also recorded in ``_manifest`` with the generation time.
 
     The fee datasets are left out when no index rate resolves for ``as_of``, and the quality
     datasets when the quality source is absent.
@@ -109,8 +129,10 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     frames = {name: partial(getattr, ds, name) for name in DASHBOARD_DATASETS
               if not (name in RATE_DATASETS and not with_rate)
               and not (name in QUALITY_DATASETS and not with_quality)}
-    counts = write_all(frames, root)
-    return _report(spark, {name: counts[name] for name in frames})
+    counts = write_all(frames, root, fmt)
+    ordered = {name: counts[name] for name in frames}
+    write_manifest(spark, root, ordered, ds.as_of)
+    return _report(spark, ordered)
 
 
 def agent_performance_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None,

@@ -13,6 +13,8 @@ def test_dashboard_refresh(spark, sf001, tmp_path):
     for name in ("funnel_monthly", "agent_monthly", "billing_reconciliation", "tariff_invoice"):
         written = spark.read.parquet(os.path.join(out, name))
         assert written.count() == report[name] == getattr(queries, name)(spark, sf001).count()
+    manifest = {r.dataset: r.row_count for r in spark.read.json(os.path.join(out, "_manifest")).collect()}
+    assert manifest == report
     again = dict(jobs.dashboard_refresh(spark, sf001, out).collect())
     assert again == report
     assert spark.read.parquet(os.path.join(out, "funnel_monthly")).count() == report["funnel_monthly"]
@@ -57,3 +59,12 @@ def test_clean_tables_are_written(spark, sf001, tmp_path):
     assert ledger.count() == queries.ledger_conform(spark, sf001).count()
     binding = dict(spark.read.parquet(os.path.join(out, "ledger_column_binding")).collect())
     assert binding["av_o"] == "avance_externo_nro_op"
+
+
+def test_json_export_keeps_null_fields(spark, sf001, tmp_path):
+    out = str(tmp_path / "json")
+    report = dict(jobs.dashboard_refresh(spark, sf001, out, fmt="json").collect())
+    rows = spark.read.json(os.path.join(out, "quality_by_agent"))
+    assert rows.count() == report["quality_by_agent"]
+    text = spark.read.text(os.path.join(out, "billing_reconciliation")).first()[0]
+    assert '"portfolio"' in text and '"client_amount"' in text
