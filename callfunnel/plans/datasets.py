@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callfunnel.functions.dates import as_date
+from callfunnel.functions.dates import as_date, month_of
 from callfunnel.operators import (
     agents, billing, conform, fees, forecast, funnel, insights, ledger, quality, rates, tariffs,
 )
@@ -106,6 +106,11 @@ class Datasets:
     def ledger_latest(self) -> DataFrame:
         return ledger.ledger_latest(self.tables.client_ledger)
 
+    @cached_property
+    def ledger_monthly_latest(self) -> DataFrame:
+        latest = self.ledger_latest.withColumn("month", month_of(self.ledger_latest["day"]))
+        return ledger.ledger_monthly(ledger.ledger_window(latest, self.as_of))
+
     @cached_property
     def product_mix(self) -> DataFrame:
         return ledger.product_mix(self.ledger_monthly)

@@ -279,3 +279,9 @@ def dimension_values(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
 def ledger_latest(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The ``ledger_latest`` dataset of the tables in ``data_dir``."""
     return Datasets(spark, data_dir, as_of).ledger_latest
+
+
+def ledger_monthly_latest(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The monthly ledger rollup over the latest report of each day and office, so re-sent
+    rows and superseded figures are not counted twice."""
+    return Datasets(spark, data_dir, as_of).ledger_monthly_latest
