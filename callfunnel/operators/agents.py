@@ -135,11 +135,20 @@ def shift_hours(activity: DataFrame, percentile: float = params.SHIFT_PERCENTILE
     """Unit of the shift column inferred from the exact 95th percentile of positive values.
 
     Above 10,000 the column is read as milliseconds, above 100 as seconds, otherwise hours; one
-    unit applies to the whole column.  The percentile interpolates linearly between the two
-    order statistics around rank ``0.95 * (n - 1)``; they are found from running counts of
-    distinct values, so no task ever holds all values.
+    unit applies to the whole column.
     """
     counts = value_counts(activity.select("shift").filter(F.col("shift") > 0), "shift")
+    return shift_hours_from_counts(counts, percentile)
+
+
+def shift_hours_from_counts(counts: DataFrame,
+                            percentile: float = params.SHIFT_PERCENTILE) -> DataFrame:
+    """``shift_hours`` from positive shift values counted per distinct value (``value_counts``).
+
+    The percentile interpolates linearly between the two order statistics around rank
+    ``0.95 * (n - 1)``; they are found from running counts of distinct values, so no task ever
+    holds all values.
+    """
     h = counts.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n")).select(
         ((F.col("n") - 1) * F.lit(percentile)).alias("h"), "n")
     ranks = (h.filter(F.col("n") > 0)
@@ -164,15 +173,17 @@ def shift_hours_approx(activity: DataFrame, percentile: float = params.SHIFT_PER
 def agent_time(activity: DataFrame, unit: DataFrame) -> DataFrame:
     """Per agent and period: talk and available seconds, mean handle time, shift hours in the
     inferred unit, attempts and distinct days worked.  ``unit`` is the one-row shift unit.
+    ``activity`` is clean rows or their daily fact (with ``rows``, which weights the mean).
 
     Times are summed as decimals, so a half-way value such as a mean of 325.65 is rounded
     half to even as written rather than through an accumulated binary sum.
     """
     dec = "decimal(28,6)"
+    rows = F.sum("rows") if "rows" in activity.columns else F.count(F.lit(1))
     per_agent = (activity.groupBy("agent", "period")
                  .agg(F.sum(F.col("talk").cast(dec)).alias("talk"),
                       F.sum(F.col("available").cast(dec)).alias("available"),
-                      F.try_divide(F.sum(F.col("aht").cast(dec)), F.count(F.lit(1))).alias("aht"),
+                      F.try_divide(F.sum(F.col("aht").cast(dec)), rows).alias("aht"),
                       F.sum(F.col("shift").cast(dec)).alias("shift"),
                       F.sum("attempts").cast("bigint").alias("attempts"),
                       F.countDistinct("day").cast("bigint").alias("days")))

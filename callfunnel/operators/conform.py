@@ -63,6 +63,21 @@ def activity_clean(activity: DataFrame, product_work_orders: DataFrame,
     )
 
 
+def activity_daily(clean: DataFrame) -> DataFrame:
+    """Clean activity summed per period, day, agent, campaign and work order: the compact fact
+    every activity dataset can be derived from exactly.
+
+    Counts are summed as longs and times as decimals; ``rows`` keeps the number of clean rows,
+    so row-weighted means (handle time) stay exact.  Undated rows keep a null day.
+    """
+    dec = "decimal(28,6)"
+    return (clean.groupBy("period", "day", "agent", "campaign", "work_order")
+            .agg(*[F.sum(c).cast("bigint").alias(c)
+                   for c in ("attempts", "contacts", "commitments", "amount")],
+                 *[F.sum(F.col(c).cast(dec)).alias(c) for c in ("shift", "talk", "available", "aht")],
+                 F.count(F.lit(1)).alias("rows")))
+
+
 def commissions_clean(commissions: DataFrame, as_of=None, *,
                       campaigns=params.SALES_CAMPAIGNS,
                       renames=None) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callfunnel.functions.dates import as_date, month_of
 from callfunnel.operators import (
@@ -35,6 +36,24 @@ class Datasets:
         return conform.activity_clean(t.agent_activity, t.product_work_orders, t.product_groups,
                                       self.as_of, activity_splits=splits)
 
+    @cached_property
+    def activity_base(self) -> DataFrame:
+        """What the activity datasets aggregate: the clean rows, or their daily fact when a
+        refresh job has materialised it (every sum and distinct count is the same either way)."""
+        return self.activity_clean
+
+    @cached_property
+    def activity_daily(self) -> DataFrame:
+        return conform.activity_daily(self.activity_clean)
+
+    @cached_property
+    def shift_counts(self) -> DataFrame:
+        """Positive shift values counted per distinct value (checkpointed)."""
+        from callfunnel.operators.ordering import value_counts
+
+        return value_counts(self.activity_clean.select("shift").filter(F.col("shift") > 0),
+                            "shift")
+
     @cached_property
     def commissions_clean(self) -> DataFrame:
         return conform.commissions_clean(self.tables.agent_commissions, self.as_of)
@@ -71,11 +90,11 @@ class Datasets:
     # Funnel and loads ---------------------------------------------------------------------
     @cached_property
     def funnel_monthly(self) -> DataFrame:
-        return funnel.funnel_monthly(self.activity_clean)
+        return funnel.funnel_monthly(self.activity_base)
 
     @cached_property
     def funnel_daily(self) -> DataFrame:
-        return funnel.funnel_daily(self.activity_clean)
+        return funnel.funnel_daily(self.activity_base)
 
     @cached_property
     def period_labels(self) -> DataFrame:
@@ -122,7 +141,7 @@ class Datasets:
 
     @cached_property
     def agent_campaign_activity(self) -> DataFrame:
-        return agents.agent_campaign_activity(self.activity_clean)
+        return agents.agent_campaign_activity(self.activity_base)
 
     @cached_property
     def sales_allocation(self) -> DataFrame:
@@ -142,11 +161,11 @@ class Datasets:
 
     @cached_property
     def top_agents_enriched(self) -> DataFrame:
-        return agents.top_agents_enriched(self.top_agents, self.activity_clean)
+        return agents.top_agents_enriched(self.top_agents, self.activity_base)
 
     @cached_property
     def headcount_daily(self) -> DataFrame:
-        return agents.headcount_daily(self.activity_clean)
+        return agents.headcount_daily(self.activity_base)
 
     @cached_property
     def headcount_daily_approx(self) -> DataFrame:
@@ -158,7 +177,7 @@ class Datasets:
 
     @cached_property
     def shift_hours(self) -> DataFrame:
-        return agents.shift_hours(self.activity_clean)
+        return agents.shift_hours_from_counts(self.shift_counts)
 
     @cached_property
     def shift_hours_approx(self) -> DataFrame:
@@ -166,7 +185,7 @@ class Datasets:
 
     @cached_property
     def agent_time(self) -> DataFrame:
-        return agents.agent_time(self.activity_clean, self.shift_hours)
+        return agents.agent_time(self.activity_base, self.shift_hours)
 
     @cached_property
     def agent_productivity(self) -> DataFrame:
@@ -212,7 +231,7 @@ class Datasets:
 
     @cached_property
     def work_order_activity(self) -> DataFrame:
-        return billing.work_order_activity(self.activity_clean)
+        return billing.work_order_activity(self.activity_base)
 
     @cached_property
     def billing_labelled(self) -> DataFrame:

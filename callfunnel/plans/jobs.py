@@ -1,9 +1,10 @@
 """Refresh jobs: compute dashboard datasets from the sources and write each one.
 
 Each job cleans the shared facts once, writes them to a staging folder and reads them back, so
-every dataset of the run starts from the same materialised clean table instead of re-deriving
-it from the raw sources, and a lost executor recomputes from that table rather than from the
-raw scan.  Datasets are written as Parquet, one folder per dataset, replacing the previous run;
+every dataset of the run starts from the same materialised table instead of re-deriving it
+from the raw sources, and a lost executor recomputes from that table rather than from the raw
+scan.  Activity is staged as its daily fact (sums per period, day, agent, campaign and work
+order), from which every activity dataset follows exactly.  Datasets are written as Parquet, one folder per dataset, replacing the previous run;
 row counts are observed while writing, so no dataset is read twice to count it.
 """
 
@@ -85,11 +86,20 @@ def write_all(frames: dict[str, DataFrame | Callable[[], DataFrame]], root: str,
 
 
 def _stage(ds: Datasets, root: str, names: tuple[str, ...]) -> None:
-    """Materialise shared clean facts under ``root/_staging`` and read them back."""
+    """Materialise shared clean facts under ``root/_staging`` and read them back.
+
+    Staging ``activity_daily`` makes it the base of every activity dataset of the run, and
+    the shift value counts are materialised with it, so the raw activity is scanned for the
+    daily fact and, column-pruned, for the shift counts only.
+    """
     staging = os.path.join(root, "_staging")
+    if "activity_daily" in names:
+        ds.shift_counts
     write_all({name: partial(getattr, ds, name) for name in names}, staging)
     for name in names:
         ds.__dict__[name] = ds.spark.read.parquet(os.path.join(staging, name))
+    if "activity_daily" in names:
+        ds.__dict__["activity_base"] = ds.__dict__["activity_daily"]
 
 
 def _report(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -124,7 +134,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     ds = Datasets(spark, data_dir, as_of)
     with_quality = table_exists(spark, data_dir, "quality_reviews")
     with_rate = has_rate(ds)
-    _stage(ds, root, ("activity_clean", "ledger_conform", "commissions_clean"))
+    _stage(ds, root, ("activity_daily", "ledger_conform", "commissions_clean"))
     ds.__dict__["dimension_values"] = ds.dimension_values_of(with_quality)
     frames = {name: partial(getattr, ds, name) for name in DASHBOARD_DATASETS
               if not (name in RATE_DATASETS and not with_rate)
@@ -141,7 +151,7 @@ def agent_performance_refresh(spark: SparkSession, data_dir: str, output_dir: st
     datasets and returns the written ``agent_monthly`` rows."""
     root = output_root(spark, output_dir)
     ds = Datasets(spark, data_dir, as_of)
-    _stage(ds, root, ("activity_clean", "commissions_clean"))
+    _stage(ds, root, ("activity_daily", "commissions_clean"))
     write_all({name: partial(getattr, ds, name) for name in
                ("agent_monthly", "top_agents_enriched", "headcount_monthly", "agent_time")}, root)
     return spark.read.parquet(os.path.join(root, "agent_monthly"))

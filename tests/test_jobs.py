@@ -20,6 +20,17 @@ def test_dashboard_refresh(spark, sf001, tmp_path):
     assert spark.read.parquet(os.path.join(out, "funnel_monthly")).count() == report["funnel_monthly"]
 
 
+def test_refresh_datasets_equal_queries(spark, sf001, tmp_path):
+    out = str(tmp_path / "same")
+    jobs.dashboard_refresh(spark, sf001, out)
+    for name in jobs.DASHBOARD_DATASETS:
+        if name == "work_order_dim":
+            continue
+        written = sorted(map(str, spark.read.parquet(os.path.join(out, name)).collect()))
+        expected = sorted(map(str, getattr(queries, name)(spark, sf001).collect()))
+        assert written == expected, name
+
+
 def test_optional_datasets_left_out(spark, sf001, tmp_path):
     data = tmp_path / "no_quality"
     data.mkdir()
