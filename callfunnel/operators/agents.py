@@ -68,6 +68,47 @@ def agent_monthly(allocated: DataFrame, orphans: DataFrame) -> DataFrame:
     return allocated.select(*SALES_COLUMNS).unionByName(orphans.select(*SALES_COLUMNS))
 
 
+def agent_monthly_fused(effort: DataFrame, commissions: DataFrame,
+                        generic=params.GENERIC_CARD) -> DataFrame:
+    """``agent_monthly`` in one pass over each source: the same rows as allocated sales plus
+    orphan sales.
+
+    Effort per agent, period and campaign and sales per agent, period and campaign are each
+    gathered per agent and period (at most one entry per campaign, so the lists are bounded by
+    the campaign list) and joined once with a full outer join on co-partitioned keys.  An
+    agent-period with effort yields its allocated campaign rows; one without yields its sales
+    under their own campaigns, generic card sales left out.
+    """
+    sales = agent_sales(commissions)
+    e = (effort.groupBy("agent", "period")
+         .agg(F.collect_list(F.struct("campaign", "attempts", "contacts")).alias("_eff"),
+              F.sum("attempts").alias("_t")))
+    s = (sales.groupBy("agent", "period")
+         .agg(F.collect_list(F.struct("campaign", "units", "amount")).alias("_sal"),
+              F.sum("units").alias("_u"), F.sum("amount").alias("_a")))
+    j = e.join(s, ["agent", "period"], "full_outer")
+    ok = (F.col("_t") != 0) & F.col("_u").isNotNull()
+
+    def allocated(x):
+        share = x["attempts"].cast("double") / F.col("_t").cast("double")
+        return F.struct(
+            x["campaign"].alias("campaign"), x["attempts"].alias("attempts"),
+            x["contacts"].alias("contacts"),
+            F.when(ok, F.bround(F.col("_u").cast("double") * share, 0)).otherwise(0)
+            .cast("bigint").alias("units"),
+            F.when(ok, F.bround(F.col("_a").cast("double") * share, 0)).otherwise(0)
+            .cast("bigint").alias("amount"))
+
+    def orphan(x):
+        return F.struct(x["campaign"].alias("campaign"), F.lit(0).cast("bigint").alias("attempts"),
+                        F.lit(0).cast("bigint").alias("contacts"), x["units"].alias("units"),
+                        x["amount"].alias("amount"))
+
+    rows = F.when(F.col("_eff").isNotNull(), F.transform("_eff", allocated)).otherwise(
+        F.transform(F.filter("_sal", lambda x: x["campaign"] != generic), orphan))
+    return j.select("agent", "period", F.inline(rows)).select(*SALES_COLUMNS)
+
+
 def top_agents(commissions: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` agents with the highest commission amount (ties by agent), with their rank."""
     per_agent = (commissions.groupBy("agent")

@@ -153,7 +153,7 @@ class Datasets:
 
     @cached_property
     def agent_monthly(self) -> DataFrame:
-        return agents.agent_monthly(self.sales_allocation, self.orphan_sales)
+        return agents.agent_monthly_fused(self.agent_campaign_activity, self.commissions_clean)
 
     @cached_property
     def top_agents(self) -> DataFrame:

@@ -143,3 +143,24 @@ def test_window_keeps_first_day_of_start_month(spark):
     kept = ledger.ledger_window(ledger_conform(raw.withColumn("office_code", F.lit("X"))),
                                 "2026-03-18")
     assert sorted(r.day for r in kept.collect()) == [dt.date(2025, 3, 1), dt.date(2026, 4, 1)]
+
+
+def test_fused_agent_monthly_equals_union(spark, sf01):
+    from callfunnel.plans import queries
+    effort = queries.agent_campaign_activity(spark, sf01)
+    union = agents.agent_monthly(queries.sales_allocation(spark, sf01),
+                                 queries.orphan_sales(spark, sf01))
+    fused = agents.agent_monthly_fused(effort, queries.commissions_clean(spark, sf01))
+    assert sorted(map(tuple, fused.collect())) == sorted(map(tuple, union.collect()))
+
+
+def test_fused_agent_monthly_edge_cases(spark):
+    effort = spark.createDataFrame([("A", 202601, "AVANCE", 0, 0), ("B", 202601, "AVANCE", 3, 1)],
+                                   EFFORT)
+    sales = spark.createDataFrame([("A", 202601, "AVANCE", 5, 100), ("C", 202601, "TDC", 2, 20),
+                                   ("C", 202601, "AVANCE", 1, 10)],
+                                  "agent string, period int, campaign string, units bigint, "
+                                  "amount bigint")
+    rows = sorted(tuple(r) for r in agents.agent_monthly_fused(effort, sales).collect())
+    assert rows == [("A", 202601, "AVANCE", 0, 0, 0, 0), ("B", 202601, "AVANCE", 3, 1, 0, 0),
+                    ("C", 202601, "AVANCE", 0, 0, 1, 10)]
