@@ -32,18 +32,27 @@ def sales_allocation(effort: DataFrame, sales: DataFrame) -> DataFrame:
 
     The sale's own campaign label is ignored: commissions are booked under loose labels, while
     the dialler knows what the agent actually worked.  Each share is rounded half to even on
-    its own, so totals may drift by half a unit per row.  Effort rows are per agent, period and
-    campaign, so the per-agent window holds at most one row per campaign.
+    its own, so totals may drift by half a unit per row.  Effort rows are gathered per agent
+    and period (at most one per campaign) and joined once to that agent-period's sales totals.
     """
+    gathered = (effort.groupBy("agent", "period")
+                .agg(F.collect_list(F.struct("campaign", "attempts", "contacts")).alias("_eff"),
+                     F.sum("attempts").alias("_t")))
     totals = (sales.groupBy("agent", "period")
               .agg(F.sum("units").alias("_u"), F.sum("amount").alias("_a")))
-    per_agent = Window.partitionBy("agent", "period")
-    with_total = effort.withColumn("_t", F.sum("attempts").over(per_agent))
-    joined = with_total.join(totals, ["agent", "period"], "left")
-    share = F.col("attempts").cast("double") / F.col("_t").cast("double")
+    joined = gathered.join(totals, ["agent", "period"], "left")
+    return joined.select("agent", "period",
+                         F.inline(F.transform("_eff", _allocated_row))).select(*SALES_COLUMNS)
+
+
+def _allocated_row(x):
+    """One allocated campaign row of an agent-period with attempts total ``_t`` and sales
+    totals ``_u`` and ``_a`` (0 without sales or attempts)."""
     ok = (F.col("_t") != 0) & F.col("_u").isNotNull()
-    return joined.select(
-        "agent", "period", "campaign", "attempts", "contacts",
+    share = x["attempts"].cast("double") / F.col("_t").cast("double")
+    return F.struct(
+        x["campaign"].alias("campaign"), x["attempts"].alias("attempts"),
+        x["contacts"].alias("contacts"),
         F.when(ok, F.bround(F.col("_u").cast("double") * share, 0)).otherwise(0)
         .cast("bigint").alias("units"),
         F.when(ok, F.bround(F.col("_a").cast("double") * share, 0)).otherwise(0)
@@ -87,24 +96,13 @@ def agent_monthly_fused(effort: DataFrame, commissions: DataFrame,
          .agg(F.collect_list(F.struct("campaign", "units", "amount")).alias("_sal"),
               F.sum("units").alias("_u"), F.sum("amount").alias("_a")))
     j = e.join(s, ["agent", "period"], "full_outer")
-    ok = (F.col("_t") != 0) & F.col("_u").isNotNull()
-
-    def allocated(x):
-        share = x["attempts"].cast("double") / F.col("_t").cast("double")
-        return F.struct(
-            x["campaign"].alias("campaign"), x["attempts"].alias("attempts"),
-            x["contacts"].alias("contacts"),
-            F.when(ok, F.bround(F.col("_u").cast("double") * share, 0)).otherwise(0)
-            .cast("bigint").alias("units"),
-            F.when(ok, F.bround(F.col("_a").cast("double") * share, 0)).otherwise(0)
-            .cast("bigint").alias("amount"))
 
     def orphan(x):
         return F.struct(x["campaign"].alias("campaign"), F.lit(0).cast("bigint").alias("attempts"),
                         F.lit(0).cast("bigint").alias("contacts"), x["units"].alias("units"),
                         x["amount"].alias("amount"))
 
-    rows = F.when(F.col("_eff").isNotNull(), F.transform("_eff", allocated)).otherwise(
+    rows = F.when(F.col("_eff").isNotNull(), F.transform("_eff", _allocated_row)).otherwise(
         F.transform(F.filter("_sal", lambda x: x["campaign"] != generic), orphan))
     return j.select("agent", "period", F.inline(rows)).select(*SALES_COLUMNS)
 
