@@ -46,13 +46,18 @@ class Datasets:
     def activity_daily(self) -> DataFrame:
         return conform.activity_daily(self.activity_clean)
 
+    @cached_property
+    def shift_value_counts(self) -> DataFrame:
+        """Positive shift values counted per distinct value (column ``_n``)."""
+        return (self.activity_clean.select("shift").filter(F.col("shift") > 0)
+                .groupBy("shift").agg(F.count(F.lit(1)).alias("_n")))
+
     @cached_property
     def shift_counts(self) -> DataFrame:
-        """Positive shift values counted per distinct value (checkpointed)."""
-        from callfunnel.operators.ordering import value_counts
+        """``shift_value_counts`` materialised in the shared checkpoint folder."""
+        from callfunnel.operators.ordering import freeze
 
-        return value_counts(self.activity_clean.select("shift").filter(F.col("shift") > 0),
-                            "shift")
+        return freeze(self.shift_value_counts)
 
     @cached_property
     def commissions_clean(self) -> DataFrame:

@@ -94,12 +94,13 @@ def _stage(ds: Datasets, root: str, names: tuple[str, ...]) -> None:
     """
     staging = os.path.join(root, "_staging")
     if "activity_daily" in names:
-        ds.shift_counts
+        names = (*names, "shift_value_counts")
     write_all({name: partial(getattr, ds, name) for name in names}, staging)
     for name in names:
         ds.__dict__[name] = ds.spark.read.parquet(os.path.join(staging, name))
     if "activity_daily" in names:
         ds.__dict__["activity_base"] = ds.__dict__["activity_daily"]
+        ds.__dict__["shift_counts"] = ds.__dict__["shift_value_counts"]
 
 
 def _report(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
