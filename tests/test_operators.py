@@ -164,3 +164,21 @@ def test_fused_agent_monthly_edge_cases(spark):
     rows = sorted(tuple(r) for r in agents.agent_monthly_fused(effort, sales).collect())
     assert rows == [("A", 202601, "AVANCE", 0, 0, 0, 0), ("B", 202601, "AVANCE", 3, 1, 0, 0),
                     ("C", 202601, "AVANCE", 0, 0, 1, 10)]
+
+
+def test_latest_report_wins_and_copies_collapse(spark):
+    t0, t1 = dt.datetime(2026, 1, 6, 8), dt.datetime(2026, 1, 9, 8)
+    day = dt.datetime(2026, 1, 5)
+    rows = [(day, "X", 10.0, t0), (day, "X", 10.0, t0), (day, "X", 12.0, t1),
+            (day, "Y", float("nan"), t0), (None, "X", 99.0, t0)]
+    raw = spark.createDataFrame(rows, "day timestamp_ntz, office_code string, "
+                                      "avance_externo_nro_op double, reported_at timestamp_ntz")
+    got = {r.office_code: (r.av_o, r.reports, r.reported_at)
+           for r in ledger.ledger_latest(raw).collect()}
+    assert got == {"X": (12.0, 3, t1), "Y": (0.0, 1, t0)}
+
+
+def test_in_values_quotes_text(spark):
+    from callfunnel.functions.text import in_values
+    df = spark.createDataFrame([("it's",), ("a\\b",), ("x",)], "c string")
+    assert [r.c for r in df.filter(in_values("c", ["it's", "a\\b"])).collect()] == ["it's", "a\\b"]
