@@ -51,6 +51,25 @@ def ship_code(*packages: str) -> None:
         cloudpickle.register_pickle_by_value(importlib.import_module(name))
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, once for each Spark application.
+
+    Tasks import the functions they run, so executors need no installed copy.
+    """
+    import atexit
+    import shutil
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    package = Path(__file__).parent
+    if any(name.startswith(f"{package.name}-code") for name in sc._python_includes):
+        return
+    folder = tempfile.mkdtemp(prefix="callfunnel-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    sc.addPyFile(shutil.make_archive(f"{folder}/{package.name}-code", "zip", package.parent,
+                                     package.name))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in local mode (one machine, no cluster)."""
     return spark.sparkContext.master.startswith("local")
