@@ -159,9 +159,9 @@ def _calibrate(model: Model, odds: np.ndarray, toxic: np.ndarray, prior: float)
     lost = np.cumsum(np.where(toxic[order], weight[order], 0))
     spared = np.cumsum(np.where(toxic[order], 0, weight[order]))
     errors = lost + spared[-1] - spared
-    best = np.flatnonzero(errors <= errors.min() + 1e-9)
-    cuts = [(odds[order[n]] + odds[order[min(n + 1, len(odds) - 1)]]) / 2 for n in best]
-    cut = float(np.median(cuts))
+    cuts = (odds[order] + odds[np.append(order[1:], order[-1])]) / 2
+    errors[cuts <= 0] = np.inf  # a text without any telling word has odds of 0 and isn't toxic
+    cut = float(np.median(cuts[errors <= errors.min() + 1e-9])) if cuts[-1] > 0 else 1e-6
     spread = max(1e-6, float(np.abs(odds - cut).mean()))
     model.scale, model.shift = 3 / spread, -3 * cut / spread
 
