@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callfunnel import params
 from callfunnel.operators.ordering import (
-    freeze, order_statistics, preceding_total, rank_within, small_groups, value_counts,
+    freeze, order_statistics, preceding_total, rank_within, value_counts,
 )
 
 SALES_COLUMNS = ("agent", "period", "campaign", "attempts", "contacts", "units", "amount")
@@ -274,21 +274,12 @@ def agent_quartiles(monthly: DataFrame) -> DataFrame:
     The score is the percent rank of units for card campaigns and the mean of the percent
     ranks of units and amount otherwise; quartiles split the agents ordered by score (ties by
     agent) into four groups whose sizes differ by at most one.  The agent rows are
-    checkpointed once; groups within the row bound use window ranks, larger ones ranks and
-    positions from range-partitioned running counts, so a campaign with most of the agents is
-    still spread over many tasks.
+    checkpointed once; ranks and positions come from range-partitioned running counts, so a
+    campaign with most of the agents is still dealt to many tasks.
     """
     group = ["period", "campaign"]
     rows = freeze(monthly.select("period", "campaign", "agent", "units", "amount"))
     cards = F.col("campaign").isin(*params.CARD_CAMPAIGNS)
-    if small_groups(rows, group):
-        g = Window.partitionBy(*group)
-        pr_u = F.percent_rank().over(g.orderBy("units"))
-        pr_a = F.percent_rank().over(g.orderBy("amount"))
-        scored = rows.withColumn("score", F.when(cards, pr_u).otherwise((pr_u + pr_a) / 2.0))
-        quartile = F.ntile(4).over(g.orderBy(F.col("score").desc(), F.col("agent").asc()))
-        return scored.select("period", "campaign", "agent", "score",
-                             quartile.cast("int").alias("quartile"))
     sizes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     ranked = rank_within(rank_within(rows, group, "units", "_ru"), group, "amount", "_ra")
     ranked = ranked.join(sizes, group, "inner")
@@ -305,7 +296,7 @@ def agent_quartiles(monthly: DataFrame) -> DataFrame:
     extra = n % 4
     big = extra * (base + 1)
     quartile = F.when(pos < big, F.floor(pos / (base + 1)) + 1) \
-        .otherwise(extra + F.floor((pos - big) / base) + 1)
+        .otherwise(extra + F.floor((pos - big) / F.greatest(base, F.lit(1))) + 1)
     return placed.select("period", "campaign", "agent", "score",
                          quartile.cast("int").alias("quartile"))
 

@@ -15,7 +15,6 @@ from callfunnel.functions.dates import (
     month_of, parse_day, period_of, service_month, window_start_month, window_start_period,
 )
 from callfunnel.functions.numbers import truncate, truncated_count, zero_if_missing
-from callfunnel.sources.tables import spread
 from callfunnel.functions.text import (
     canonical_campaign, classify_product, in_values, normalize_key, normalize_label,
     strip_space,
@@ -25,22 +24,22 @@ def activity_clean(activity: DataFrame, product_work_orders: DataFrame,
                    product_groups: DataFrame, as_of=None, *,
                    work_orders=params.ACTIVITY_WORK_ORDERS,
                    excluded_products=params.ACTIVITY_EXCLUDED_PRODUCTS,
-                   campaigns=None, activity_splits: int | None = None) -> DataFrame:
+                   campaigns=None) -> DataFrame:
     """Typed, scoped and classified dialler activity: the shared fact of all activity datasets.
 
     Each activity row (repeats kept) appears once per work-order row of its product among the
     reported work orders, and once per product-dimension row of its product (once if none), in
     the trailing thirteen months.  Only products of a campaign are kept.  Measures typed as text
     are truncated toward zero, anything unreadable counting 0; an unreadable day becomes null
-    but the row stays.  ``activity_splits`` is the scan's split count when already known.
+    but the row stays.
     """
     campaigns = params.CAMPAIGN_PRODUCTS if campaigns is None else campaigns
     in_campaign = tuple(p for pids in campaigns.values() for p in pids)
     start = window_start_period(as_of)
-    scoped = spread(activity.filter(
+    scoped = activity.filter(
         (F.col("period") >= start)
         & in_values("product_id", in_campaign)
-        & ~in_values("product_id", excluded_products)), activity_splits)
+        & ~in_values("product_id", excluded_products))
     orders = (product_work_orders.filter(in_values("work_order", work_orders))
               .select("product_id", "work_order"))
     groups = product_groups.select("product_id")

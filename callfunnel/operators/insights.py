@@ -27,14 +27,18 @@ def _long(df: DataFrame, keys: list[str], kpis, value_type: str = "bigint") -> D
 
 def monthly_comparison(funnel: DataFrame) -> DataFrame:
     """Each monthly funnel figure with the previous calendar month and the mean of the three
-    calendar months before that are present."""
+    calendar months before that are present; both null for a period that is no month."""
     rows = _long(funnel, ["period", "campaign"], KPIS).withColumn(
         "_idx", period_index(F.col("period")))
     w = Window.partitionBy("campaign", "kpi").orderBy("_idx")
+
+    def dated(value):
+        return F.when(F.col("_idx").isNotNull(), value)
+
     return rows.select(
         "period", "campaign", "kpi", "value",
-        F.first("value").over(w.rangeBetween(-1, -1)).alias("previous"),
-        F.avg("value").over(w.rangeBetween(-3, -1)).alias("avg3"))
+        dated(F.first("value").over(w.rangeBetween(-1, -1))).alias("previous"),
+        dated(F.avg("value").over(w.rangeBetween(-3, -1))).alias("avg3"))
 
 
 def daily_comparison(daily: DataFrame) -> DataFrame:
@@ -100,8 +104,8 @@ def kpi_alerts(conversion: DataFrame, drop: float = params.ALERT_DROP) -> DataFr
     """Conversion rates more than ``drop`` below the mean of the campaign's previous three
     calendar months."""
     rows = (_long(conversion, ["period", "campaign"], RATES, "double")
-            .filter(F.col("value").isNotNull())
-            .withColumn("_idx", period_index(F.col("period"))))
+            .withColumn("_idx", period_index(F.col("period")))
+            .filter(F.col("value").isNotNull() & F.col("_idx").isNotNull()))
     w = Window.partitionBy("campaign", "kpi").orderBy("_idx").rangeBetween(-3, -1)
     with_base = rows.withColumn("baseline", F.avg("value").over(w))
     return (with_base.filter(F.col("baseline").isNotNull()

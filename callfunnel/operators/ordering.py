@@ -10,11 +10,6 @@ offset table has at most one row per partition and group, so it stays small.
 The range-partitioned rows are checkpointed before they are read twice: the partition a row
 lands in depends on sampled bounds, and the checkpoint fixes it, so a recomputation after a
 lost executor cannot move rows between partitions.
-
-When every group is known to hold at most ``spark.callfunnel.windowGroupRows`` rows (one
-million by default), a plain window over the group is used instead: a bounded group fits one
-task, and the window needs no range sampling or offsets.  Callers check the bound once on a
-checkpointed input (``freeze`` and ``small_groups``), so the input is computed only once.
 """
 
 from __future__ import annotations
@@ -30,46 +25,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     shared_dir(spark)
 
 
-GROUP_ROWS_CONF = "spark.callfunnel.windowGroupRows"
-DEFAULT_GROUP_ROWS = 1_000_000
-
-
 def freeze(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def small_groups(df: DataFrame, group_cols: list[str], limit: int | None = None) -> bool:
-    """Whether no group of ``df`` holds more than ``limit`` rows (one aggregate over ``df``)."""
-    if limit is None:
-        limit = int(df.sparkSession.conf.get(GROUP_ROWS_CONF, str(DEFAULT_GROUP_ROWS)))
-    if group_cols:
-        largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
-    else:
-        largest = df.count()
-    return (largest or 0) <= limit
-
-
 def _partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def preceding_total(df: DataFrame, group_cols: list[str], order: list[Column],
-                    weight: str | None = None, out: str = "before",
-                    small: bool = False) -> DataFrame:
+                    weight: str | None = None, out: str = "before") -> DataFrame:
     """Add ``out``: the total ``weight`` (1 per row when None) of the rows of the same group that
     come strictly before each row in ``order``.
 
     ``order`` must be a total order within a group (no two rows of a group with equal keys), as
-    positions of tied rows would otherwise be arbitrary.  With ``small`` (every group known to
-    be bounded) a window over each group is used.
+    positions of tied rows would otherwise be arbitrary.
     """
-    if small:
-        w = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
-        by_group = Window.partitionBy(*group_cols) if group_cols else Window
-        before = by_group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, F.coalesce(F.sum(w).over(before), F.lit(0)).cast("bigint"))
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     w = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
@@ -92,14 +65,13 @@ def preceding_total(df: DataFrame, group_cols: list[str], order: list[Column],
             .drop("_w", "_part", "_local", "_offset"))
 
 
-def rank_within(df: DataFrame, group_cols: list[str], value: str, out: str = "rank",
-                small: bool = False) -> DataFrame:
+def rank_within(df: DataFrame, group_cols: list[str], value: str, out: str = "rank") -> DataFrame:
     """Add ``out``: the ascending rank of ``value`` in its group, ties sharing the lowest rank
     (1 plus the number of rows with a smaller value).  Null values get a null rank."""
     counts = (df.filter(F.col(value).isNotNull())
               .groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_n")))
     ranked = preceding_total(counts, group_cols, [F.col(value).asc()], weight="_n",
-                             out="_before", small=small)
+                             out="_before")
     ranks = ranked.select(*group_cols, value, (F.col("_before") + 1).alias(out))
     return df.join(ranks, [*group_cols, value], "left")
 
@@ -117,8 +89,7 @@ def order_statistics(counts: DataFrame, value: str, ranks: DataFrame) -> DataFra
     Running counts over the distinct values locate each rank.  ``ranks`` holds a handful of
     rows, so it is broadcast against the distinct values.
     """
-    cum = preceding_total(counts, [], [F.col(value).asc()], weight="_n", out="_before",
-                          small=small_groups(counts, []))
+    cum = preceding_total(counts, [], [F.col(value).asc()], weight="_n", out="_before")
     return (F.broadcast(ranks).join(cum, (F.col("k") >= F.col("_before"))
                                     & (F.col("k") < F.col("_before") + F.col("_n")), "inner")
             .select("k", F.col(value).alias("value")))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callfunnel.operators.ordering import freeze, preceding_total, small_groups
+from callfunnel.operators.ordering import freeze, preceding_total
 
 
 def mean_score(score="score"):
@@ -42,15 +42,11 @@ def quality_ranking(by_agent: DataFrame) -> DataFrame:
     """Dense rank of agents' mean scores within each period and campaign, highest first.
 
     The rank of a mean is one plus the number of distinct higher means in its group.  Rows are
-    checkpointed once; groups within the row bound use a window, larger ones running counts
-    over distinct means from range partitions, so a large group is not gathered into one task.
+    checkpointed once, and running counts over the distinct means come from range partitions, so
+    a large group is not gathered into one task.
     """
     group = ["period", "campaign"]
     scored = freeze(by_agent.filter(F.col("mean_score").isNotNull()))
-    if small_groups(scored, group):
-        rank = F.dense_rank().over(Window.partitionBy(*group).orderBy(F.col("mean_score").desc()))
-        return scored.select("period", "campaign", "agent", "mean_score", "scored",
-                             rank.cast("int").alias("rank"))
     means = scored.select(*group, "mean_score").distinct()
     ranked = preceding_total(means, group, [F.col("mean_score").desc()], out="_higher")
     ranks = ranked.select(*group, "mean_score", (F.col("_higher") + 1).cast("int").alias("rank"))

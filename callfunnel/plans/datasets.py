@@ -16,7 +16,7 @@ from callfunnel.functions.dates import as_date, month_of
 from callfunnel.operators import (
     agents, billing, conform, fees, forecast, funnel, insights, ledger, quality, rates, tariffs,
 )
-from callfunnel.sources.tables import Tables, scan_splits
+from callfunnel.sources.tables import Tables
 
 
 class Datasets:
@@ -32,9 +32,8 @@ class Datasets:
     @cached_property
     def activity_clean(self) -> DataFrame:
         t = self.tables
-        splits = scan_splits(self.spark, self.data_dir, "agent_activity")
         return conform.activity_clean(t.agent_activity, t.product_work_orders, t.product_groups,
-                                      self.as_of, activity_splits=splits)
+                                      self.as_of)
 
     @cached_property
     def activity_base(self) -> DataFrame:

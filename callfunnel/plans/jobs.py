@@ -4,14 +4,20 @@ Each job cleans the shared facts once, writes them to a staging folder and reads
 every dataset of the run starts from the same materialised table instead of re-deriving it
 from the raw sources, and a lost executor recomputes from that table rather than from the raw
 scan.  Activity is staged as its daily fact (sums per period, day, agent, campaign and work
-order), from which every activity dataset follows exactly.  Datasets are written as Parquet, one folder per dataset, replacing the previous run;
-row counts are observed while writing, so no dataset is read twice to count it.
+order), from which every activity dataset follows exactly.
+
+Every run writes to a new folder and becomes the latest one by its manifest, written last.  So
+readers see a run as a whole or not at all, a dataset that a run leaves out isn't there, and what
+an earlier call returned stays readable.  Row counts are observed while writing, so no dataset is
+read twice to count it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -21,7 +27,7 @@ from pyspark.sql import functions as F
 
 from callfunnel.functions.dates import as_date
 from callfunnel.plans.datasets import Datasets
-from callfunnel.session import shared_dir
+from callfunnel.session import shared_root
 from callfunnel.sources.tables import table_exists
 
 OUTPUT_CONF = "spark.callfunnel.output.dir"
@@ -44,13 +50,34 @@ RECONCILIATION_COLUMNS = (
 )
 
 
-def output_root(spark: SparkSession, output_dir: str | None = None) -> str:
-    """Where datasets are written: the argument, else ``spark.callfunnel.output.dir``, else a
-    ``datasets`` folder in the shared checkpoint folder."""
+def output_root(spark: SparkSession, data_dir: str, as_of=None,
+                output_dir: str | None = None) -> str:
+    """Where the runs over a data folder and date are kept: the argument, else a folder of their
+    own in ``spark.callfunnel.output.dir`` or in ``datasets`` in the shared folder."""
     if output_dir:
         return output_dir
+    key = hashlib.sha1(f"{data_dir.rstrip('/')}|{as_of}".encode()).hexdigest()[:16]
     configured = spark.conf.get(OUTPUT_CONF, None)
-    return configured or os.path.join(shared_dir(spark), "datasets")
+    return os.path.join(configured or os.path.join(shared_root(spark), "datasets"), key)
+
+
+def new_run(root: str, job: str) -> str:
+    """A new folder for one run of a job; names sort by time."""
+    now = dt.datetime.now(dt.timezone.utc)
+    return os.path.join(root, job, f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
+
+
+def _files(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def latest_run(spark: SparkSession, root: str, job: str) -> str:
+    """The folder of a job's latest complete run."""
+    files, folder = _files(spark, os.path.join(root, job))
+    runs = sorted(str(run.getPath()) for run in files.listStatus(folder))
+    return next(run for run in reversed(runs)
+                if files.exists(_files(spark, f"{run}/_manifest/_SUCCESS")[1]))
 
 
 def write_dataset(df: DataFrame | Callable[[], DataFrame], path: str,
@@ -103,6 +130,12 @@ def _stage(ds: Datasets, root: str, names: tuple[str, ...]) -> None:
         ds.__dict__["shift_counts"] = ds.__dict__["shift_value_counts"]
 
 
+def _unstage(spark: SparkSession, root: str) -> None:
+    """Remove what this run staged."""
+    files, staging = _files(spark, os.path.join(root, "_staging"))
+    files.delete(staging, True)
+
+
 def _report(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "dataset string, row_count bigint")
 
@@ -131,7 +164,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     The fee datasets are left out when no index rate resolves for ``as_of``, and the quality
     datasets when the quality source is absent.
     """
-    root = output_root(spark, output_dir)
+    root = new_run(output_root(spark, data_dir, as_of, output_dir), "dashboard_refresh")
     ds = Datasets(spark, data_dir, as_of)
     with_quality = table_exists(spark, data_dir, "quality_reviews")
     with_rate = has_rate(ds)
@@ -141,6 +174,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
               if not (name in RATE_DATASETS and not with_rate)
               and not (name in QUALITY_DATASETS and not with_quality)}
     counts = write_all(frames, root, fmt)
+    _unstage(spark, root)
     ordered = {name: counts[name] for name in frames}
     write_manifest(spark, root, ordered, ds.as_of)
     return _report(spark, ordered)
@@ -150,11 +184,13 @@ def agent_performance_refresh(spark: SparkSession, data_dir: str, output_dir: st
                               as_of=None) -> DataFrame:
     """Per-agent monthly results with sales split over the agent's campaigns; writes the agent
     datasets and returns the written ``agent_monthly`` rows."""
-    root = output_root(spark, output_dir)
+    root = new_run(output_root(spark, data_dir, as_of, output_dir), "agent_performance_refresh")
     ds = Datasets(spark, data_dir, as_of)
     _stage(ds, root, ("activity_daily", "commissions_clean"))
-    write_all({name: partial(getattr, ds, name) for name in
-               ("agent_monthly", "top_agents_enriched", "headcount_monthly", "agent_time")}, root)
+    counts = write_all({name: partial(getattr, ds, name) for name in (
+        "agent_monthly", "top_agents_enriched", "headcount_monthly", "agent_time")}, root)
+    _unstage(spark, root)
+    write_manifest(spark, root, counts, ds.as_of)
     return spark.read.parquet(os.path.join(root, "agent_monthly"))
 
 
@@ -162,10 +198,11 @@ def reconciliation_refresh(spark: SparkSession, data_dir: str, output_dir: str |
                            as_of=None) -> DataFrame:
     """Billing crossed with own activity and the bank's ledger by work order and month; writes
     the reconciliation dataset and returns its rows."""
-    root = output_root(spark, output_dir)
+    root = new_run(output_root(spark, data_dir, as_of, output_dir), "reconciliation_refresh")
     ds = Datasets(spark, data_dir, as_of)
     path = os.path.join(root, "reconciliation")
-    write_dataset(ds.billing_reconciliation.select(*RECONCILIATION_COLUMNS), path)
+    rows = write_dataset(ds.billing_reconciliation.select(*RECONCILIATION_COLUMNS), path)
+    write_manifest(spark, root, {"reconciliation": rows}, ds.as_of)
     return spark.read.parquet(path)
 
 
@@ -173,15 +210,20 @@ def nowcast_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
                     as_of=None) -> DataFrame:
     """Price the ledger at the index rate, nowcast the month-end fees and write the fee,
     tariff and nowcast datasets; returns the nowcast rows (empty without a rate)."""
-    root = output_root(spark, output_dir)
+    root = new_run(output_root(spark, data_dir, as_of, output_dir), "nowcast_refresh")
     ds = Datasets(spark, data_dir, as_of)
     _stage(ds, root, ("ledger_conform",))
     if not has_rate(ds):
-        write_dataset(ds.tariff_invoice, os.path.join(root, "tariff_invoice"))
-        return ds.billing_nowcast.limit(0)
+        rows = write_dataset(ds.tariff_invoice, os.path.join(root, "tariff_invoice"))
+        schema = ds.billing_nowcast.schema
+        _unstage(spark, root)
+        write_manifest(spark, root, {"tariff_invoice": rows}, ds.as_of)
+        return spark.createDataFrame([], schema)
     _stage(ds, root, ("indexed_fees_daily",))
-    write_all({name: partial(getattr, ds, name)
-               for name in ("tariff_invoice", "indexed_fees_monthly", "billing_nowcast")}, root)
+    counts = write_all({name: partial(getattr, ds, name) for name in (
+        "tariff_invoice", "indexed_fees_monthly", "billing_nowcast")}, root)
+    _unstage(spark, root)
+    write_manifest(spark, root, counts, ds.as_of)
     return spark.read.parquet(os.path.join(root, "billing_nowcast"))
 
 
@@ -189,9 +231,11 @@ def activity_clean(spark: SparkSession, data_dir: str, output_dir: str | None =
                    as_of=None) -> DataFrame:
     """Write the clean activity table (the shared fact of every activity dataset), replacing
     the previous run's, and return it as written."""
-    root = output_root(spark, output_dir)
+    root = new_run(output_root(spark, data_dir, as_of, output_dir), "activity_clean")
     path = os.path.join(root, "activity_clean")
-    write_dataset(Datasets(spark, data_dir, as_of).activity_clean, path)
+    ds = Datasets(spark, data_dir, as_of)
+    write_manifest(spark, root, {"activity_clean": write_dataset(ds.activity_clean, path)},
+                   ds.as_of)
     return spark.read.parquet(path)
 
 
@@ -199,8 +243,9 @@ def ledger_conform(spark: SparkSession, data_dir: str, output_dir: str | None =
                    as_of=None) -> DataFrame:
     """Write the conformed ledger and, beside it, the column each measure role was bound to,
     replacing the previous run's; return the conformed ledger as written."""
-    root = output_root(spark, output_dir)
+    root = new_run(output_root(spark, data_dir, as_of, output_dir), "ledger_conform")
     ds = Datasets(spark, data_dir, as_of)
-    write_all({"ledger_column_binding": ds.ledger_column_binding,
-               "ledger_conform": ds.ledger_conform}, root)
+    counts = write_all({"ledger_column_binding": ds.ledger_column_binding,
+                        "ledger_conform": ds.ledger_conform}, root)
+    write_manifest(spark, root, counts, ds.as_of)
     return spark.read.parquet(os.path.join(root, "ledger_conform"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -93,3 +94,12 @@ def shared_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder itself, which later applications find again.
+
+    ``shared_dir`` is a folder below it that belongs to one application.
+    """
+    own = shared_dir(spark)
+    return spark.conf.get("spark.checkpoint.dir", None) or os.path.dirname(own.rstrip("/"))

@@ -1,8 +1,7 @@
 """Declared schemas of the source tables and readers that apply them.
 
-Each source is read with its declared schema rather than an inferred one, so a file with a
-missing or retyped column fails at the scan instead of deep inside an operator, and the
-Parquet reader only decodes the declared columns.
+Each source is read with its declared schema rather than an inferred one, so the Parquet reader
+only decodes the declared columns.  A declared column that a file lacks reads as null.
 """
 
 from __future__ import annotations
@@ -73,36 +72,6 @@ def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
     return bool(fs.exists(path))
 
 
-_SPLITS: dict[tuple[str, str], int] = {}
-
-
-def scan_splits(spark: SparkSession, data_dir: str, name: str) -> int:
-    """Number of input splits of a source table scan, remembered per application and path.
-
-    The count only steers ``spread``; a stale value can cost speed, never change a result.
-    """
-    key = (spark.sparkContext.applicationId, table_path(data_dir, name))
-    if key not in _SPLITS:
-        _SPLITS[key] = read_table(spark, data_dir, name).rdd.getNumPartitions()
-    return _SPLITS[key]
-
-
-def spread(df: DataFrame, splits: int | None = None, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin an input that arrives in fewer splits than the session has cores.
-
-    A table stored as one small file or one row group is scanned by a single task; spreading
-    it lets the per-row cleaning use every core.  Inputs already split at least that finely
-    (any large table) are returned unchanged, so no extra shuffle is added at scale.
-    ``splits`` is the scan's split count when known (see ``scan_splits``).
-    """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if splits is None:
-        splits = df.rdd.getNumPartitions()
-    return df.repartition(target) if splits < target else df
-
-
 class Tables:
     """Lazy access to the source tables of one data folder."""
 

@@ -18,10 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callfunnel.operators.conform import activity_clean
 from callfunnel.operators.funnel import funnel_daily
-from callfunnel.session import shared_dir
+from callfunnel.session import shared_root
 from callfunnel.sources.tables import SCHEMAS, read_table, table_path
 
 
+NO_AGE_LIMIT = "36500d"
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -33,9 +36,9 @@ def activity_stream(spark: SparkSession, data_dir: str, max_files: int | None =
     """The activity source as a stream of rows with the declared schema.
 
     A table stored as a folder is watched for new files; a table stored as a single file is
-    read from its folder with a file-name filter.
+    read from its folder with a file-name filter.  A file counts however old its time stamp is.
     """
-    reader = spark.readStream.schema(SCHEMAS["agent_activity"])
+    reader = spark.readStream.schema(SCHEMAS["agent_activity"]).option("maxFileAge", NO_AGE_LIMIT)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = table_path(data_dir, "agent_activity")
@@ -67,11 +70,11 @@ def funnel_daily_stream(spark: SparkSession, data_dir: str, output_dir: str | No
                         as_of=None) -> DataFrame:
     """Consume all activity available now through the streaming funnel and return the result
     table.  Progress and state live under ``output_dir`` (default: a folder of the shared
-    checkpoint folder keyed by the data folder and date), so a second call resumes from the
+    folder keyed by the data folder and date), so a second call, also from a new application, resumes from the
     saved offsets and only reads files it has not seen."""
     if output_dir is None:
         key = hashlib.sha1(f"{os.path.abspath(data_dir)}|{as_of}".encode()).hexdigest()[:16]
-        output_dir = os.path.join(shared_dir(spark), "funnel_daily_stream", key)
+        output_dir = os.path.join(shared_root(spark), "funnel_daily_stream", key)
     root = output_dir
     result_dir = os.path.join(root, "result")
     query = start_funnel_daily_stream(spark, data_dir, result_dir,

@@ -6,18 +6,22 @@ from callfunnel.plans import jobs, queries
 from callfunnel.sources.tables import SOURCE_TABLES
 
 
+def latest(spark, root):
+    return jobs.latest_run(spark, root, "dashboard_refresh")
+
+
 def test_dashboard_refresh(spark, sf001, tmp_path):
     out = str(tmp_path / "out")
     report = dict(jobs.dashboard_refresh(spark, sf001, out).collect())
     assert set(report) == set(jobs.DASHBOARD_DATASETS)
     for name in ("funnel_monthly", "agent_monthly", "billing_reconciliation", "tariff_invoice"):
-        written = spark.read.parquet(os.path.join(out, name))
+        written = spark.read.parquet(os.path.join(latest(spark, out), name))
         assert written.count() == report[name] == getattr(queries, name)(spark, sf001).count()
-    manifest = {r.dataset: r.row_count for r in spark.read.json(os.path.join(out, "_manifest")).collect()}
+    manifest = {r.dataset: r.row_count for r in spark.read.json(os.path.join(latest(spark, out), "_manifest")).collect()}
     assert manifest == report
     again = dict(jobs.dashboard_refresh(spark, sf001, out).collect())
     assert again == report
-    assert spark.read.parquet(os.path.join(out, "funnel_monthly")).count() == report["funnel_monthly"]
+    assert spark.read.parquet(os.path.join(latest(spark, out), "funnel_monthly")).count() == report["funnel_monthly"]
 
 
 def test_refresh_datasets_equal_queries(spark, sf001, tmp_path):
@@ -26,7 +30,7 @@ def test_refresh_datasets_equal_queries(spark, sf001, tmp_path):
     for name in jobs.DASHBOARD_DATASETS:
         if name == "work_order_dim":
             continue
-        written = sorted(map(str, spark.read.parquet(os.path.join(out, name)).collect()))
+        written = sorted(map(str, spark.read.parquet(os.path.join(latest(spark, out), name)).collect()))
         expected = sorted(map(str, getattr(queries, name)(spark, sf001).collect()))
         assert written == expected, name
 
@@ -37,8 +41,14 @@ def test_optional_datasets_left_out(spark, sf001, tmp_path):
     for t in SOURCE_TABLES:
         if t != "quality_reviews":
             os.symlink(os.path.join(sf001, f"{t}.parquet"), data / f"{t}.parquet")
-    report = dict(jobs.dashboard_refresh(spark, str(data), str(tmp_path / "out"),
-                                         as_of="2031-01-15").collect())
+    out = str(tmp_path / "out")
+    before = jobs.agent_performance_refresh(spark, sf001, out)
+    assert set(jobs.QUALITY_DATASETS) <= set(dict(jobs.dashboard_refresh(spark, sf001, out)
+                                                  .collect()))
+    report = dict(jobs.dashboard_refresh(spark, str(data), out, as_of="2031-01-15").collect())
+    names = set(os.listdir(latest(spark, out).removeprefix("file:")))
+    assert {n for n in names if n[0] not in "._"} == set(report)
+    assert before.count()  # a later run doesn't take away what an earlier one returned
     assert not set(report) & set(jobs.QUALITY_DATASETS)
     assert not set(report) & set(jobs.RATE_DATASETS)
     assert "tariff_invoice" in report
@@ -59,7 +69,8 @@ def test_nowcast_refresh(spark, sf001, tmp_path):
         sorted(map(tuple, queries.billing_nowcast(spark, sf001).collect()))
     none = jobs.nowcast_refresh(spark, sf001, str(tmp_path / "m"), as_of="2031-01-15")
     assert none.count() == 0
-    assert os.path.isdir(tmp_path / "m" / "tariff_invoice")
+    run = jobs.latest_run(spark, str(tmp_path / "m"), "nowcast_refresh")
+    assert spark.read.parquet(f"{run}/tariff_invoice").count()
 
 
 def test_clean_tables_are_written(spark, sf001, tmp_path):
@@ -68,14 +79,14 @@ def test_clean_tables_are_written(spark, sf001, tmp_path):
     assert got.count() == queries.activity_clean(spark, sf001).count()
     ledger = jobs.ledger_conform(spark, sf001, out)
     assert ledger.count() == queries.ledger_conform(spark, sf001).count()
-    binding = dict(spark.read.parquet(os.path.join(out, "ledger_column_binding")).collect())
+    binding = dict(spark.read.parquet(os.path.join(jobs.latest_run(spark, out, "ledger_conform"), "ledger_column_binding")).collect())
     assert binding["av_o"] == "avance_externo_nro_op"
 
 
 def test_json_export_keeps_null_fields(spark, sf001, tmp_path):
     out = str(tmp_path / "json")
     report = dict(jobs.dashboard_refresh(spark, sf001, out, fmt="json").collect())
-    rows = spark.read.json(os.path.join(out, "quality_by_agent"))
+    rows = spark.read.json(os.path.join(latest(spark, out), "quality_by_agent"))
     assert rows.count() == report["quality_by_agent"]
-    text = spark.read.text(os.path.join(out, "billing_reconciliation")).first()[0]
+    text = spark.read.text(os.path.join(latest(spark, out), "billing_reconciliation")).first()[0]
     assert '"portfolio"' in text and '"client_amount"' in text

@@ -8,15 +8,7 @@ from pyspark.sql import functions as F
 import pytest
 
 from callfunnel.operators import agents, quality
-from callfunnel.operators.ordering import GROUP_ROWS_CONF, preceding_total, rank_within
-
-
-@pytest.fixture(params=["1000000", "10"], ids=["window", "distributed"])
-def group_bound(spark, request):
-    """Run a test with groups under the window bound and again with every group above it."""
-    spark.conf.set(GROUP_ROWS_CONF, request.param)
-    yield request.param
-    spark.conf.unset(GROUP_ROWS_CONF)
+from callfunnel.operators.ordering import preceding_total, rank_within
 
 
 def skewed(spark, n=3000, seed=7):
@@ -37,15 +29,14 @@ def test_positions_match_row_number(spark):
         sorted(want.select("agent", "pos").collect())
 
 
-@pytest.mark.parametrize("small", [True, False])
-def test_ranks_match_rank(spark, small):
+def test_ranks_match_rank(spark):
     df = skewed(spark)
-    got = rank_within(df, ["grp"], "amount", "r", small=small)
+    got = rank_within(df, ["grp"], "amount", "r")
     want = df.withColumn("r", F.rank().over(Window.partitionBy("grp").orderBy("amount")))
     assert sorted(got.select("agent", "r").collect()) == sorted(want.select("agent", "r").collect())
 
 
-def test_quartiles_match_windows(spark, group_bound):
+def test_quartiles_match_windows(spark):
     base = skewed(spark).withColumnRenamed("grp", "campaign").withColumn("period", F.lit(202601))
     base = base.withColumn("campaign", F.when(F.col("campaign") == "hot", "TDC TITULAR")
                            .otherwise(F.col("campaign")))
@@ -70,7 +61,7 @@ def test_repartitioning_changes_nothing(spark):
     assert sorted(once.select("agent", "p").collect()) == sorted(again.select("agent", "p").collect())
 
 
-def test_dense_rank_of_means(spark, group_bound):
+def test_dense_rank_of_means(spark):
     base = skewed(spark).select(F.col("agent"), F.lit(202601).alias("period"),
                                 F.col("grp").alias("campaign"),
                                 (F.col("units") / 2.0).alias("mean_score"),
@@ -82,7 +73,7 @@ def test_dense_rank_of_means(spark, group_bound):
         sorted(want.select("agent", "rank").collect())
 
 
-def test_exact_percentile_both_paths(spark, group_bound):
+def test_exact_percentile(spark):
     import numpy as np
     rnd = random.Random(3)
     values = [float(rnd.choice([28800, 30600, rnd.randint(1, 40000)])) for _ in range(2000)]

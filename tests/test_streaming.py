@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import time
 
 import pyarrow.parquet as pq
 
@@ -39,6 +40,8 @@ def test_late_files_and_restart(spark, sf001, tmp_path):
     start_funnel_daily_stream(spark, str(data), result, checkpoint).awaitTermination()
     for i, part in enumerate(parts[1:], start=1):
         pq.write_table(part, folder / f"part-{i}.parquet")
+        weeks_ago = time.time() - i * 20 * 86400  # files also count when they look old
+        os.utime(folder / f"part-{i}.parquet", (weeks_ago, weeks_ago))
     start_funnel_daily_stream(spark, str(data), result, checkpoint).awaitTermination()
     start_funnel_daily_stream(spark, str(data), result, checkpoint).awaitTermination()
     assert rows(spark.read.parquet(result)) == rows(queries.funnel_daily(spark, sf001))
