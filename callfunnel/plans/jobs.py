@@ -229,8 +229,8 @@ def nowcast_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def activity_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                    as_of=None) -> DataFrame:
-    """Write the clean activity table (the shared fact of every activity dataset), replacing
-    the previous run's, and return it as written."""
+    """Write the clean activity table (the shared fact of every activity dataset) as a new
+    run, and return it as written."""
     root = new_run(output_root(spark, data_dir, as_of, output_dir), "activity_clean")
     path = os.path.join(root, "activity_clean")
     ds = Datasets(spark, data_dir, as_of)
@@ -242,7 +242,7 @@ def activity_clean(spark: SparkSession, data_dir: str, output_dir: str | None =
 def ledger_conform(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                    as_of=None) -> DataFrame:
     """Write the conformed ledger and, beside it, the column each measure role was bound to,
-    replacing the previous run's; return the conformed ledger as written."""
+    as a new run; return the conformed ledger as written."""
     root = new_run(output_root(spark, data_dir, as_of, output_dir), "ledger_conform")
     ds = Datasets(spark, data_dir, as_of)
     counts = write_all({"ledger_column_binding": ds.ledger_column_binding,
