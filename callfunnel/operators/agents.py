@@ -326,3 +326,20 @@ def agent_scorecard(times: DataFrame, monthly: DataFrame, quality: DataFrame) ->
         "agent", "period", zero("attempts"), zero("contacts"), zero("units"), zero("amount"),
         "talk", "shift_hours", "days",
         "mean_score", zero("scored"))
+
+
+def agent_scorecard_quality_by_campaign(monthly: DataFrame, quality: DataFrame) -> DataFrame:
+    """Effort, allocated sales and quality scores per agent, period and campaign.
+
+    Agents with only sales or only reviews stay.  Both sources go through one aggregate, so no
+    join has to match them.
+    """
+    from callfunnel.functions.text import normalize_key
+    from callfunnel.operators.quality import mean_score
+
+    key, figures = ["agent", "period", "campaign"], ["attempts", "contacts", "units", "amount"]
+    reviews = quality.select(normalize_key(F.col("agent")).alias("agent"), *key[1:], "score")
+    rows = monthly.select(*key, *figures).unionByName(reviews, allowMissingColumns=True)
+    return rows.groupBy(*key).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in figures],
+        mean_score().alias("mean_score"), F.count("score").alias("scored"))

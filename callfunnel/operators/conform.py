@@ -24,14 +24,14 @@ def activity_clean(activity: DataFrame, product_work_orders: DataFrame,
                    product_groups: DataFrame, as_of=None, *,
                    work_orders=params.ACTIVITY_WORK_ORDERS,
                    excluded_products=params.ACTIVITY_EXCLUDED_PRODUCTS,
-                   campaigns=None) -> DataFrame:
+                   campaigns=None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed, scoped and classified dialler activity: the shared fact of all activity datasets.
 
     Each activity row (repeats kept) appears once per work-order row of its product among the
     reported work orders, and once per product-dimension row of its product (once if none), in
     the trailing thirteen months.  Only products of a campaign are kept.  Measures typed as text
     are truncated toward zero, anything unreadable counting 0; an unreadable day becomes null
-    but the row stays.
+    but the row stays.  ``carry`` names source columns to take along.
     """
     campaigns = params.CAMPAIGN_PRODUCTS if campaigns is None else campaigns
     in_campaign = tuple(p for pids in campaigns.values() for p in pids)
@@ -59,6 +59,7 @@ def activity_clean(activity: DataFrame, product_work_orders: DataFrame,
         F.coalesce(F.col("talk"), F.lit(0.0)).alias("talk"),
         F.coalesce(F.col("available"), F.lit(0.0)).alias("available"),
         F.coalesce(F.col("aht"), F.lit(0.0)).alias("aht"),
+        *carry,
     )
 
 
@@ -167,11 +168,13 @@ def ledger_column_binding(ledger: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "role string, column_name string")
 
 
-def ledger_conform(ledger: DataFrame, binding: dict[str, str | None] | None = None) -> DataFrame:
+def ledger_conform(ledger: DataFrame, binding: dict[str, str | None] | None = None,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """Dated ledger rows with measures bound to fixed roles, over all history.
 
     Copies and corrections sent by the bank all stay.  A role without a column reads 0, and a
-    null or NaN measure is 0.  ``binding`` overrides the header token rules.
+    null or NaN measure is 0.  ``binding`` overrides the header token rules;
+    ``carry`` names source columns to take along.
     """
     binding = bind_ledger_columns(ledger.columns) if binding is None else binding
     measures = []
@@ -182,7 +185,7 @@ def ledger_conform(ledger: DataFrame, binding: dict[str, str | None] | None = No
     day = F.to_date(F.col("day"))
     return (ledger.filter(F.col("day").isNotNull())
             .select(day.alias("day"), month_of(day).alias("month"),
-                    F.col("office_code"), *measures))
+                    F.col("office_code"), *measures, *carry))
 
 
 def billing_conform(billing: DataFrame, as_of=None, *,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from callfunnel import params
 from callfunnel.functions.dates import index_month, month_index
+from callfunnel.functions.numbers import ratio
 
 FEE_SERIES = (("pf", "fee_pf"), ("av", "fee_av"), ("tot", "fee_total"))
 
@@ -60,8 +61,14 @@ def _monthly_summary(daily: DataFrame, series=FEE_SERIES) -> DataFrame:
         F.max(F.when(closed, F.col("k"))).alias("_last"),
         F.stddev_pop(F.when(closed, F.col("total") - line)).alias("_sd"),
         F.avg(F.when(same_moy, F.try_divide(F.col("total"), line))).alias("_factor"))
+    return _paced(summary)
+
+
+def _paced(rows: DataFrame) -> DataFrame:
+    """Add the mean dates ``D`` of a closed month, the progress ``f`` and the projections at the
+    current month's pace (``run``) and at the previous month's (``prev``)."""
     span = F.greatest(F.col("D"), F.col("n"))
-    return (summary
+    return (rows
             .withColumn("D", F.coalesce(F.col("_d"), F.lit(params.DEFAULT_MONTH_DAYS)))
             .withColumn("f", F.col("n") / F.col("D"))
             .withColumn("run", F.col("actual") / F.col("n") * span)
@@ -132,10 +139,15 @@ def seasonal_forecast(daily: DataFrame) -> DataFrame:
                                                        "high")
 
 
+def _blend(point: str) -> Column:
+    r, p, s = _weights(F.col("f"))
+    return r * F.col("run") + p * F.col("prev") + s * F.col(point)
+
+
 def _nowcast(rows: DataFrame, point: str, low: str, high: str) -> DataFrame:
     r, p, s = _weights(F.col("f"))
     actual = F.coalesce(F.col("actual"), F.lit(0.0))
-    blend = r * F.col("run") + p * F.col("prev") + s * F.col(point)
+    blend = _blend(point)
     return rows.select(
         "series", F.col("current_month").alias("month"),
         F.bround(actual, 0).cast("bigint").alias("actual"),
@@ -152,6 +164,42 @@ def billing_nowcast(daily: DataFrame) -> DataFrame:
     return _nowcast(_monthly_summary(daily), "run", "run", "run")
 
 
+def nowcast_backtest(daily: DataFrame) -> DataFrame:
+    """The nowcast as it would have been on every date of the closed months, and its error.
+
+    Each date is a cutoff: later dates never change its projections.  Errors are relative to what
+    the month finally brought.  The windows go over one row per series and date or month.
+    """
+    month = Window.partitionBy("series", "month")
+    so_far = month.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    dates = fee_series(daily).select(
+        "series", "month", "day", F.count(F.lit(1)).over(so_far).cast("double").alias("n"),
+        F.sum("value").over(so_far).alias("actual"))
+    by_month = Window.partitionBy("series").orderBy("k")
+    months = (dates.groupBy("series", "month")
+              .agg(F.max("n").alias("days"), F.max_by("actual", "day").alias("total"))
+              .withColumn("k", month_index(F.col("month")))
+              .select("series", "month", F.col("total").alias("_outcome"),
+                      F.avg("days").over(by_month.rowsBetween(Window.unboundedPreceding, -1))
+                      .alias("_d"),
+                      F.first(F.col("total") / F.col("days")).over(by_month.rangeBetween(-1, -1))
+                      .alias("_prev_mean"),
+                      F.max("month").over(Window.partitionBy("series")).alias("_latest"))
+              .filter(F.col("month") < F.col("_latest")))
+
+    def pesos(value):
+        return F.bround(value, 0).cast("bigint")
+
+    rows = _paced(dates.join(months, ["series", "month"])).select(
+        F.col("day").alias("cutoff"), "month", "series", F.bround("f", 4).alias("fraction"),
+        pesos(F.greatest(_blend("run"), F.col("actual"))).alias("projection"),
+        pesos(F.col("run")).alias("run"), pesos(F.col("prev")).alias("prior"),
+        pesos(F.col("_outcome")).alias("outcome"))
+    return rows.select("*", *[
+        (ratio(F.col(c), F.col("outcome")) - 1).alias(name)
+        for c, name in (("projection", "error"), ("run", "run_error"), ("prior", "prior_error"))])
+
+
 def billing_nowcast_with_model(daily: DataFrame) -> DataFrame:
     """Month-end fee nowcast that blends in the seasonal forecast and takes its interval."""
     return _nowcast(_with_model(_monthly_summary(daily)), "point", "low", "high")

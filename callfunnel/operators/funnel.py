@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callfunnel.functions.dates import period_label
@@ -64,3 +64,20 @@ def loads_by_campaign(loads: DataFrame, funnel: DataFrame, campaigns=None) -> Da
     attempts = F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint")
     return joined.select("period", "campaign", "records", attempts.alias("attempts"),
                          ratio(attempts, F.col("records")).alias("attempts_per_record"))
+
+
+def funnel_history(activity: DataFrame) -> DataFrame:
+    """The monthly funnel as it was known after each date on which some of its rows arrived.
+
+    ``activity`` is clean activity with the ``loaded_at`` of its source rows.  So a figure
+    published earlier can be found again, and ``completeness`` tells how much of the attempts
+    known today had arrived.  The running sums go over one row per date, not over activity.
+    """
+    arrivals = (activity.groupBy("period", "campaign", F.to_date("loaded_at").alias("known_on"))
+                .agg(*_funnel_sums(), F.count(F.lit(1)).alias("arrived")))
+    month = Window.partitionBy("period", "campaign")
+    so_far = month.orderBy("known_on").rowsBetween(Window.unboundedPreceding, 0)
+    known = {c: F.sum(c).over(so_far) for c in FUNNEL}
+    return arrivals.select(
+        "period", "campaign", "known_on", *[known[c].cast("bigint").alias(c) for c in FUNNEL],
+        "arrived", ratio(known["attempts"], F.sum("attempts").over(month)).alias("completeness"))

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callfunnel import params
 from callfunnel.functions.numbers import parse_decimal, parse_local_decimal
 
 
+def payload_rate() -> Column:
+    """The rate in a stored reply, null when there is none that can be read."""
+    value = F.get_json_object("payload", "$.Series.Obs[0].value")
+    other = F.translate(F.get_json_object("payload", "$.serie[0].valor"), ",", ".")
+    return F.when(F.col("feed") == "primary",
+                  F.coalesce(parse_decimal(value), parse_local_decimal(value))) \
+        .otherwise(parse_decimal(other))
+
+
 def rates_from_payloads(responses: DataFrame) -> DataFrame:
     """One typed observation per stored reply.
 
@@ -17,15 +26,11 @@ def rates_from_payloads(responses: DataFrame) -> DataFrame:
     and their own date in ``serie[0].fecha``.  No plausibility check is applied here.
     """
     primary = F.col("feed") == "primary"
-    p_text = F.get_json_object("payload", "$.Series.Obs[0].value")
-    s_text = F.translate(F.get_json_object("payload", "$.serie[0].valor"), ",", ".")
     s_day = F.substring(F.get_json_object("payload", "$.serie[0].fecha"), 1, 10).try_cast("date")
-    rate = F.when(primary, F.coalesce(parse_decimal(p_text), parse_local_decimal(p_text))) \
-        .otherwise(parse_decimal(s_text))
     return responses.select(
         "response_id", "feed", "requested_day",
         F.when(primary, F.col("requested_day")).otherwise(s_day).alias("rate_day"),
-        rate.alias("rate"), "received_at")
+        payload_rate().alias("rate"), "received_at")
 
 
 def rate_as_of(rates: DataFrame, days: DataFrame, lookback: int = params.RATE_LOOKBACK_DAYS,

@@ -45,3 +45,28 @@ def tariff_invoice(lines: DataFrame, ledger: DataFrame,
         F.lit(fixed_charges).cast("bigint").alias("fixed_charges"),
         F.bround(F.col("_raw") + F.lit(float(fixed_charges)), 0).cast("bigint").alias("total"),
         entries.alias("lines"))
+
+
+def latest_figures(ledger: DataFrame) -> DataFrame:
+    """Ledger figures with each date and office counted once, by its latest report.
+
+    ``ledger`` is the conformed ledger with ``reported_at``.  Of several reports with the latest
+    time, the largest value of each role counts.
+    """
+    latest = [F.max(F.struct("reported_at", r))[r].alias(r) for r in params.LEDGER_ROLES]
+    return ledger.groupBy("day", "month", "office_code").agg(*latest)
+
+
+def invoice_corrections(ledger: DataFrame, tariffs=params.TARIFFS) -> DataFrame:
+    """What re-sent and corrected reports add to each line of the monthly invoice.
+
+    Billed figures count every copy and correction, valid ones only the latest report of a date
+    and office; ``credit`` is the difference in fees.  ``ledger`` is as in ``latest_figures``.
+    """
+    billed = tariff_lines(ledger, tariffs).select(
+        "month", "product", F.col("ops").alias("billed_ops"), F.col("fee").alias("billed_fee"))
+    valid = tariff_lines(latest_figures(ledger), tariffs).select(
+        "month", "product", F.col("ops").alias("valid_ops"), F.col("fee").alias("valid_fee"))
+    return billed.join(valid, ["month", "product"]).select(
+        "month", "product", "billed_ops", "valid_ops", "billed_fee", "valid_fee",
+        (F.col("billed_fee") - F.col("valid_fee")).alias("credit"))

@@ -78,9 +78,9 @@ SOURCE_HEADER_PATTERNS = {
         "line_id": ("ID LINEA", "LINE ID"),
         "work_order": ("OT",),
         "service_month": ("MES DEL SERVICIO",),
-        "service_year": ("AÑO DEL SERVICIO",),
+        "service_year": ("AÑO DEL SERVICIO", "ANO DEL SERVICIO"),
         "provisioned": ("IMPTE PROVISION",),
-        "invoiced": ("IMPTE FACT. REAL",),
+        "invoiced": ("IMPTE FACT",),
         "client_name": ("CLIENTE",),
         "portfolio": ("CARTERA", "CAMPAÑA"),
     },
@@ -90,9 +90,25 @@ SOURCE_HEADER_PATTERNS = {
         "product_id": ("ID PRODUCTO",),
         "period": ("PERIODO",),
     },
+    "client_ledger": {"day": ("FECHA",), "office_code": ("OFICINA",)},
 }
 # Declared columns that may be missing from an extract (read as null).
-OPTIONAL_SOURCE_COLUMNS = {"billing_lines": ("client_name", "portfolio")}
+OPTIONAL_SOURCE_COLUMNS = {
+    "billing_lines": ("line_id", "client_name", "portfolio"),
+    "client_ledger": ("office_code", "reported_at"),
+}
+# Columns over which a database extract is split into parallel reads.
+SOURCE_SPLIT_COLUMNS = {
+    "agent_activity": "loaded_at",
+    "agent_commissions": "booked_at",
+    "lead_loads": "load_id",
+    "client_ledger": "day",
+    "billing_lines": "line_id",
+    "quality_reviews": "review_id",
+    "product_groups": "product_id",
+    "product_work_orders": "product_id",
+    "rate_responses": "response_id",
+}
 
 # Ledger measure roles, in output order, with the column each role reads in the bank's table.
 LEDGER_ROLE_COLUMNS = (

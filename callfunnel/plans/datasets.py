@@ -7,7 +7,7 @@ input with different parameters.  Nothing is computed until a DataFrame is acted
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,8 @@ from callfunnel.functions.dates import as_date, month_of
 from callfunnel.operators import (
     agents, billing, conform, fees, forecast, funnel, insights, ledger, quality, rates, tariffs,
 )
-from callfunnel.sources.tables import Tables
+from callfunnel.sources.resolve import Tables
+from callfunnel.sources.tables import SOURCE_TABLES
 
 
 class Datasets:
@@ -116,6 +117,13 @@ class Datasets:
     def loads_by_campaign(self) -> DataFrame:
         return funnel.loads_by_campaign(self.loads_extract, self.funnel_monthly)
 
+    @cached_property
+    def funnel_history(self) -> DataFrame:
+        t = self.tables
+        return funnel.funnel_history(conform.activity_clean(
+            t.agent_activity, t.product_work_orders, t.product_groups, self.as_of,
+            carry=("loaded_at",)))
+
     # Ledger -------------------------------------------------------------------------------
     @cached_property
     def ledger_monthly(self) -> DataFrame:
@@ -199,6 +207,10 @@ class Datasets:
     def agent_scorecard(self) -> DataFrame:
         return agents.agent_scorecard(self.agent_time, self.agent_monthly, self.quality_clean)
 
+    @cached_property
+    def agent_scorecard_quality_by_campaign(self) -> DataFrame:
+        return agents.agent_scorecard_quality_by_campaign(self.agent_monthly, self.quality_clean)
+
     @cached_property
     def top_agents_by_campaign(self) -> DataFrame:
         return agents.top_agents_by_campaign(self.agent_monthly)
@@ -270,6 +282,11 @@ class Datasets:
     def tariff_invoice(self) -> DataFrame:
         return tariffs.tariff_invoice(self.tariff_lines_ordered, self.ledger_conform)
 
+    @cached_property
+    def invoice_corrections(self) -> DataFrame:
+        return tariffs.invoice_corrections(
+            conform.ledger_conform(self.tables.client_ledger, carry=("reported_at",)))
+
     # Index rate and fees ------------------------------------------------------------------
     @cached_property
     def rates_from_payloads(self) -> DataFrame:
@@ -317,6 +334,10 @@ class Datasets:
     def billing_nowcast(self) -> DataFrame:
         return forecast.billing_nowcast(self.indexed_fees_daily)
 
+    @cached_property
+    def nowcast_backtest(self) -> DataFrame:
+        return forecast.nowcast_backtest(self.indexed_fees_daily)
+
     @cached_property
     def seasonal_forecast(self) -> DataFrame:
         return forecast.seasonal_forecast(self.indexed_fees_daily)
@@ -366,3 +387,25 @@ class Datasets:
     @cached_property
     def dimension_values(self) -> DataFrame:
         return self.dimension_values_of(True)
+
+
+def source_fallback(spark: SparkSession, data_dir: str, url: str | None = None,
+                    tables: dict[str, str] | None = None, as_of=None) -> DataFrame:
+    """Where each source was found, its rows, and the rows that cleaning makes of them.
+
+    Every dataset reads its sources through the same resolver, so the database's rows and a
+    stored file's go through the same filters.
+    """
+    ds = Datasets(spark, data_dir, as_of, Tables(spark, data_dir, url, tables))
+    cleaned = {"agent_activity": "activity_clean", "agent_commissions": "commissions_clean",
+               "lead_loads": "loads_extract", "client_ledger": "ledger_conform",
+               "billing_lines": "billing_conform", "quality_reviews": "quality_clean"}
+    parts = []
+    for name in SOURCE_TABLES:
+        source = getattr(ds.tables, name)
+        rows = source.agg(F.count(F.lit(1)).alias("rows"))
+        kept = getattr(ds, cleaned[name]) if name in cleaned else source
+        parts.append(rows.crossJoin(kept.agg(F.count(F.lit(1)).alias("cleaned"))).select(
+            F.lit(name).alias("source"), F.lit(ds.tables.origins[name]).alias("origin"),
+            "rows", "cleaned"))
+    return reduce(DataFrame.unionByName, parts)

@@ -26,6 +26,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from callfunnel.functions.dates import as_date
+from callfunnel.operators.audit import failing_rows
+from callfunnel.operators.audit import source_audit as audit_counts
+from callfunnel.operators.feed import time_ordered
 from callfunnel.plans.datasets import Datasets
 from callfunnel.session import shared_root
 from callfunnel.sources.tables import table_exists
@@ -249,3 +252,31 @@ def ledger_conform(spark: SparkSession, data_dir: str, output_dir: str | None =
                         "ledger_conform": ds.ledger_conform}, root)
     write_manifest(spark, root, counts, ds.as_of)
     return spark.read.parquet(os.path.join(root, "ledger_conform"))
+
+
+FEED_DATASETS = {"funnel_daily": "day", "loads_vs_attempts": "period", "ledger_monthly": "month",
+                 "ledger_daily": "day", "indexed_fees_monthly": "month", "tariff_invoice": "month"}
+
+
+def dashboard_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                   as_of=None) -> DataFrame:
+    """Write the dashboard's time series as JSON records in time order, and return them."""
+    root = new_run(output_root(spark, data_dir, as_of, output_dir), "dashboard_feed")
+    ds = Datasets(spark, data_dir, as_of)
+    feed = time_ordered({name: (getattr(ds, name), time) for name, time in FEED_DATASETS.items()})
+    path = os.path.join(root, "dashboard_feed")
+    rows = write_dataset(feed.orderBy("dataset", "position"), path)
+    write_manifest(spark, root, {"dashboard_feed": rows}, ds.as_of)
+    return spark.read.parquet(path)
+
+
+def source_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                 as_of=None) -> DataFrame:
+    """Set failing source rows aside for repair, as ``failing_rows`` with their source and
+    reason, and return how many there are of each."""
+    root = new_run(output_root(spark, data_dir, as_of, output_dir), "source_audit")
+    ds = Datasets(spark, data_dir, as_of)
+    path = os.path.join(root, "failing_rows")
+    rows = write_dataset(failing_rows(ds.tables), path)
+    write_manifest(spark, root, {"failing_rows": rows}, ds.as_of)
+    return audit_counts(ds.tables, spark.read.parquet(path))

@@ -1,287 +1,96 @@
 """Queries over a data folder: each reads the source tables and returns one dataset.
 
-Every function takes a Spark session and the folder holding the source tables (one Parquet
-table per source), plus the reporting date ``as_of``, and returns a lazy DataFrame.
+Every query takes a Spark session and the folder holding the source tables (one Parquet table per
+source), plus the reporting date ``as_of``, and returns the dataset of its name as a DataFrame.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from callfunnel.plans.datasets import Datasets
 
 
-def activity_clean(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``activity_clean`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).activity_clean
-
-def commissions_clean(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``commissions_clean`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).commissions_clean
-
-def campaign_canonical(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``campaign_canonical`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).campaign_canonical
-
-def ledger_column_binding(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``ledger_column_binding`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).ledger_column_binding
-
-def ledger_conform(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``ledger_conform`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).ledger_conform
-
-def billing_conform(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``billing_conform`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).billing_conform
-
-def quality_clean(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``quality_clean`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).quality_clean
-
-def loads_extract(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``loads_extract`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).loads_extract
-
-def funnel_monthly(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``funnel_monthly`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).funnel_monthly
-
-def funnel_daily(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``funnel_daily`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).funnel_daily
-
-def period_labels(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``period_labels`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).period_labels
-
-def loads_monthly(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``loads_monthly`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).loads_monthly
-
-def loads_vs_attempts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``loads_vs_attempts`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).loads_vs_attempts
-
-def loads_by_campaign(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``loads_by_campaign`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).loads_by_campaign
-
-def ledger_monthly(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``ledger_monthly`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).ledger_monthly
-
-def ledger_daily(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``ledger_daily`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).ledger_daily
-
-def product_mix(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``product_mix`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).product_mix
-
-def agent_sales(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``agent_sales`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).agent_sales
-
-def agent_campaign_activity(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``agent_campaign_activity`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).agent_campaign_activity
-
-def sales_allocation(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``sales_allocation`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).sales_allocation
-
-def orphan_sales(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``orphan_sales`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).orphan_sales
-
-def agent_monthly(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``agent_monthly`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).agent_monthly
-
-def top_agents(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``top_agents`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).top_agents
-
-def top_agents_enriched(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``top_agents_enriched`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).top_agents_enriched
-
-def headcount_daily(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``headcount_daily`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).headcount_daily
-
-def headcount_daily_approx(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``headcount_daily_approx`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).headcount_daily_approx
-
-def headcount_monthly(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``headcount_monthly`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).headcount_monthly
-
-def shift_hours(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``shift_hours`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).shift_hours
-
-def shift_hours_approx(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``shift_hours_approx`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).shift_hours_approx
-
-def agent_time(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``agent_time`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).agent_time
-
-def agent_productivity(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``agent_productivity`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).agent_productivity
-
-def agent_scorecard(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``agent_scorecard`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).agent_scorecard
-
-def top_agents_by_campaign(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``top_agents_by_campaign`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).top_agents_by_campaign
-
-def agent_quartiles(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``agent_quartiles`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).agent_quartiles
-
-def quality_by_cycle(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``quality_by_cycle`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).quality_by_cycle
-
-def quality_by_campaign(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``quality_by_campaign`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).quality_by_campaign
-
-def quality_by_agent(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``quality_by_agent`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).quality_by_agent
-
-def quality_ranking(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``quality_ranking`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).quality_ranking
-
-def billing_monthly(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``billing_monthly`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).billing_monthly
-
-def work_order_activity(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``work_order_activity`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).work_order_activity
-
-def billing_labelled(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``billing_labelled`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).billing_labelled
-
-def billing_vs_activity(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``billing_vs_activity`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).billing_vs_activity
-
-def billing_reconciliation(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``billing_reconciliation`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).billing_reconciliation
-
-def billing_variance(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``billing_variance`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).billing_variance
-
-def source_correlation(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``source_correlation`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).source_correlation
-
-def tariff_lines(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``tariff_lines`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).tariff_lines
-
-def tariff_invoice(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``tariff_invoice`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).tariff_invoice
-
-def rates_from_payloads(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``rates_from_payloads`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).rates_from_payloads
-
-def rate_as_of(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``rate_as_of`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).rate_as_of
-
-def indexed_fees_daily(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``indexed_fees_daily`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).indexed_fees_daily
-
-def indexed_fees_monthly(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``indexed_fees_monthly`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).indexed_fees_monthly
-
-def month_progress(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``month_progress`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).month_progress
-
-def run_rate_projection(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``run_rate_projection`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).run_rate_projection
-
-def prior_month_projection(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``prior_month_projection`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).prior_month_projection
-
-def blend_weights(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``blend_weights`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).blend_weights
-
-def billing_nowcast(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``billing_nowcast`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).billing_nowcast
-
-def seasonal_forecast(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``seasonal_forecast`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).seasonal_forecast
-
-def billing_nowcast_with_model(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``billing_nowcast_with_model`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).billing_nowcast_with_model
-
-def sales_projection_6m(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``sales_projection_6m`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).sales_projection_6m
-
-def monthly_comparison(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``monthly_comparison`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).monthly_comparison
-
-def daily_comparison(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``daily_comparison`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).daily_comparison
-
-def funnel_conversion(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``funnel_conversion`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).funnel_conversion
-
-def lever_waterfall(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``lever_waterfall`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).lever_waterfall
-
-def kpi_alerts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``kpi_alerts`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).kpi_alerts
-
-def campaign_monthly_overview(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``campaign_monthly_overview`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).campaign_monthly_overview
-
-def dimension_values(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``dimension_values`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).dimension_values
-
-
-def ledger_latest(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The ``ledger_latest`` dataset of the tables in ``data_dir``."""
-    return Datasets(spark, data_dir, as_of).ledger_latest
-
-
-def ledger_monthly_latest(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The monthly ledger rollup over the latest report of each day and office, so re-sent
-    rows and superseded figures are not counted twice."""
-    return Datasets(spark, data_dir, as_of).ledger_monthly_latest
+def _query(name: str) -> Callable[..., DataFrame]:
+    def query(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+        return getattr(Datasets(spark, data_dir, as_of), name)
+
+    query.__name__ = query.__qualname__ = name
+    query.__doc__ = getattr(Datasets, name).__doc__ or f"The ``{name}`` dataset."
+    return query
+
+
+activity_clean = _query("activity_clean")
+commissions_clean = _query("commissions_clean")
+campaign_canonical = _query("campaign_canonical")
+ledger_column_binding = _query("ledger_column_binding")
+ledger_conform = _query("ledger_conform")
+billing_conform = _query("billing_conform")
+quality_clean = _query("quality_clean")
+loads_extract = _query("loads_extract")
+funnel_monthly = _query("funnel_monthly")
+funnel_daily = _query("funnel_daily")
+period_labels = _query("period_labels")
+loads_monthly = _query("loads_monthly")
+loads_vs_attempts = _query("loads_vs_attempts")
+loads_by_campaign = _query("loads_by_campaign")
+ledger_monthly = _query("ledger_monthly")
+ledger_daily = _query("ledger_daily")
+product_mix = _query("product_mix")
+agent_sales = _query("agent_sales")
+agent_campaign_activity = _query("agent_campaign_activity")
+sales_allocation = _query("sales_allocation")
+orphan_sales = _query("orphan_sales")
+agent_monthly = _query("agent_monthly")
+top_agents = _query("top_agents")
+top_agents_enriched = _query("top_agents_enriched")
+headcount_daily = _query("headcount_daily")
+headcount_daily_approx = _query("headcount_daily_approx")
+headcount_monthly = _query("headcount_monthly")
+shift_hours = _query("shift_hours")
+shift_hours_approx = _query("shift_hours_approx")
+agent_time = _query("agent_time")
+agent_productivity = _query("agent_productivity")
+agent_scorecard = _query("agent_scorecard")
+top_agents_by_campaign = _query("top_agents_by_campaign")
+agent_quartiles = _query("agent_quartiles")
+quality_by_cycle = _query("quality_by_cycle")
+quality_by_campaign = _query("quality_by_campaign")
+quality_by_agent = _query("quality_by_agent")
+quality_ranking = _query("quality_ranking")
+billing_monthly = _query("billing_monthly")
+work_order_activity = _query("work_order_activity")
+billing_labelled = _query("billing_labelled")
+billing_vs_activity = _query("billing_vs_activity")
+billing_reconciliation = _query("billing_reconciliation")
+billing_variance = _query("billing_variance")
+source_correlation = _query("source_correlation")
+tariff_lines = _query("tariff_lines")
+tariff_invoice = _query("tariff_invoice")
+rates_from_payloads = _query("rates_from_payloads")
+rate_as_of = _query("rate_as_of")
+indexed_fees_daily = _query("indexed_fees_daily")
+indexed_fees_monthly = _query("indexed_fees_monthly")
+month_progress = _query("month_progress")
+run_rate_projection = _query("run_rate_projection")
+prior_month_projection = _query("prior_month_projection")
+blend_weights = _query("blend_weights")
+billing_nowcast = _query("billing_nowcast")
+seasonal_forecast = _query("seasonal_forecast")
+billing_nowcast_with_model = _query("billing_nowcast_with_model")
+sales_projection_6m = _query("sales_projection_6m")
+monthly_comparison = _query("monthly_comparison")
+daily_comparison = _query("daily_comparison")
+funnel_conversion = _query("funnel_conversion")
+lever_waterfall = _query("lever_waterfall")
+kpi_alerts = _query("kpi_alerts")
+campaign_monthly_overview = _query("campaign_monthly_overview")
+dimension_values = _query("dimension_values")
+ledger_latest = _query("ledger_latest")
+ledger_monthly_latest = _query("ledger_monthly_latest")
+funnel_history = _query("funnel_history")
+invoice_corrections = _query("invoice_corrections")
+agent_scorecard_quality_by_campaign = _query("agent_scorecard_quality_by_campaign")
+nowcast_backtest = _query("nowcast_backtest")

@@ -1,8 +1,7 @@
-"""Database extracts over JDBC, and per-source fallback to stored files.
+"""Database extracts over JDBC.
 
-The bank's sources live in a SQL database; when it cannot be reached, the same extracts are
-read from files.  An extract is read in parallel partitions over a numeric column, so no
-single connection pulls the whole table.  Spark resolves a JDBC schema when the reader is
+An extract is read in parallel partitions over a numeric or time column, so no single connection
+pulls the whole table.  Spark resolves a JDBC schema when the reader is
 loaded, which is when connection and permission errors surface; those mark the source as
 unavailable.  Errors during the later scan are real failures and are not hidden.
 """
@@ -10,24 +9,18 @@ unavailable.  Errors during the later scan are real failures and are not hidden.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from callfunnel import params
-from callfunnel.operators.conform import find_column
-from callfunnel.sources.tables import SCHEMAS, SOURCE_TABLES, read_table
-
-JDBC_URL_CONF = "spark.callfunnel.jdbc.url"
 
 
 def jdbc_scan(spark: SparkSession, url: str, table: str, *, partition_column: str | None = None,
-              lower_bound: int | None = None, upper_bound: int | None = None,
+              lower_bound=None, upper_bound=None,
               num_partitions: int | None = None, properties: dict[str, str] | None = None,
               fetch_size: int = 10000) -> DataFrame | None:
     """Read ``table`` (a table name or a parenthesised subquery with an alias) over JDBC.
 
     With a ``partition_column`` the read is split into ``num_partitions`` range queries
     between the bounds; bounds only shape the split, rows outside them are still read.
-    Returns None when the source cannot be resolved.
+    A column without values
+    leaves one partition.  Returns None when the source cannot be resolved.
     """
     reader = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
               .option("fetchsize", str(fetch_size)))
@@ -36,9 +29,8 @@ def jdbc_scan(spark: SparkSession, url: str, table: str, *, partition_column: st
     if partition_column:
         if lower_bound is None or upper_bound is None:
             bounds = jdbc_bounds(spark, url, table, partition_column, properties)
-            if bounds is None:
-                return None
-            lower_bound, upper_bound = bounds
+            lower_bound, upper_bound = bounds or (None, None)
+    if partition_column and lower_bound is not None:
         reader = (reader.option("partitionColumn", partition_column)
                   .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
                   .option("numPartitions", str(num_partitions or spark.sparkContext.defaultParallelism)))
@@ -49,68 +41,9 @@ def jdbc_scan(spark: SparkSession, url: str, table: str, *, partition_column: st
 
 
 def jdbc_bounds(spark: SparkSession, url: str, table: str, column: str,
-                properties: dict[str, str] | None = None) -> tuple[int, int] | None:
+                properties: dict[str, str] | None = None) -> tuple[str, str] | None:
     """Minimum and maximum of ``column`` computed by the database (one row comes back)."""
-    query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table} src) bounds"
+    query = f'(SELECT MIN("{column}") AS lo, MAX("{column}") AS hi FROM {table} src) bounds'
     df = jdbc_scan(spark, url, query, properties=properties)
-    if df is None:
-        return None
-    row = df.first()
-    if row is None or row["lo"] is None:
-        return (0, 0)
-    return int(row["lo"]), int(row["hi"])
-
-
-def conform_schema(df: DataFrame, name: str) -> DataFrame | None:
-    """Select the declared columns of source ``name`` with their declared types.
-
-    A column matches by name ignoring case, else by the source's header patterns (the bank's
-    own headers, such as ``MES DEL SERVICIO``).  Optional columns that are missing read null;
-    None when a required column is missing.
-    """
-    by_lower = {c.lower(): c for c in df.columns}
-    patterns = params.SOURCE_HEADER_PATTERNS.get(name, {})
-    optional = params.OPTIONAL_SOURCE_COLUMNS.get(name, ())
-    cols = []
-    for field in SCHEMAS[name].fields:
-        src = by_lower.get(field.name.lower()) or find_column(df.columns,
-                                                             *patterns.get(field.name, ()))
-        if src is None and field.name not in optional:
-            return None
-        value = F.col(f"`{src}`") if src else F.lit(None)
-        cols.append(value.cast(field.dataType).alias(field.name))
-    return df.select(*cols)
-
-
-def resolve_source(spark: SparkSession, name: str, data_dir: str, url: str | None = None,
-                   tables: dict[str, str] | None = None,
-                   properties: dict[str, str] | None = None) -> tuple[DataFrame, str]:
-    """The database extract of source ``name`` if it resolves with the declared columns, else
-    the stored file.  Returns the DataFrame and its origin (``database`` or ``file``).
-
-    Both come out in the declared schema, so the same cleaning and window filters apply to
-    either origin.
-    """
-    url = url or spark.conf.get(JDBC_URL_CONF, None)
-    if url:
-        extract = jdbc_scan(spark, url, (tables or {}).get(name, name), properties=properties)
-        conformed = conform_schema(extract, name) if extract is not None else None
-        if conformed is not None:
-            return conformed, "database"
-    return read_table(spark, data_dir, name), "file"
-
-
-def source_fallback(spark: SparkSession, data_dir: str, url: str | None = None,
-                    tables: dict[str, str] | None = None) -> DataFrame:
-    """Resolve every source, database first and files second, and report per source its
-    origin and row count."""
-    parts = []
-    for name in SOURCE_TABLES:
-        df, origin = resolve_source(spark, name, data_dir, url, tables)
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(name).alias("source"), F.lit(origin).alias("origin"),
-                             F.col("rows").cast("bigint")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    row = df.first() if df is not None else None
+    return None if row is None or row[0] is None else (str(row[0]), str(row[1]))

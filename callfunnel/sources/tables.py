@@ -1,7 +1,8 @@
 """Declared schemas of the source tables and readers that apply them.
 
-Each source is read with its declared schema rather than an inferred one, so the Parquet reader
-only decodes the declared columns.  A declared column that a file lacks reads as null.
+A stored file's own headers decide which column is which, as the bank renames them from time to
+time; then the declared types apply.  A file without a required column is refused, so that a
+renamed column can't turn into nulls or zeros unnoticed.
 """
 
 from __future__ import annotations
@@ -9,8 +10,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from callfunnel import params
+from callfunnel.operators.conform import find_column
+
 _S, _I, _L, _D = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
 _TS, _DATE = T.TimestampNTZType(), T.DateType()
 
@@ -52,6 +57,7 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 SOURCE_TABLES = tuple(SCHEMAS)
+LEDGER_MEASURES = tuple(column for _, column in params.LEDGER_ROLE_COLUMNS)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -59,9 +65,59 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def source_columns(columns: list[str], name: str) -> dict[str, str | None]:
+    """The stored column of each declared column of source ``name`` (None when it has none).
+
+    A column matches by name ignoring case, else by the source's header patterns (the bank's
+    own headers, such as ``MES DEL SERVICIO``).  The ledger's measures are not among them: they
+    keep their stored names, by which ``bind_ledger_columns`` gives them their roles.
+    """
+    by_lower = {c.lower(): c for c in columns}
+    patterns = params.SOURCE_HEADER_PATTERNS.get(name, {})
+    measures = LEDGER_MEASURES if name == "client_ledger" else ()
+    return {f.name: by_lower.get(f.name.lower()) or find_column(columns, *patterns.get(f.name, ()))
+            for f in SCHEMAS[name].fields if f.name not in measures}
+
+
+def missing_columns(columns: list[str], name: str) -> list[str]:
+    """Required columns of source ``name`` that no stored column matches."""
+    optional = params.OPTIONAL_SOURCE_COLUMNS.get(name, ())
+    return [declared for declared, stored in source_columns(columns, name).items()
+            if stored is None and declared not in optional]
+
+
+def conform_schema(df: DataFrame, name: str) -> DataFrame | None:
+    """The columns of source ``name`` with their declared names and types.
+
+    Optional columns that are missing read null; None when a required column is missing.  The
+    ledger keeps its other columns as stored, in table order.
+    """
+    if missing_columns(df.columns, name):
+        return None
+    found = source_columns(df.columns, name)
+    declared = {stored: column for column, stored in found.items() if stored}
+    types = {f.name: f.dataType for f in SCHEMAS[name].fields}
+
+    def typed(column: str):
+        value = F.col(f"`{found[column]}`") if found[column] else F.lit(None)
+        return value.cast(types[column]).alias(column)
+
+    if name == "client_ledger":
+        return df.select(*[typed(declared[c]) if c in declared else F.col(f"`{c}`")
+                           for c in df.columns],
+                         *[typed(c) for c, stored in found.items() if stored is None])
+    return df.select(*[typed(c) for c in found])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one source table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one stored source table by its own headers, in the declared names and types."""
+    path = table_path(data_dir, name)
+    stored = spark.read.parquet(path)
+    conformed = conform_schema(stored, name)
+    if conformed is None:
+        missing = ", ".join(missing_columns(stored.columns, name))
+        raise ValueError(f"{path} has no column for {missing}")
+    return conformed
 
 
 def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -70,19 +126,3 @@ def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
     path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(path))
-
-
-class Tables:
-    """Lazy access to the source tables of one data folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.data_dir, name)
-        raise AttributeError(name)
-
-    def exists(self, name: str) -> bool:
-        return table_exists(self.spark, self.data_dir, name)

@@ -8,7 +8,7 @@ import pytest
 from callfunnel.plans import queries
 
 NAMES = [n for n, f in inspect.getmembers(queries, inspect.isfunction)
-         if f.__module__ == queries.__name__]
+         if f.__module__ == queries.__name__ and not n.startswith("_")]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
 

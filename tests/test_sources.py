@@ -3,8 +3,12 @@
 import io
 import zipfile
 
-from callfunnel.sources.jdbc import conform_schema, jdbc_scan, resolve_source, source_fallback
-from callfunnel.sources.tables import SCHEMAS, read_table
+import pytest
+
+from callfunnel.plans.datasets import Datasets, source_fallback
+from callfunnel.sources.jdbc import jdbc_scan
+from callfunnel.sources.resolve import resolve_source
+from callfunnel.sources.tables import SCHEMAS, conform_schema, read_table
 from callfunnel.sources.workbook import read_workbooks
 
 
@@ -36,6 +40,37 @@ def test_bank_headers_resolve_by_pattern(spark):
     assert conform_schema(df.drop("OT"), "billing_lines") is None
 
 
+def _renamed(spark, sf001, folder, name, names):
+    """A data folder whose table ``name`` has other headers."""
+    stored = spark.read.parquet(f"{sf001}/{name}.parquet").withColumnsRenamed(names)
+    stored.write.parquet(f"{folder}/{name}.parquet")
+    return Datasets(spark, str(folder))
+
+
+def test_renamed_ledger_measure_keeps_its_figures(spark, sf001, tmp_path):
+    ds = _renamed(spark, sf001, tmp_path, "client_ledger",
+                  {"tc_titular": "TDC Titular", "day": "Fecha"})
+    binding = {r.role: r.column_name for r in ds.ledger_column_binding.collect()}
+    assert binding["tc_t"] == "TDC Titular"
+    want = Datasets(spark, sf001).ledger_conform
+    total = want.agg({"tc_t": "sum"}).first()[0]
+    assert total > 0 and ds.ledger_conform.agg({"tc_t": "sum"}).first()[0] == total
+    assert ds.ledger_conform.count() == want.count()
+
+
+def test_renamed_billing_columns_keep_their_lines(spark, sf001, tmp_path):
+    ds = _renamed(spark, sf001, tmp_path, "billing_lines", {
+        "work_order": "OT", "service_month": "MES_DEL_SERVICIO", "provisioned": "Impte Provision"})
+    want = sorted(Datasets(spark, sf001).billing_monthly.collect())
+    assert want and sorted(ds.billing_monthly.collect()) == want
+
+
+def test_missing_required_column_is_an_error(spark, sf001, tmp_path):
+    ds = _renamed(spark, sf001, tmp_path, "billing_lines", {"provisioned": "x"})
+    with pytest.raises(ValueError, match="provisioned"):
+        ds.billing_conform
+
+
 def test_find_column_order():
     from callfunnel.operators.conform import find_column
     cols = ["nREGISTROS_CARGA", "REGISTROS"]
