@@ -31,6 +31,7 @@ from callfunnel.operators.audit import source_audit as audit_counts
 from callfunnel.operators.feed import time_ordered
 from callfunnel.plans.datasets import Datasets
 from callfunnel.session import shared_root
+from callfunnel.sources import stored_workbooks
 from callfunnel.sources.tables import table_exists
 
 OUTPUT_CONF = "spark.callfunnel.output.dir"
@@ -280,3 +281,24 @@ def source_audit(spark: SparkSession, data_dir: str, output_dir: str | None = No
     rows = write_dataset(failing_rows(ds.tables), path)
     write_manifest(spark, root, {"failing_rows": rows}, ds.as_of)
     return audit_counts(ds.tables, spark.read.parquet(path))
+
+
+def offline_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                           as_of=None) -> DataFrame:
+    """The billing reconciliation from stored ledger and billing workbooks, for when the bank's
+    database is away; writes it, and beside it in ``problems`` the files that can't be used."""
+    root = new_run(output_root(spark, data_dir, as_of, output_dir), "offline_reconciliation")
+    ds = Datasets(spark, data_dir, as_of)
+    staging = os.path.join(root, "_staging")
+    write_all({"ledger": stored_workbooks.ledger_texts(spark, data_dir),
+               "billing": stored_workbooks.billing_texts(spark, data_dir)}, staging)
+    ledger, billing = (spark.read.parquet(os.path.join(staging, n)) for n in ("ledger", "billing"))
+    ds.__dict__["ledger_conform"] = stored_workbooks.ledger_from(ledger)
+    ds.tables.__dict__["billing_lines"] = stored_workbooks.billing_from(billing)
+    problems = [cells.filter(F.col("problem").isNotNull()).select("file_name", "problem")
+                for cells in (ledger, billing)]
+    counts = write_all({"reconciliation": ds.billing_reconciliation,
+                        "problems": problems[0].unionByName(problems[1])}, root)
+    _unstage(spark, root)
+    write_manifest(spark, root, counts, ds.as_of)
+    return spark.read.parquet(os.path.join(root, "reconciliation"))

@@ -13,7 +13,8 @@ import datetime as dt
 import io
 import re
 import zipfile
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -110,8 +111,10 @@ def sheet_rows(content: bytes, sheet: str | None = None) -> Iterator[list[str |
                 if elem.tag != f"{_M}row":
                     continue
                 cells: dict[int, str | None] = {}
+                at = -1
                 for c in elem.findall("m:c", _NS):
-                    cells[_col_index(c.get("r"))] = _cell_text(c, strings, dates)
+                    at = _col_index(c.get("r")) if c.get("r") else at + 1  # references may lack
+                    cells[at] = _cell_text(c, strings, dates)
                 width = max(cells) + 1 if cells else 0
                 yield [cells.get(i) for i in range(width)]
                 elem.clear()
@@ -167,3 +170,42 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str | None = None,
                     yield pd.DataFrame(out, columns=schema.fieldNames())
 
     return files.mapInPandas(rows, schema)
+
+
+def read_bound(files: DataFrame, bind: Callable[[list[str]], dict[str, str | None]],
+               names: list[str], required: tuple[str, ...] = (),
+               sheet: str | None = None) -> DataFrame:
+    """Stored workbooks (``file_name``, ``content``) as one table of the text columns ``names``.
+
+    ``bind`` says, from the headers of one file, which of them each name reads (none: null).  A
+    file that can't be opened or lacks a ``required`` column gives a single row that says so in
+    ``problem``; that column is null elsewhere.
+    """
+    ship_code("callfunnel")
+    columns = ["file_name", "problem", *names]
+
+    def table(content: bytes) -> tuple[str | None, list[list[str | None]]]:
+        try:
+            first, *rest = list(sheet_rows(content, sheet)) or [[]]
+        except (zipfile.BadZipFile, zlib.error, ET.ParseError, KeyError, EOFError) as broken:
+            return f"can't be opened: {type(broken).__name__}", []
+        found = bind([header or "" for header in first])
+        missing = [name for name in required if found.get(name) is None]
+        if missing:
+            return f"no column for {', '.join(missing)}", []
+        at = [first.index(found[n]) if found.get(n) else None for n in names]
+        return None, [[row[i] if i is not None and i < len(row) else None for i in at]
+                      for row in rest if any(row)]
+
+    def rows(batches):
+        for pdf in batches:
+            for name, content in zip(pdf["file_name"], pdf["content"]):
+                problem, found = table(content)
+                if problem:
+                    found = [[None] * len(names)]
+                for start in range(0, len(found), ROWS_PER_CHUNK):
+                    yield pd.DataFrame([[name, problem, *row] for row in
+                                        found[start:start + ROWS_PER_CHUNK]], columns=columns)
+
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    return files.select("file_name", "content").mapInPandas(rows, schema)

@@ -5,6 +5,7 @@ import zipfile
 
 import pytest
 
+from callfunnel.plans import jobs
 from callfunnel.plans.datasets import Datasets, source_fallback
 from callfunnel.sources.jdbc import jdbc_scan
 from callfunnel.sources.resolve import resolve_source
@@ -119,3 +120,32 @@ def test_workbooks_ingested_as_text(spark, tmp_path):
     assert df.columns == ["source_file", "sheet", "CODIGO", "MONTO"]
     got = sorted((r.CODIGO, r.MONTO) for r in df.collect())
     assert got == [("EJ01", "12.5"), ("EJ02", None), ("EJ03", "7")]
+
+
+def test_offline_reconciliation_binds_each_file_by_its_headers(spark, sf001, tmp_path):
+    ledger = [_workbook([["Fecha", "OFICINA", "AVANCE_EXTERNO Nro. Op.", "Avance Externo Monto MM$"],
+                         ["2026-02-03", "1", "7", 100], ["total", "1", 99, 99]]),
+              _workbook([["Avance\u00a0Externo Monto MM$", "FECHA", "Avance Externo Nro. Op."],
+                         ["s/i", "2026-02-04", " 5 "]])]
+    billing = [_workbook([["OT", "CLIENTE", "NOMBRE CARTERA", "MES_DEL_SERVICIO",
+                           "ANO DEL SERVICIO", "Impte Provision (CLP)", "IMPTE FACT. REAL"],
+                          [1220005, "Banco Aurora", "WEB", "02.- Febrero", 2026, 10.5, "x"],
+                          [1220005, "Banco Boreal", "WEB", "02.- Febrero", 2026, 99, 99]]),
+               _workbook([["IMPTE_FACT_REAL", "AÑO DEL SERVICIO", "Mes del Servicio", "CAMPAÑA",
+                           "cliente", " OT", "IMPTE PROVISION"],
+                          [4, 2026, "2", "WEB", "AURORA", "1220005", 20]]),
+               _workbook([["OT", "CLIENTE"], [1220005, "AURORA"]]), b"PK broke off"]
+    rows = [(i, source, f"{source}{i}", content) for source, files in
+            (("ledger", ledger), ("billing", billing)) for i, content in enumerate(files)]
+    folder = tmp_path / "data"
+    for name in ("agent_activity", "product_groups", "product_work_orders"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(0 if name == "agent_activity" else 99) \
+            .write.parquet(f"{folder}/{name}.parquet")
+    spark.createDataFrame(rows, "file_id long, source string, file_name string, content binary") \
+        .write.parquet(f"{folder}/source_workbooks.parquet")
+    got = jobs.offline_reconciliation(spark, str(folder), str(tmp_path / "out")).collect()
+    assert [(r.work_order, r.month, r.portfolio, r.provisioned, r.invoiced, r.client_operations,
+             r.client_amount) for r in got] == [(1220005, "2026-02", "WEB", 30, 4, 12, 100)]
+    run = jobs.latest_run(spark, str(tmp_path / "out"), "offline_reconciliation")
+    problems = dict(spark.read.parquet(f"{run}/problems").collect())
+    assert set(problems) == {"billing2", "billing3"} and "service_month" in problems["billing2"]
