@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from callfunnel import params
 from callfunnel.functions.dates import month_index, period_month
-from callfunnel.functions.numbers import truncate
 from callfunnel.functions.text import strip_space
 
 ACTIVITY_FIGURES = ("attempts", "contacts", "commitments", "amount", "agents")
@@ -18,15 +17,18 @@ def work_order_dim(spark: SparkSession, pairs=params.WORK_ORDERS) -> DataFrame:
     return spark.createDataFrame(list(pairs), "product string, work_order bigint")
 
 
+def _whole_sum(column: str):
+    """The sum truncated toward zero.  Added as decimals, a whole sum of fractions stays whole."""
+    total = F.sum(F.col(column).try_cast("decimal(28,4)")).cast("bigint")
+    return F.coalesce(total, F.lit(0)).cast("bigint").alias(column)
+
+
 def billing_monthly(billing: DataFrame) -> DataFrame:
     """Provisioned and invoiced sums by work order, service month and portfolio, truncated after
     summing.  Lines without a portfolio are left out; an empty portfolio is its own group."""
     return (billing.filter(F.col("portfolio").isNotNull())
             .groupBy("work_order", "month", "portfolio")
-            .agg(F.sum("provisioned").alias("provisioned"), F.sum("invoiced").alias("invoiced"))
-            .select("work_order", "month", "portfolio",
-                    truncate(F.col("provisioned")).alias("provisioned"),
-                    truncate(F.col("invoiced")).alias("invoiced")))
+            .agg(_whole_sum("provisioned"), _whole_sum("invoiced")))
 
 
 def work_order_activity(activity: DataFrame) -> DataFrame:

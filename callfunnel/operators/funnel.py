@@ -51,14 +51,19 @@ def loads_vs_attempts(loads_by_period: DataFrame, funnel: DataFrame) -> DataFram
                     F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint").alias("attempts")))
 
 
+def records_by_campaign(loads: DataFrame, campaigns=None) -> DataFrame:
+    """Records loaded per period and campaign."""
+    return (loads
+            .withColumn("campaign", classify_product("product_id", campaigns))
+            .filter(F.col("campaign").isNotNull() & (F.col("period") > 0))
+            .groupBy("period", "campaign")
+            .agg(F.sum("records").cast("bigint").alias("records")))
+
+
 def loads_by_campaign(loads: DataFrame, funnel: DataFrame, campaigns=None) -> DataFrame:
     """Records loaded per period and campaign, with the campaign's attempts and attempts per
     loaded record (null when nothing was loaded)."""
-    by_campaign = (loads
-                   .withColumn("campaign", classify_product("product_id", campaigns))
-                   .filter(F.col("campaign").isNotNull() & (F.col("period") > 0))
-                   .groupBy("period", "campaign")
-                   .agg(F.sum("records").cast("bigint").alias("records")))
+    by_campaign = records_by_campaign(loads, campaigns)
     effort = funnel.select("period", "campaign", "attempts")
     joined = by_campaign.join(effort, ["period", "campaign"], "left")
     attempts = F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint")

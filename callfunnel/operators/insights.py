@@ -113,16 +113,17 @@ def kpi_alerts(conversion: DataFrame, drop: float = params.ALERT_DROP) -> DataFr
             .select("period", "campaign", "kpi", "value", "baseline"))
 
 
-def campaign_monthly_overview(funnel: DataFrame, loads: DataFrame, monthly: DataFrame,
-                              conversion: DataFrame, quality: DataFrame) -> DataFrame:
-    """One row per period and campaign joining funnel, loads, allocated sales, the bank's
-    operations and quality scores."""
+def campaign_monthly_overview(funnel: DataFrame, records: DataFrame, monthly: DataFrame,
+                              ledger_months: DataFrame, quality: DataFrame) -> DataFrame:
+    """One row per period and campaign joining the funnel, loaded records, allocated sales, the
+    bank's operations and quality scores."""
     keys = ["period", "campaign"]
     sales = monthly.groupBy(*keys).agg(F.sum("units").alias("units"),
                                        F.sum("amount").alias("sold_amount"))
-    joined = (funnel.join(loads.select(*keys, "records"), keys, "left")
+    joined = (funnel.withColumn("month", period_month(F.col("period")))
+              .join(records, keys, "left")
               .join(sales, keys, "left")
-              .join(conversion.select(*keys, "client_operations"), keys, "left")
+              .join(campaign_operations(ledger_months), ["month", "campaign"], "left")
               .join(quality.select(*keys, "mean_score", "scored"), keys, "left"))
 
     def zero(c):
@@ -130,23 +131,29 @@ def campaign_monthly_overview(funnel: DataFrame, loads: DataFrame, monthly: Data
 
     return joined.select(*keys, "attempts", "contacts", "commitments", "amount",
                          zero("records"), zero("units"), zero("sold_amount"),
-                         "client_operations", "mean_score", zero("scored"))
+                         F.col("client_operations").cast("bigint").alias("client_operations"),
+                         "mean_score", zero("scored"))
 
 
-def dimension_values(periods: DataFrame, agent_monthly: DataFrame, ledger_months: DataFrame,
-                     reconciliation: DataFrame, quality_campaigns: DataFrame | None,
+def dimension_values(funnel: DataFrame, orphan_sales: DataFrame, ledger_months: DataFrame,
+                     billing: DataFrame, quality_campaigns: DataFrame | None,
                      quality_cycles: DataFrame | None) -> DataFrame:
-    """Distinct values of every dashboard filter, as ``(dimension, value)`` text rows."""
+    """Distinct values of every dashboard filter, as ``(dimension, value)`` text rows.
+
+    Agents have results in the campaigns they dialled, or without activity in those they sold
+    in; and every billing group is reconciled.  So neither sales nor billing has to be worked out.
+    """
+    worked = funnel.select("campaign").unionByName(orphan_sales.select("campaign"))
     parts = [
-        periods.select(F.lit("periods").alias("dimension"),
+        funnel.select(F.lit("periods").alias("dimension"),
                        F.col("period").cast("string").alias("value")),
-        agent_monthly.filter(~F.col("campaign").isin("CONSUMO", params.GENERIC_CARD))
+        worked.filter(~F.col("campaign").isin("CONSUMO", params.GENERIC_CARD))
         .select(F.lit("agent_campaigns").alias("dimension"), F.col("campaign").alias("value")),
         ledger_months.select(F.lit("ledger_months").alias("dimension"),
                              F.col("month").alias("value")),
-        reconciliation.select(F.lit("billing_months").alias("dimension"),
+        billing.select(F.lit("billing_months").alias("dimension"),
                               F.col("month").alias("value")),
-        reconciliation.filter(F.col("product") != "PLAN ZERO PER")
+        billing.filter(F.col("product") != "PLAN ZERO PER")
         .select(F.lit("products").alias("dimension"), F.col("product").alias("value")),
     ]
     if quality_campaigns is not None:

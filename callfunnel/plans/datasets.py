@@ -374,13 +374,12 @@ class Datasets:
     @cached_property
     def campaign_monthly_overview(self) -> DataFrame:
         return insights.campaign_monthly_overview(
-            self.funnel_monthly, self.loads_by_campaign, self.agent_monthly,
-            self.funnel_conversion, self.quality_by_campaign)
+            self.funnel_monthly, funnel.records_by_campaign(self.loads_extract),
+            self.agent_monthly, self.ledger_monthly, self.quality_by_campaign)
 
     def dimension_values_of(self, with_quality: bool = True) -> DataFrame:
         return insights.dimension_values(
-            self.funnel_monthly, self.agent_monthly, self.ledger_monthly,
-            self.billing_reconciliation,
+            self.funnel_monthly, self.orphan_sales, self.ledger_monthly, self.billing_labelled,
             self.quality_by_campaign if with_quality else None,
             self.quality_by_cycle if with_quality else None)
 

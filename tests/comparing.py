@@ -36,6 +36,8 @@ def sorted_rows(records):
 def close(a, b, rel=1e-9):
     if a == b:
         return True
+    if isinstance(a, int) and isinstance(b, int):
+        return False
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return abs(a - b) <= rel * max(1.0, abs(a), abs(b))
     if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
