@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -124,15 +125,34 @@ def _branches(branch: str) -> Iterator[str]:
         branch = branch.rpartition("/")[0]
 
 
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's features: the branch of each, one a line, and the hashes, those of texts first."""
+    for batch in batches:
+        found: dict[tuple[str, int], tuple[str, bytes, int]] = {}
+        keys = zip(batch.column("site").to_pylist(), batch.column("copy").to_pylist())
+        for key, html in zip(keys, batch.column("html")):
+            if key not in found:
+                page = Blocks(html.as_py())
+                content = {(branch, zlib.crc32(text.encode())) for branch, text in page.blocks}
+                features = [*content, *page.styles]
+                found[key] = ("\n".join(branch for branch, _ in features),
+                              array("q", [x for _, x in features]).tobytes(), len(content))
+        columns = list(zip(*((*key, *x) for key, x in found.items()))) or [()] * 5
+        kinds = [pa.string(), pa.int64(), pa.string(), pa.binary(), pa.int64()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                         ["site", "copy", "branches", "features", "texts"])
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many pages of a site have each feature of each branch, counted batch by batch."""
     for batch in batches:
         found: Counter = Counter()
-        for site, html in zip(batch.column("site").to_pylist(), batch.column("html")):
-            page = Blocks(html.as_py())
-            content = {(b, False, zlib.crc32(text.encode()))
-                       for branch, text in page.blocks for b in _branches(branch)}
-            content |= {(b, True, feature) for b, feature in page.styles}
+        for site, branches, features, texts in zip(*(batch.column(c).to_pylist() for c in (
+                "site", "branches", "features", "texts"))):
+            hashes = array("q", features)
+            page = list(zip(branches.split("\n"), hashes))
+            content = {(b, False, x) for branch, x in page[:texts] for b in _branches(branch)}
+            content |= {(b, True, x) for b, x in page[texts:]}
             found.update((site, *x) for x in content)
         columns = list(zip(*((*x, n) for x, n in found.items()))) or [()] * 5
         kinds = [pa.string(), pa.string(), pa.bool_(), pa.int64(), pa.int64()]
@@ -140,6 +160,20 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["site", "branch", "style", "feature", "pages"])
 
 
+def _around_main(branches: set[str]) -> set[str]:
+    """The branches of a page that hold its article, which are never cut.
+
+    Comments and teasers can be articles too, so those with the fewest elements beside the main
+    text around them count.
+    """
+    tags = {b: re.split(r"[.!]", b.rpartition("/")[2])[0]
+            for branch in branches for b in _branches(branch)}
+    mains = {b: f"{b}/".count(BESIDE + "/") for b, tag in tags.items() if tag in ("article", "main")}
+    least = min(mains.values(), default=0)
+    roots = {b for b, tag in tags.items() if tag in ("html", "body")}
+    return roots.union(*(_branches(b) for b, beside in mains.items() if beside == least))
+
+
 def low_branches(pages: DataFrame, threshold: float = 0.5, prior: int = 20) -> DataFrame:
     """``site`` and ``low``: the branches of its style tree whose importance is low.
 
@@ -147,9 +181,12 @@ def low_branches(pages: DataFrame, threshold: float = 0.5, prior: int = 20) -> D
     fifths what its texts lack of full entropy on average, and one fifth how varied its inner
     structure is.  By its meaning, an element beside the main text has two fifths of that, and one
     in an article at least half.  The tree of all sites together counts like ``prior`` more pages, so that
-    small sites are judged by what is usual elsewhere.
+    small sites are judged by what is usual elsewhere.  Copies of a page count once for each site.
     """
-    counts = stored(pages.select("site", "html").mapInArrow(
+    distinct = pages.select("site", F.xxhash64("html").alias("copy"), "html").mapInArrow(
+        _outlines, "site string, copy long, branches string, features binary, texts long"
+        ).dropDuplicates(["site", "copy"])
+    counts = stored(distinct.drop("copy").mapInArrow(
         _features, "site string, branch string, style boolean, feature long, pages long")
         .groupBy("site", "branch", "style", "feature").agg(F.sum("pages").alias("pages")))
 
@@ -194,8 +231,9 @@ def main_text(pages: DataFrame, threshold: float = 0.5, id_col: str = "page_id",
         for batch in batches:
             found = []
             for html, low in zip(batch.column("html"), batch.column("low").to_pylist()):
-                noise = set(low or ())
-                found.append("\n".join(text for branch, text in Blocks(html.as_py()).blocks
+                blocks = Blocks(html.as_py()).blocks
+                noise = set(low or ()) - _around_main({branch for branch, _ in blocks})
+                found.append("\n".join(text for branch, text in blocks
                                        if noise.isdisjoint(_branches(branch))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(found, pa.string())],

@@ -27,3 +27,15 @@ def test_articles_are_kept_whole(spark):
     assert {n: got[n] for n in expected} == expected
     assert len(got) == len(rows) and got[100] == got[101] == got[103] == ""
     assert main_text(pages.where("page_id > 1000")).count() == 0
+
+
+def test_copies_of_a_page_count_once(spark):
+    rnd = random.Random(8)
+    title, first, second, comment = (sentence(rnd, k) for k in (4, 30, 25, 12))
+    html = PAGE.format(site=0, title=title, comment=comment, first=first, second=second)
+    plain = f"<html><body><nav>Home</nav><div><p>{first}</p></div></body></html>"
+    rows = [(n, "https://copies.example/", html) for n in range(100)]
+    rows += [(n, "https://plain.example/", plain) for n in range(100, 200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    got = {r.page_id: r.text for r in main_text(pages).collect()}
+    assert got == {n: f"{title}\n{first}\n{second}" if n < 100 else first for n in range(200)}
