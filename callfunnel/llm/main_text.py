@@ -126,38 +126,40 @@ def _branches(branch: str) -> Iterator[str]:
 
 
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's features: the branch of each, one a line, and the hashes, those of texts first."""
+    """Each page's features: the branch, hash and length of each, those of texts first."""
     for batch in batches:
-        found: dict[tuple[str, int], tuple[str, bytes, int]] = {}
+        found: dict[tuple[str, int], tuple[str, bytes, bytes]] = {}
         keys = zip(batch.column("site").to_pylist(), batch.column("copy").to_pylist())
         for key, html in zip(keys, batch.column("html")):
             if key not in found:
                 page = Blocks(html.as_py())
-                content = {(branch, zlib.crc32(text.encode())) for branch, text in page.blocks}
+                content = {(branch, zlib.crc32(text.encode())): len(text)
+                           for branch, text in page.blocks}
                 features = [*content, *page.styles]
                 found[key] = ("\n".join(branch for branch, _ in features),
-                              array("q", [x for _, x in features]).tobytes(), len(content))
+                              array("q", [x for _, x in features]).tobytes(),
+                              array("q", content.values()).tobytes())
         columns = list(zip(*((*key, *x) for key, x in found.items()))) or [()] * 5
-        kinds = [pa.string(), pa.int64(), pa.string(), pa.binary(), pa.int64()]
+        kinds = [pa.string(), pa.int64(), pa.string(), pa.binary(), pa.binary()]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                         ["site", "copy", "branches", "features", "texts"])
+                                         ["site", "copy", "branches", "features", "chars"])
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many pages of a site have each feature of each branch, counted batch by batch."""
     for batch in batches:
         found: Counter = Counter()
-        for site, branches, features, texts in zip(*(batch.column(c).to_pylist() for c in (
-                "site", "branches", "features", "texts"))):
-            hashes = array("q", features)
-            page = list(zip(branches.split("\n"), hashes))
-            content = {(b, False, x) for branch, x in page[:texts] for b in _branches(branch)}
-            content |= {(b, True, x) for b, x in page[texts:]}
+        for site, branches, features, chars in zip(*(batch.column(c).to_pylist() for c in (
+                "site", "branches", "features", "chars"))):
+            page, lengths = list(zip(branches.split("\n"), array("q", features))), array("q", chars)
+            content = {(b, False, x, n) for (branch, x), n in zip(page, lengths)
+                       for b in _branches(branch)}
+            content |= {(b, True, x, 0) for b, x in page[len(lengths):]}
             found.update((site, *x) for x in content)
-        columns = list(zip(*((*x, n) for x, n in found.items()))) or [()] * 5
-        kinds = [pa.string(), pa.string(), pa.bool_(), pa.int64(), pa.int64()]
+        columns = list(zip(*((*x, n) for x, n in found.items()))) or [()] * 6
+        kinds = [pa.string(), pa.string(), pa.bool_(), pa.int64(), pa.int64(), pa.int64()]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                         ["site", "branch", "style", "feature", "pages"])
+                                         ["site", "branch", "style", "feature", "chars", "pages"])
 
 
 def _around_main(branches: set[str]) -> set[str]:
@@ -179,16 +181,19 @@ def low_branches(pages: DataFrame, threshold: float = 0.5, prior: int = 20) -> D
 
     A feature that n of m pages share has entropy log n / log m.  A branch's importance is four
     fifths what its texts lack of full entropy on average, and one fifth how varied its inner
-    structure is.  By its meaning, an element beside the main text has two fifths of that, and one
-    in an article at least half.  The tree of all sites together counts like ``prior`` more pages, so that
+    structure is.  Meaning shifts that without settling it.  An element beside the main text has two
+    fifths of it, and up to nine tenths the more of the site's distinct text it holds, as a wrapper
+    with a telling name does.  One in an article gains, so that only what nearly all pages repeat
+    goes, and not if it is much of the site's distinct text.  The tree of all sites together counts like ``prior`` more pages, so that
     small sites are judged by what is usual elsewhere.  Copies of a page count once for each site.
     """
     distinct = pages.select("site", F.xxhash64("html").alias("copy"), "html").mapInArrow(
-        _outlines, "site string, copy long, branches string, features binary, texts long"
+        _outlines, "site string, copy long, branches string, features binary, chars binary"
         ).dropDuplicates(["site", "copy"])
     counts = stored(distinct.drop("copy").mapInArrow(
-        _features, "site string, branch string, style boolean, feature long, pages long")
-        .groupBy("site", "branch", "style", "feature").agg(F.sum("pages").alias("pages")))
+        _features, "site string, branch string, style boolean, feature long, chars long, pages long")
+        .groupBy("site", "branch", "style", "feature").agg(
+            F.max("chars").alias("chars"), F.sum("pages").alias("pages")))
 
     def judged(features: DataFrame, *by: str) -> DataFrame:
         most = F.greatest(F.sum(F.when(F.col("style"), F.col("pages"))), F.max("pages"), F.lit(2))
@@ -198,18 +203,21 @@ def low_branches(pages: DataFrame, threshold: float = 0.5, prior: int = 20) -> D
         content = 1 - F.coalesce(shared, F.lit(0.0)) / F.log(most)
         style = F.coalesce((F.log(styled) - spread / styled) / F.log(most), F.lit(0.0))
         return features.groupBy(*by, "branch").agg(
-            F.sum("pages").alias("weight"), most.alias("pages"),
+            F.sum("chars").alias("chars"), most.alias("pages"),
             (0.8 * content + 0.2 * style).alias("importance"))
 
     everywhere = judged(counts.groupBy("branch", "style", "feature")
-                        .agg(F.sum("pages").alias("pages"))).select(
+                        .agg(F.max("chars").alias("chars"), F.sum("pages").alias("pages"))).select(
         "branch", F.col("importance").alias("usual"))
     importance = ((F.col("pages") * F.col("importance") + prior * F.col("usual"))
                   / (F.col("pages") + prior))
-    meant = (F.when(F.col("branch").endswith(BESIDE), 0.4 * importance)
-             .when(F.col("branch").rlike(MAIN_BRANCH.pattern), 0.5 + importance / 2)
+    share = F.col("chars") / F.greatest("all_chars", F.lit(1))
+    meant = (F.when(F.col("branch").endswith(BESIDE), importance * (0.4 + share / 2))
+             .when(F.col("branch").rlike(MAIN_BRANCH.pattern), 0.4 + 0.6 * importance + share)
              .otherwise(importance))
-    return (judged(counts, "site").join(everywhere, "branch").where(meant < threshold)
+    sites = stored(judged(counts, "site"))
+    held = sites.groupBy("site").agg(F.max("chars").alias("all_chars"))
+    return (sites.join(everywhere, "branch").join(held, "site").where(meant < threshold)
             .groupBy("site").agg(F.sort_array(F.collect_list("branch")).alias("low")))
 
 

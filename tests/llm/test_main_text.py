@@ -39,3 +39,22 @@ def test_copies_of_a_page_count_once(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
     got = {r.page_id: r.text for r in main_text(pages).collect()}
     assert got == {n: f"{title}\n{first}\n{second}" if n < 100 else first for n in range(200)}
+
+
+def test_names_of_elements_do_not_settle_what_is_cut(spark):
+    rnd, rows, expected = random.Random(9), [], {}
+    wrappers = ["<div class='content has-sidebar'><article>{}</article></div>",
+                "<div id='no-comments'><main>{}</main></div>",
+                "<div class='content has-sidebar'>{}</div>",
+                "<main><div class='tip'>Read with care</div>{}</main>"]
+    for n in range(120):
+        text, comment = sentence(rnd, 40), sentence(rnd, 8)
+        body = wrappers[n % 4].format(f"<p>{text}</p>")
+        tag = "article" if n % 4 == 3 else "p"
+        html = (f"<html><body><nav>Home</nav>{body}<div class='comments'><{tag}>{comment}</{tag}>"
+                "</div><footer>Imprint</footer></body></html>")
+        rows.append((n, f"https://site{n % 4}.example/{n}", html))
+        expected[n] = text
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text(pages).collect()}
+    assert got == expected
