@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callfunnel.llm.tables import ship_package
+from callfunnel.llm.tables import ship_package, stored
 
 DIMENSIONS = 16  # added up between two rounds of pruning
 BLOCK = "block int, ids binary, numbers binary, width int"
@@ -29,8 +29,10 @@ def search(queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndarray, i
            k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query (a row) the ids and scores of its k best candidates (columns).
 
-    A query's own id takes no part; ties go to smaller ids.
+    A query's own id takes no part; ties go to smaller ids.  Rows of one id with equal scores
+    fill one place, so enough rows are kept for ``k`` places if the id with most rows had them all.
     """
+    rows = k * int(np.unique(ids, return_counts=True)[1].max(initial=1))
     order = np.argsort(-candidates.astype("float64").var(axis=1), kind="stable")
     candidates, queries = candidates[order], queries[:, order]
     cuts = range(0, len(order), DIMENSIONS)
@@ -47,13 +49,16 @@ def search(queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndarray, i
             part = slice(start, start + DIMENSIONS)
             block = candidates[part] if len(alive) == len(ids) else candidates[part][:, alive]
             scores = scores + (query[part] @ block).astype("int64")
-            if c + 1 == len(cuts) or len(alive) <= k:
+            if c + 1 == len(cuts) or len(alive) <= rows:
                 continue
             slack = query_rest[c + 1][n] * candidate_rest[c + 1][alive] * (1 + 1e-9) + 1e-6
-            bound = np.partition(scores - slack, len(alive) - k)[len(alive) - k]
+            bound = np.partition(scores - slack, len(alive) - rows)[len(alive) - rows]
             kept = scores + slack >= bound
             alive, scores = alive[kept], scores[kept]
-        best = np.lexsort((ids[alive], -scores))[:k]
+        best = np.lexsort((ids[alive], -scores))[:rows]
+        if rows > k:
+            places = np.stack([ids[alive][best], scores[best]])
+            best = best[np.diff(places, prepend=places[:, :1] - 1).any(axis=0)][:k]
         yield own, ids[alive][best], scores[best]
 
 
@@ -89,9 +94,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64,
     column = F.col(vector_col)
     finite = F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x)
                       & (F.abs(x) < float("inf")))
-    usable = vectors.where(column.isNotNull() & finite & F.col(id_col).isNotNull()).select(
+    usable = stored(vectors.where(column.isNotNull() & finite & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("vec_id"), is_query.alias("is_query"),
-        F.transform(column, lambda x: F.floor(x.cast("double") * scale)).alias("numbers"))
+        F.transform(column, lambda x: F.floor(x.cast("double") * scale)).alias("numbers")).distinct())
     sizes = usable.agg(F.count("*"), F.count_if("is_query"), F.max(F.size("numbers"))).first()
     rows, asked, width = sizes[0], sizes[1], sizes[2] or 1
     candidates = _blocks(usable, -(-rows // block_rows) or 1, width)

@@ -29,6 +29,16 @@ def test_top_k(spark, block_rows):
     assert sorted(map(tuple, got.collect())) == expected
 
 
+@pytest.mark.parametrize("block_rows", [8192, 40])
+def test_rows_that_repeat_an_id_fill_one_place(spark, block_rows):
+    vectors = [[1.0, n / 64] for n in range(60)]
+    rows = [(i, v, 1, 1) for i, v in enumerate(vectors)] + [(59, vectors[59], 1, 1)] * 29
+    rows += [(58, [1.0, 58 / 64, float(x)], 1, 1) for x in range(25)]  # equal scores, other vectors
+    got = top_k(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 1, block_rows=block_rows)
+    assert sorted(map(tuple, got.collect())) == [
+        (1, n, 60 - n, 64 * 64 + 60 - n) for n in range(1, 21)]
+
+
 def test_few_rows(spark):
     rows = spark.createDataFrame([(0, [1.0], 1, 1), (1, [0.5], 1, 1)], SCHEMA)
     query = F.col("vec_id") == 0
