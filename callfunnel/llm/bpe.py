@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from callfunnel.llm.pieces import Remembered, parts, tokenizer
+from callfunnel.llm.pieces import WHITE, Remembered, parts, tokenizer
 from callfunnel.llm.tables import texts
 
 LEAF_CHARS = 2048
@@ -108,7 +108,7 @@ def _encoder(path: str) -> Remembered:
     def encode(pieces: list[str]) -> list[bytes]:
         found: dict[str, bytes] = {}
         plain = {p: w.lower() for p in pieces
-                 if len(p) <= LEAF_CHARS and (w := p.strip()).isascii() and w.isalpha()}
+                 if len(p) <= LEAF_CHARS and (w := p.strip(WHITE)).isascii() and w.isalpha()}
         other = [p for p in pieces if len(p) <= LEAF_CHARS and p not in plain]
         for library, keys, words_ in ((words.merging, plain, list(plain.values())),
                                       (whole, other, other)):

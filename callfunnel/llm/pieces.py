@@ -13,8 +13,10 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from typing import Any
 
-PIECE = re.compile(r"\s*\S+|\s+")
-SAFE_CUT = re.compile(r"(?<=\S)(?=\s)")
+# White space as the vocabularies' library has it: Python's also takes in U+001C to U+001F.
+WHITE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
+PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+SAFE_CUT = re.compile(r"(?<=[\S\x1c-\x1f])(?=[^\S\x1c-\x1f])")
 
 
 @cache

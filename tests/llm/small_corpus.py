@@ -15,7 +15,7 @@ def sentence(rnd: random.Random, n: int) -> str:
 def odd_texts(rnd: random.Random) -> list[str | None]:
     """Null, empty, blank, very short and long texts, ties and other white space."""
     return [None, "", " ", "\n\t", "a", "a", "A", "a b", "a\x0bb", "a b", "日本語 текст 🙂",
-            sentence(rnd, 5000), "x" * 5000]
+            "x\x1fabc !\x1c\x1d? \x1e abc\x1f", sentence(rnd, 5000), "x" * 5000]
 
 
 def documents(spark, rows):
