@@ -6,10 +6,12 @@ import re
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import xxhash
 
 from callfunnel.llm import exact_dedup, simhash
 from callfunnel.llm.components import components
+from callfunnel.llm.hamming import VantageTree, spanning_links
 from small_corpus import EXTRA, documents, grouped, odd_texts, sentence
 
 
@@ -91,3 +93,15 @@ def test_components_of_chains_and_stars(spark):
     got = components(spark.createDataFrame(links, "a long, b long")).collect()
     assert sorted(map(tuple, got)) == sorted(grouped(nodes, [x for x in links if x[0] != x[1]])
                                              .items())
+
+
+def test_split_trees_link_like_all_pairs():
+    rnd = random.Random(3)
+    points = {rnd.getrandbits(64) for _ in range(60)}
+    for _ in range(400):
+        points.add(rnd.choice(sorted(points)) ^ 1 << rnd.randrange(64) ^ 1 << rnd.randrange(64))
+    nodes = sorted(points)
+    near = [(a, b) for a in nodes for b in nodes if a < b and (a ^ b).bit_count() <= 3]
+    fingerprints = np.array(nodes, "uint64")
+    assert VantageTree(fingerprints, 8).points is None
+    assert grouped(nodes, spanning_links(fingerprints, 3, leaf=8)) == grouped(nodes, near)
