@@ -22,10 +22,7 @@ def _lengths(path: str) -> Remembered:
 
 
 def _batches(column: pa.Array, size: int) -> Iterator[tuple[list[int], str]]:
-    """The column's texts as batches of about equal size: row numbers, and the joined parts.
-
-    Short texts share a batch; a long one is cut at safe places into several.
-    """
+    """The column's texts in order with their row numbers, long ones cut at safe places."""
     for row, text in enumerate(column):
         for part in parts(text.as_py(), size):
             yield row, part
