@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callfunnel.llm import (bpe, exact_dedup, language_model, main_text, packing, passages,
-                            simhash, token_counts, top_k)
+from callfunnel.llm import (bpe, exact_dedup, infilling, language_model, main_text, packing,
+                            passages, sharding, simhash, token_counts, top_k)
 from callfunnel.llm import toxicity as tox
 from callfunnel.llm.tables import table
 
@@ -89,3 +89,19 @@ def encoded_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The place of every document in 24 shards of near equal bytes, in the order of ids."""
+    return sharding.shard(table(spark, sf_dir, "documents"), 24).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def infilled_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document with its middle last, and of the text rebuilt from that."""
+    filled = infilling.fill_in_middle(table(spark, sf_dir, "documents"))
+    return filled.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
