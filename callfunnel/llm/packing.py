@@ -11,6 +11,7 @@ every piece's place.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from callfunnel.llm.pieces import WHITE
 from callfunnel.llm.tables import settled, texts
 
 # How the byte-level vocabularies split a text before merging.
@@ -31,21 +33,50 @@ PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, task
 PLAN = "length long, low long, high long, sequence long, each long, filled long"
 
 
-@cache
-def byte_encoder(path: str):
+# Matching the pattern above takes memory that grows with white space in a row.
+LONG_SPACE = re.compile(f"[{re.escape(WHITE)}]{{10000,}}")
+
+
+class ByteEncoder:
     """A fast encoder with the ids of a byte-level vocabulary file, special strings included."""
-    import tiktoken
 
-    with open(path, encoding="utf-8") as file:
-        content = json.load(file)
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    letters = {chr(b): b for b in shown}
-    letters |= {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(shown)))}
-    special = {x["content"]: x["id"] for x in content["added_tokens"]}
-    ranks = {bytes(letters[c] for c in token): i
-             for token, i in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks,
-                             special_tokens=special)
+    def __init__(self, path: str):
+        from tiktoken import Encoding
+
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        letters = {chr(b): b for b in shown}
+        letters |= {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(shown)))}
+        special = {x["content"]: x["id"] for x in content["added_tokens"]}
+        ranks = {bytes(letters[c] for c in token): i
+                 for token, i in content["model"]["vocab"].items() if token not in special}
+        self.special = tuple(special)
+        self.texts = Encoding("texts", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.spaces = Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of the whole text.
+
+        White space before a word belongs together but for its last character, and before a special
+        string or the end as a whole; so long white space can be encoded by itself.
+        """
+        found, start = [], 0
+        for space in LONG_SPACE.finditer(text):
+            end = space.end()
+            if end < len(text) and not text.startswith(self.special, end):
+                end -= 1
+            found.append(self.texts.encode_to_numpy(text[start:space.start()], allowed_special="all"))
+            found.append(self.spaces.encode_to_numpy(text[space.start():end]))
+            start = end
+        found.append(self.texts.encode_to_numpy(text[start:], allowed_special="all"))
+        return np.concatenate(found)
+
+
+@cache
+def byte_encoder(path: str) -> ByteEncoder:
+    """The encoder of a vocabulary file, made once in each process."""
+    return ByteEncoder(path)
 
 
 class Capacities:
@@ -126,8 +157,7 @@ def cut_and_count(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: i
         for batch in batches:
             rows = []
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = encoder.encode_to_numpy(text, allowed_special="all")
-                ids = np.append(ids, end_id).astype("<u4")
+                ids = np.append(encoder.encode(text), end_id).astype("<u4")
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 start = 0
                 for piece, end in enumerate(ends):

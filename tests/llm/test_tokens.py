@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from callfunnel.llm.bpe import encode_and_decode
-from callfunnel.llm.packing import pack
+from callfunnel.llm.packing import byte_encoder, pack
 from callfunnel.llm.pieces import parts
 from callfunnel.llm.token_counts import token_counts
 from small_corpus import documents, odd_texts, sentence
@@ -49,6 +49,19 @@ def test_counts(spark):
         for i, t in rows]
 
 
+def test_white_space_of_any_length(spark):
+    own, ends = library(BYTES), ["", "b", "\nb", "<|endoftext|>b", " !", "\x1c"]
+    encoder = byte_encoder(vocabulary(BYTES))
+    for space in (" ", "\n", "\n \t", "\u3000"):
+        for end in ends:
+            text = f"a{space * 10_000}{end}{space * 12_000}{end}"
+            assert encoder.encode(text).tolist() == own.encode(text, add_special_tokens=False).ids
+    packed = pack(documents(spark, [(1, " " * 2_000_000), (2, "a" + "\n" * 2_000_000 + "b")]),
+                  vocabulary(BYTES)).groupBy("doc_id").sum("length").collect()
+    lines = len(own.encode("a" + "\n" * 1_999_999 + "\nb", add_special_tokens=False).ids)
+    assert dict(map(tuple, packed)) == {1: 2_000_001, 2: lines + 1}
+
+
 def test_long_texts_are_cut_where_no_token_spans():
     own = library(BYTES)
     for _, text in corpus():
