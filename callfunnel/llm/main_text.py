@@ -38,6 +38,8 @@ MARKS = re.compile(
 MAIN = {"html", "body", "main", "article"}
 MAIN_BRANCH = re.compile(r"/(article|main)\b")
 BESIDE = "!"  # ends the label of an element that stands beside the main text
+# Elements this deep join the branch above, those that tell what they are for at twice the depth.
+DEEPEST = 24
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -50,6 +52,7 @@ class Blocks(HTMLParser):
         self.blocks: list[tuple[str, str]] = []
         self.styles: Counter = Counter()  # of each branch: the elements right below, in order
         self.open: list[tuple[str, str, bool]] = []  # tag, branch, whether it is hidden
+        self.tags: Counter = Counter()  # of the open elements
         self.below: list[list[str]] = [[]]
         self.text: list[str] = []
         self.feed(html)
@@ -69,16 +72,35 @@ class Blocks(HTMLParser):
             self._close_before(tag)
         _, branch, hidden = self.open[-1] if self.open else ("", "", False)
         if tag not in INLINE:
-            names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            label = ".".join([tag, *sorted(re.findall(r"[a-z]+", names.lower()))[:4]])
-            if tag not in MAIN and (tag in ASIDE or MARKS.search(names)
-                                    or tag == "header" and not MAIN_BRANCH.search(branch)):
-                label += BESIDE
+            label = self._label(tag, {k: (v or "").lower() for k, v in attrs}, branch)
             self.below[-1].append(label)
-            branch = f"{branch}/{label}"
+            depth = branch.count("/")
+            if depth < DEEPEST or depth < 2 * DEEPEST and (
+                    tag in MAIN and not MAIN_BRANCH.search(branch)
+                    or label.endswith(BESIDE) and not branch.endswith(BESIDE)):
+                branch = f"{branch}/{label}"
         self.open.append((tag, branch, hidden or tag in HIDDEN))
+        self.tags[tag] += 1
         self.below.append([])
 
+    def _label(self, tag: str, attrs: dict[str, str], branch: str) -> str:
+        """The tag with words of its class, id and role.
+
+        Ids of elements beside the main text may differ for every reader comment, so they only count
+        without a class.  Further in, words count only if they mark such elements.  Otherwise a site
+        would never run out of branches.
+        """
+        classes, own = (" ".join(attrs.get(k, "") for k in names)
+                        for names in (("class", "role"), ("id",)))
+        marks = MARKS.findall(f"{classes} {own}")
+        beside = tag not in MAIN and (tag in ASIDE or bool(marks)
+                                      or tag == "header" and not MAIN_BRANCH.search(branch))
+        if BESIDE in branch:
+            words = marks
+        else:
+            words = re.findall("[a-z]+", classes.strip() or own if beside else f"{classes} {own}")
+        return ".".join([tag, *sorted(words)[:4]]) + BESIDE * beside
+
     def _close_before(self, tag: str) -> None:
         """Close the elements whose end tag may be missing."""
         ends = CLOSES.get(tag, set())
@@ -93,12 +115,13 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_block()
-        if any(name == tag for name, _, _ in self.open):
+        if self.tags[tag]:
             while self._pop() != tag:
                 pass
 
     def _pop(self) -> str:
         tag, branch, _ = self.open.pop()
+        self.tags[tag] -= 1
         below = self.below.pop()
         if tag not in INLINE and below:
             self.styles[branch, zlib.crc32(" ".join(below).encode())] += 1
@@ -113,8 +136,7 @@ class Blocks(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            branch = next((b for t, b, _ in reversed(self.open) if t not in INLINE), "")
-            self.blocks.append((branch, text))
+            self.blocks.append((self.open[-1][1] if self.open else "", text))
         self.text = []
 
 
@@ -147,6 +169,12 @@ def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many pages of a site have each feature of each branch, counted batch by batch."""
+    def counted(found: Counter) -> pa.RecordBatch:
+        columns = list(zip(*((*x, n) for x, n in found.items()))) or [()] * 6
+        kinds = [pa.string(), pa.string(), pa.bool_(), pa.int64(), pa.int64(), pa.int64()]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                          ["site", "branch", "style", "feature", "chars", "pages"])
+
     for batch in batches:
         found: Counter = Counter()
         for site, branches, features, chars in zip(*(batch.column(c).to_pylist() for c in (
@@ -156,10 +184,10 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                        for b in _branches(branch)}
             content |= {(b, True, x, 0) for b, x in page[len(lengths):]}
             found.update((site, *x) for x in content)
-        columns = list(zip(*((*x, n) for x, n in found.items()))) or [()] * 6
-        kinds = [pa.string(), pa.string(), pa.bool_(), pa.int64(), pa.int64(), pa.int64()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                         ["site", "branch", "style", "feature", "chars", "pages"])
+            if len(found) > 500_000:
+                yield counted(found)
+                found.clear()
+        yield counted(found)
 
 
 def _around_main(branches: set[str]) -> set[str]:

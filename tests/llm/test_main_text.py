@@ -2,7 +2,7 @@
 
 import random
 
-from callfunnel.llm.main_text import main_text
+from callfunnel.llm.main_text import low_branches, main_text
 from small_corpus import sentence
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p {{}}</style></head><body>
@@ -58,3 +58,30 @@ def test_names_of_elements_do_not_settle_what_is_cut(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: r.text for r in main_text(pages).collect()}
     assert got == expected
+
+
+def test_deep_pages_keep_all_text(spark):
+    rnd, pages, expected = random.Random(4), [], {}
+    for n, tag in enumerate(["div", "article", "b", "section class='x'"]):
+        words = [sentence(rnd, 3) for _ in range(20_000)]
+        html = "<html><body>" + "".join(f"<{tag}>{w}\n" for w in words)
+        pages.append((n, f"https://deep{n}.example/", html + "<footer>Imprint</footer>"))
+        expected[n] = (" " if tag == "b" else "\n").join(words)
+    got = main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in got.collect()} == expected
+
+
+def test_branches_of_a_site_do_not_grow_with_its_comments(spark):
+    rnd, rows, expected = random.Random(5), [], {}
+    for n in range(300):
+        text, word = sentence(rnd, 40), "".join(rnd.choice("abcdefgh") for _ in range(9))
+        comments = "".join(f"<div id='{word}' class='comment'><p class='{word}'>"
+                           f"{sentence(rnd, 9)}</p></div>" for _ in range(3))
+        rows.append((n, "https://talk.example/", f"<html><body><main><p>{text}</p></main>{comments}"
+                     "</body></html>"))
+        expected[n] = text
+    pages = spark.createDataFrame(rows, "page_id long, site string, html string")
+    low = low_branches(pages).collect()
+    assert len(low) == 1 and len(low[0].low) < 10
+    got = main_text(pages.withColumnRenamed("site", "url")).collect()
+    assert {r.page_id: r.text for r in got} == expected
