@@ -171,7 +171,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 1000, longest: int = 100
     """Train on labelled documents: of either label, ``most`` chosen by a hash of their ids.
 
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1).  Texts over ``longest`` characters are
-    left out of the sample, never of scoring.  Without labels every document scores near 0.
+    left out of the sample, never of scoring.  Without labelled documents every text scores near 0.
     """
     labels = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
@@ -183,15 +183,18 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 1000, longest: int = 100
         sample = texts(docs, id_col, text_col).join(F.broadcast(some.limit(most)), "doc_id")
         rows += sample.where(F.length("text") <= longest).orderBy("doc_id").select(
             "text", "toxic").collect()
+    if not rows:
+        return Model(np.zeros(BUCKETS), 5, shift=-20.0)
     toxic = np.array([r.toxic == 1 for r in rows], bool)
     return train([r.text for r in rows], toxic, sizes.get(1, 0) / sum(sizes.values()))
 
 
 def scored(docs: DataFrame, model: Model, text_col: str = "text", name: str = "score"
            ) -> DataFrame:
-    """All columns of ``docs`` and the toxicity (0 to 1) of each row's whole text.
+    """The columns of ``docs`` with the toxicity (0 to 1) of each row's whole text as ``name``.
 
-    A null or empty text scores as one without any telling word.
+    A column that has this name already is replaced.  A null or empty text scores as one without any
+    telling word.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

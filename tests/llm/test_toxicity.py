@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from callfunnel.llm import toxicity
 from small_corpus import documents, sentence
@@ -38,6 +40,31 @@ def test_without_labels_nothing_is_toxic(spark):
     assert all(r.score < 0.01 for r in toxicity.scored(docs.drop("score"), model).collect())
 
 
+def test_labels_without_documents(spark):
+    rows, labels = corpus()
+    docs, labels = documents(spark, rows[:9]), spark.createDataFrame(labels, "doc_id long, toxic int")
+    for known in (docs.where("doc_id < 0"), docs.withColumn("doc_id", F.lit(-1))):
+        model = toxicity.fit(known, labels)
+        assert all(r.score < 0.01 for r in toxicity.scored(docs, model).collect())
+        assert toxicity.scored(docs.where("doc_id < 0"), model).count() == 0
+
+
+def test_repeated_rows_score_alike(spark):
+    rows, labels = corpus()
+    docs, labels = documents(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int")
+    model = toxicity.fit(docs, labels.union(labels))
+    got = toxicity.scored(docs.union(docs), model).select("doc_id", "score").collect()
+    assert len(got) == 2 * len(set(map(tuple, got))) == 2 * len(rows)
+
+
+def test_pipeline_of_no_documents(spark, tmp_path):
+    rows, labels = corpus()
+    documents(spark, rows).where("doc_id < 0").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_pipeline(spark, tmp_path):
     rows, labels = corpus()
     rnd = random.Random(9)
