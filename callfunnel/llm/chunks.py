@@ -37,7 +37,7 @@ def chunked(docs: DataFrame, text_col: str = "text", chunk_bytes: int = CHUNK_BY
     return docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", text_col), F.lit(count)).cast("int")), count
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     """Spread the bits of each hash over all 64."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -53,7 +53,7 @@ def _ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int)
     inverse[0] = 1
     sums = np.zeros(len(values) + 1, "uint64")
     np.cumsum(values * np.cumprod(powers)[:-1], out=sums[1:])
-    return _mixed((sums[ends] - sums[starts]) * np.cumprod(inverse)[starts])
+    return mixed((sums[ends] - sums[starts]) * np.cumprod(inverse)[starts])
 
 
 def words(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -35,7 +35,10 @@ def _ordered(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
 
 
 def _windows(rows: pa.Table, window: int) -> tuple[np.ndarray, ...]:
-    """Words and their texts; the start of each window, and the least seed hash in it."""
+    """Words and their texts; the start of each window, and its seed: the least hash in it.
+
+    Least hashes are small, so they are mixed once more to be dealt evenly.
+    """
     word, text = chunks.words(rows["text"])
     size = min(SEED_WORDS, window)
     seed, place = chunks.sequences(word, text, size)
@@ -46,7 +49,7 @@ def _windows(rows: pa.Table, window: int) -> tuple[np.ndarray, ...]:
     by_place = np.zeros(len(word), "uint64")
     by_place[place] = seed
     views = np.lib.stride_tricks.sliding_window_view(by_place, window - size + 1)
-    return word, text, starts, views.min(axis=1)[starts]
+    return word, text, starts, chunks.mixed(views.min(axis=1)[starts])
 
 
 def _extent(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -5,10 +5,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from callfunnel.llm.language_model import backoff_scores
-from callfunnel.llm.passages import without_repeats
+from callfunnel.llm.passages import _windows, without_repeats
 from small_corpus import documents, odd_texts, sentence
 
 
@@ -77,3 +79,11 @@ def test_backoff_scores(spark):
             assert got[i].score == pytest.approx(sum(map(math.log10, chances)) / len(words))
         else:
             assert got[i].score is None
+
+
+def test_seeds_are_dealt_evenly():
+    rnd = random.Random(12)
+    rows = pa.table({"text": [sentence(rnd, 400) + f" {n} " + sentence(rnd, 400) for n in range(300)]})
+    seeds = np.unique(_windows(rows, 50)[3])
+    dealt = np.bincount((seeds >> np.uint64(57)).astype(int), minlength=128)
+    assert len(seeds) > 5000 and dealt.max() < 2 * dealt.mean()
