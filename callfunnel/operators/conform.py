@@ -7,7 +7,7 @@ reach the Parquet scan as pushed predicates; text cleaning happens after the sca
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callfunnel import params
@@ -33,18 +33,26 @@ def activity_clean(activity: DataFrame, product_work_orders: DataFrame,
     are truncated toward zero, anything unreadable counting 0; an unreadable day becomes null
     but the row stays.  ``carry`` names source columns to take along.
     """
+    orders = (product_work_orders.filter(in_values("work_order", work_orders))
+              .select("product_id", "work_order"))
+    groups = product_groups.select("product_id")
+    joined = (_campaign_activity(activity, as_of, excluded_products, campaigns)
+              .join(orders, "product_id", "inner").join(groups, "product_id", "left"))
+    return _typed_activity(joined, campaigns, carry)
+
+
+def _campaign_activity(activity: DataFrame, as_of, excluded_products, campaigns) -> DataFrame:
+    """Raw activity of campaign products in the trailing thirteen months."""
     campaigns = params.CAMPAIGN_PRODUCTS if campaigns is None else campaigns
     in_campaign = tuple(p for pids in campaigns.values() for p in pids)
-    start = window_start_period(as_of)
-    scoped = activity.filter(
-        (F.col("period") >= start)
+    return activity.filter(
+        (F.col("period") >= window_start_period(as_of))
         & in_values("product_id", in_campaign)
         & ~in_values("product_id", excluded_products))
-    orders = (product_work_orders.filter(in_values("work_order", work_orders))
-              .select("product_id", "work_order"))
-    groups = product_groups.select("product_id")
-    joined = scoped.join(orders, "product_id", "inner").join(groups, "product_id", "left")
-    return joined.select(
+
+
+def _typed_activity(rows: DataFrame, campaigns, carry: tuple[str, ...]) -> DataFrame:
+    return rows.select(
         F.col("work_order").cast("bigint").alias("work_order"),
         F.col("period").cast("int").alias("period"),
         parse_day(F.col("day")).alias("day"),
@@ -63,6 +71,32 @@ def activity_clean(activity: DataFrame, product_work_orders: DataFrame,
     )
 
 
+def activity_in_force(activity: DataFrame, product_work_orders: DataFrame, as_of=None, *,
+                      work_orders=params.ACTIVITY_WORK_ORDERS,
+                      excluded_products=params.ACTIVITY_EXCLUDED_PRODUCTS,
+                      campaigns=None) -> DataFrame:
+    """Clean activity, each row once, with the work order that its product had on that day.
+
+    An order counts from its ``valid_from`` day until the product's next one; without a date it
+    counts from the beginning, and of several from the same day the smallest does.  Undated rows take
+    the first day of their period.  Rows without an order in force, or with one that isn't among
+    ``work_orders``, are left out.
+    """
+    next_order = Window.partitionBy("product_id").orderBy(F.col("valid_from").asc_nulls_first())
+    history = (product_work_orders.filter(F.col("work_order").isNotNull())
+               .groupBy("product_id", "valid_from").agg(F.min("work_order").alias("work_order"))
+               .withColumn("valid_until", F.lead("valid_from").over(next_order))
+               .filter(in_values("work_order", work_orders)))
+    worked_on = F.coalesce(parse_day(F.col("day")),
+                           F.to_date((F.col("period") * 100 + 1).cast("string"), "yyyyMMdd"))
+    in_force = ((F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("worked_on")))
+                & (F.col("valid_until").isNull() | (F.col("worked_on") < F.col("valid_until"))))
+    rows = (_campaign_activity(activity, as_of, excluded_products, campaigns)
+            .withColumn("worked_on", worked_on)
+            .join(history, "product_id").filter(in_force))
+    return _typed_activity(rows, campaigns, ())
+
+
 def activity_daily(clean: DataFrame) -> DataFrame:
     """Clean activity summed per period, day, agent, campaign and work order: the compact fact
     every activity dataset can be derived from exactly.
@@ -101,6 +135,31 @@ def commissions_clean(commissions: DataFrame, as_of=None, *,
                 truncate(F.col("amount")).alias("amount")))
 
 
+def unpaid_campaign_labels(commissions: DataFrame, as_of=None, *,
+                           campaigns=params.SALES_CAMPAIGNS,
+                           names=params.KNOWN_CAMPAIGN_NAMES) -> DataFrame:
+    """What ``commissions_clean`` leaves out of the window because of its campaign text.
+
+    Sales are summed for each normalised text first, so only distinct ones are compared with the known
+    ``names``: ``nearest`` takes the fewest characters to insert, delete or replace.  Blank texts
+    have none.
+    """
+    label = F.coalesce(normalize_label(F.col("campaign")), F.lit(""))
+    known = F.array(*[F.lit(name) for name in names])
+    nearest = F.array_min(F.transform(known, lambda name: F.struct(
+        F.levenshtein("label", name).alias("distance"), name.alias("name"))))
+    found = (commissions.filter(F.col("period") >= window_start_period(as_of))
+             .groupBy(label.alias("label"))
+             .agg(F.count(F.lit(1)).alias("rows"),
+                  F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
+                  F.sum(truncate(F.col("amount"))).alias("amount"))
+             .filter(~F.col("label").isin(*campaigns))
+             .withColumn("found", F.when(F.col("label") != "", nearest)))
+    return found.select("label", "rows", "units", "amount", F.col("found.name").alias("nearest"),
+                        F.col("found.distance").alias("distance"),
+                        canonical_campaign(F.col("found.name")).alias("campaign"))
+
+
 def campaign_canonical(commissions: DataFrame, aliases=None) -> DataFrame:
     """Every distinct raw campaign text of the commission sales with its canonical name and the
     number of rows carrying it."""

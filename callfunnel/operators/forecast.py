@@ -164,11 +164,12 @@ def billing_nowcast(daily: DataFrame) -> DataFrame:
     return _nowcast(_monthly_summary(daily), "run", "run", "run")
 
 
-def nowcast_backtest(daily: DataFrame) -> DataFrame:
-    """The nowcast as it would have been on every date of the closed months, and its error.
+def _replayed(daily: DataFrame) -> DataFrame:
+    """The nowcast as it would have been on every date, later dates never counting.
 
-    Each date is a cutoff: later dates never change its projections.  Errors are relative to what
-    the month finally brought.  The windows go over one row per series and date or month.
+    ``n`` numbers the dates of a month, ``actual`` is what it had brought by then, ``_outcome`` what it
+    finally brought and ``_latest`` the month still open.  The windows go over one row per series and
+    date or month.
     """
     month = Window.partitionBy("series", "month")
     so_far = month.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
@@ -179,27 +180,70 @@ def nowcast_backtest(daily: DataFrame) -> DataFrame:
     months = (dates.groupBy("series", "month")
               .agg(F.max("n").alias("days"), F.max_by("actual", "day").alias("total"))
               .withColumn("k", month_index(F.col("month")))
-              .select("series", "month", F.col("total").alias("_outcome"),
+              .select("series", "month", "k", "days", F.col("total").alias("_outcome"),
                       F.avg("days").over(by_month.rowsBetween(Window.unboundedPreceding, -1))
                       .alias("_d"),
                       F.first(F.col("total") / F.col("days")).over(by_month.rangeBetween(-1, -1))
                       .alias("_prev_mean"),
-                      F.max("month").over(Window.partitionBy("series")).alias("_latest"))
-              .filter(F.col("month") < F.col("_latest")))
+                      F.max("month").over(Window.partitionBy("series")).alias("_latest")))
+    return _paced(dates.join(months, ["series", "month"])).withColumn(
+        "projection", _pesos(F.greatest(_blend("run"), F.col("actual"))))
+
 
-    def pesos(value):
-        return F.bround(value, 0).cast("bigint")
+def _pesos(value: Column) -> Column:
+    return F.bround(value, 0).cast("bigint")
 
-    rows = _paced(dates.join(months, ["series", "month"])).select(
+
+def nowcast_backtest(daily: DataFrame) -> DataFrame:
+    """The nowcast of every date of the closed months, and its error relative to the outcome."""
+    rows = _replayed(daily).filter(F.col("month") < F.col("_latest")).select(
         F.col("day").alias("cutoff"), "month", "series", F.bround("f", 4).alias("fraction"),
-        pesos(F.greatest(_blend("run"), F.col("actual"))).alias("projection"),
-        pesos(F.col("run")).alias("run"), pesos(F.col("prev")).alias("prior"),
-        pesos(F.col("_outcome")).alias("outcome"))
+        "projection", _pesos(F.col("run")).alias("run"), _pesos(F.col("prev")).alias("prior"),
+        _pesos(F.col("_outcome")).alias("outcome"))
     return rows.select("*", *[
         (ratio(F.col(c), F.col("outcome")) - 1).alias(name)
         for c, name in (("projection", "error"), ("run", "run_error"), ("prior", "prior_error"))])
 
 
+def nowcast_interval(daily: DataFrame, percent: int = params.INTERVAL_PERCENT,
+                     least: int = params.INTERVAL_MIN_ERRORS) -> DataFrame:
+    """A range around the nowcast of every date of the closed months and of the latest date.
+
+    Its width comes from how far the nowcast was out at the same date, counted from the start of the
+    month, of earlier months: that many of the past errors are within it that ``percent`` of new ones
+    should be, too.  With fewer than ``least`` of them there is no range.  Projections of 0 and those
+    made without a month before say nothing.  ``covered`` tells whether the outcome lay within.
+    """
+    closed = F.col("month") < F.col("_latest")
+    latest = ~closed & (F.col("n") == F.col("days"))
+    outcome = F.when(closed, _pesos(F.col("_outcome")))
+    telling = (F.col("projection") != 0) & F.col("_prev_mean").isNotNull()
+    earlier = (Window.partitionBy("series", "n").orderBy("k")
+               .rangeBetween(Window.unboundedPreceding, -1))  # one row for each month
+    rows = (_replayed(daily).withColumn("outcome", outcome)
+            .withColumn("miss", F.when(telling, F.abs(F.col("outcome") / F.col("projection") - 1)))
+            .withColumn("misses", F.array_sort(F.collect_list("miss").over(earlier)))
+            .filter(closed | latest).withColumn("past", F.size("misses")))
+    place = F.floor((percent * (F.col("past") + 1) + 99) / 100).cast("int")
+    margin = F.when(F.col("past") >= least, F.get("misses", place - 1))
+
+    def bound(factor: Column) -> Column:
+        reached = _pesos(F.col("actual"))
+        return F.when(F.col("margin").isNotNull(),
+                      F.greatest(_pesos(F.col("projection") * factor), reached))
+
+    return rows.withColumn("margin", margin).select(
+        F.col("day").alias("cutoff"), "month", "series", "projection", "margin",
+        bound(1 - F.col("margin")).alias("low"), bound(1 + F.col("margin")).alias("high"),
+        "outcome").withColumn("covered", F.col("outcome").between(F.col("low"), F.col("high")))
+
+
+def interval_coverage(intervals: DataFrame) -> DataFrame:
+    """How many ranges of each series can be judged, and the share of them that held."""
+    return intervals.filter(F.col("covered").isNotNull()).groupBy("series").agg(
+        F.count(F.lit(1)).alias("ranges"), F.avg(F.col("covered").cast("int")).alias("held"))
+
+
 def billing_nowcast_with_model(daily: DataFrame) -> DataFrame:
     """Month-end fee nowcast that blends in the seasonal forecast and takes its interval."""
     return _nowcast(_with_model(_monthly_summary(daily)), "point", "low", "high")

@@ -97,6 +97,10 @@ OPTIONAL_SOURCE_COLUMNS = {
     "billing_lines": ("line_id", "client_name", "portfolio"),
     "client_ledger": ("office_code", "reported_at"),
 }
+# Headers of the commission workbooks, and the sheet that holds their rows.
+COMMISSION_HEADERS = {"agent_code": "CODIGO USUARIO", "period": "PERIODO", "campaign": "TIPO",
+                      "units": "Q", "amount": "MONTO"}
+COMMISSION_SHEET = "base"
 # Columns over which a database extract is split into parallel reads.
 SOURCE_SPLIT_COLUMNS = {
     "agent_activity": "loaded_at",
@@ -232,3 +236,17 @@ ALERT_DROP = 0.10
 SHIFT_PERCENTILE = 0.95
 SHIFT_MS_THRESHOLD = 10000.0
 SHIFT_S_THRESHOLD = 100.0
+
+# Rolling headcount: days back that each date looks, and the name of all campaigns together.
+HEADCOUNT_SPANS = (7, 28, 91)
+ALL_CAMPAIGNS = "TODAS"
+
+# Nowcast ranges: the share of outcomes that they should hold, and the past errors that takes.
+INTERVAL_PERCENT = 90
+INTERVAL_MIN_ERRORS = 9
+
+# Campaign names that an unknown label in the commission sales may stand for.
+KNOWN_CAMPAIGN_NAMES = (
+    "AVANCE", "AVANCE EXTERNO", "REFINANCIAMIENTO", "PAGO FLEXIBLE", "TDC", "TDC TITULAR",
+    "TC TITULAR", "TDC ADICIONAL", "TC ADICIONAL", "PLAN ZERO", "PLAN ZERO OPERA", "PLAN ZERO PER",
+    "PER", "SEG. DESGRAVAMEN", "SEGUROS DESGRAVAMEN AVANCE", "CONSUMO")

@@ -12,9 +12,11 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callfunnel import params
 from callfunnel.functions.dates import as_date, month_of
 from callfunnel.operators import (
-    agents, billing, conform, fees, forecast, funnel, insights, ledger, quality, rates, tariffs,
+    agents, billing, conform, fees, forecast, funnel, insights, ledger, presence, quality, rates,
+    tariffs,
 )
 from callfunnel.sources.resolve import Tables
 from callfunnel.sources.tables import SOURCE_TABLES
@@ -67,6 +69,10 @@ class Datasets:
     def campaign_canonical(self) -> DataFrame:
         return conform.campaign_canonical(self.tables.agent_commissions)
 
+    @cached_property
+    def unpaid_campaign_labels(self) -> DataFrame:
+        return conform.unpaid_campaign_labels(self.tables.agent_commissions, self.as_of)
+
     @cached_property
     def ledger_column_binding(self) -> DataFrame:
         return conform.ledger_column_binding(self.tables.client_ledger)
@@ -124,6 +130,16 @@ class Datasets:
             t.agent_activity, t.product_work_orders, t.product_groups, self.as_of,
             carry=("loaded_at",)))
 
+    @cached_property
+    def working_days(self) -> DataFrame:
+        return presence.working_days(self.activity_base)
+
+    @cached_property
+    def active_agents(self) -> DataFrame:
+        sets = {name: presence.campaign_set([name]) for name in params.CAMPAIGN_PRODUCTS}
+        everything = {params.ALL_CAMPAIGNS: presence.campaign_set(params.CAMPAIGN_PRODUCTS)}
+        return presence.agents_at_work(self.working_days, params.HEADCOUNT_SPANS, sets | everything)
+
     # Ledger -------------------------------------------------------------------------------
     @cached_property
     def ledger_monthly(self) -> DataFrame:
@@ -249,6 +265,12 @@ class Datasets:
     def work_order_activity(self) -> DataFrame:
         return billing.work_order_activity(self.activity_base)
 
+    @cached_property
+    def work_orders_in_force(self) -> DataFrame:
+        t = self.tables
+        return billing.work_order_activity(conform.activity_in_force(
+            t.agent_activity, t.product_work_orders, self.as_of))
+
     @cached_property
     def billing_labelled(self) -> DataFrame:
         return billing.billing_labelled(self.billing_monthly, self.work_order_dim)
@@ -338,6 +360,10 @@ class Datasets:
     def nowcast_backtest(self) -> DataFrame:
         return forecast.nowcast_backtest(self.indexed_fees_daily)
 
+    @cached_property
+    def nowcast_interval(self) -> DataFrame:
+        return forecast.nowcast_interval(self.indexed_fees_daily)
+
     @cached_property
     def seasonal_forecast(self) -> DataFrame:
         return forecast.seasonal_forecast(self.indexed_fees_daily)

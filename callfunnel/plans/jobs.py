@@ -29,10 +29,10 @@ from callfunnel.functions.dates import as_date
 from callfunnel.operators.audit import failing_rows
 from callfunnel.operators.audit import source_audit as audit_counts
 from callfunnel.operators.feed import time_ordered
+from callfunnel.operators.forecast import interval_coverage
 from callfunnel.plans.datasets import Datasets
 from callfunnel.session import shared_root
 from callfunnel.sources import stored_workbooks
-from callfunnel.sources.tables import table_exists
 
 OUTPUT_CONF = "spark.callfunnel.output.dir"
 MAX_CONCURRENT_WRITES = 8
@@ -76,12 +76,18 @@ def _files(spark: SparkSession, path: str):
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
 
 
+def complete_runs(spark: SparkSession, root: str, job: str) -> list[str]:
+    """The folders of a job's complete runs, the latest first."""
+    files, folder = _files(spark, os.path.join(root, job))
+    if not files.exists(folder):
+        return []
+    runs = sorted((str(run.getPath()) for run in files.listStatus(folder)), reverse=True)
+    return [run for run in runs if files.exists(_files(spark, f"{run}/_manifest/_SUCCESS")[1])]
+
+
 def latest_run(spark: SparkSession, root: str, job: str) -> str:
     """The folder of a job's latest complete run."""
-    files, folder = _files(spark, os.path.join(root, job))
-    runs = sorted(str(run.getPath()) for run in files.listStatus(folder))
-    return next(run for run in reversed(runs)
-                if files.exists(_files(spark, f"{run}/_manifest/_SUCCESS")[1]))
+    return complete_runs(spark, root, job)[0]
 
 
 def write_dataset(df: DataFrame | Callable[[], DataFrame], path: str,
@@ -170,7 +176,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     root = new_run(output_root(spark, data_dir, as_of, output_dir), "dashboard_refresh")
     ds = Datasets(spark, data_dir, as_of)
-    with_quality = table_exists(spark, data_dir, "quality_reviews")
+    with_quality = ds.tables.exists("quality_reviews")
     with_rate = has_rate(ds)
     _stage(ds, root, ("activity_daily", "ledger_conform", "commissions_clean"))
     ds.__dict__["dimension_values"] = ds.dimension_values_of(with_quality)
@@ -302,3 +308,57 @@ def offline_reconciliation(spark: SparkSession, data_dir: str, output_dir: str |
     _unstage(spark, root)
     write_manifest(spark, root, counts, ds.as_of)
     return spark.read.parquet(os.path.join(root, "reconciliation"))
+
+
+def offline_agent_results(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                          as_of=None) -> DataFrame:
+    """Monthly agent results with the commissions of stored workbooks, for when the database is away.
+
+    Writes the results, which it returns, and beside them ``agent_sales`` and in ``problems`` the
+    files that can't be used.
+    """
+    root = new_run(output_root(spark, data_dir, as_of, output_dir), "offline_agent_results")
+    ds = Datasets(spark, data_dir, as_of)
+    staging = os.path.join(root, "_staging", "commissions")
+    write_dataset(stored_workbooks.commission_texts(spark, data_dir), staging)
+    cells = spark.read.parquet(staging)
+    ds.tables.__dict__["agent_commissions"] = stored_workbooks.commissions_from(cells)
+    counts = write_all({
+        "agent_monthly": ds.agent_monthly, "agent_sales": ds.agent_sales,
+        "problems": cells.filter(F.col("problem").isNotNull()).select("file_name", "problem")}, root)
+    _unstage(spark, root)
+    write_manifest(spark, root, counts, ds.as_of)
+    return spark.read.parquet(os.path.join(root, "agent_monthly"))
+
+
+def active_agents(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                  as_of=None) -> DataFrame:
+    """Distinct agents at work over rolling weeks, months and quarters.
+
+    Writes them, and beside them ``working_days``, from which ``presence.agents_at_work`` answers any
+    other span of days and set of campaigns without reading activity again.
+    """
+    root = new_run(output_root(spark, data_dir, as_of, output_dir), "active_agents")
+    ds = Datasets(spark, data_dir, as_of)
+    kept = os.path.join(root, "working_days")
+    counts = {"working_days": write_dataset(ds.working_days, kept)}
+    ds.__dict__["working_days"] = spark.read.parquet(kept)
+    counts |= write_all({"active_agents": ds.active_agents}, root)
+    write_manifest(spark, root, counts, ds.as_of)
+    return spark.read.parquet(os.path.join(root, "active_agents"))
+
+
+def nowcast_interval(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                     as_of=None) -> DataFrame:
+    """Ranges around the month-end fee nowcast, drawn from its past errors.
+
+    Writes them, and beside them in ``coverage`` which share held for each series.
+    """
+    root = new_run(output_root(spark, data_dir, as_of, output_dir), "nowcast_interval")
+    ds = Datasets(spark, data_dir, as_of)
+    path = os.path.join(root, "nowcast_interval")
+    counts = {"nowcast_interval": write_dataset(ds.nowcast_interval, path)}
+    intervals = spark.read.parquet(path)
+    counts["coverage"] = write_dataset(interval_coverage(intervals), os.path.join(root, "coverage"))
+    write_manifest(spark, root, counts, ds.as_of)
+    return intervals

@@ -94,3 +94,7 @@ funnel_history = _query("funnel_history")
 invoice_corrections = _query("invoice_corrections")
 agent_scorecard_quality_by_campaign = _query("agent_scorecard_quality_by_campaign")
 nowcast_backtest = _query("nowcast_backtest")
+active_agents = _query("active_agents")
+work_orders_in_force = _query("work_orders_in_force")
+unpaid_campaign_labels = _query("unpaid_campaign_labels")
+nowcast_interval = _query("nowcast_interval")

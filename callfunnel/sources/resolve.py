@@ -6,6 +6,7 @@ to either origin.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from callfunnel import params
@@ -55,4 +56,10 @@ class Tables:
         return source
 
     def exists(self, name: str) -> bool:
-        return table_exists(self.spark, self.data_dir, name)
+        """Whether the database or a file has source ``name``."""
+        if name not in self.__dict__ and not table_exists(self.spark, self.data_dir, name):
+            try:
+                getattr(self, name)
+            except AnalysisException:  # raised by the missing file, after the database was asked
+                return False
+        return True

@@ -1,4 +1,4 @@
-"""The ledger and billing as the bank also delivers them: one workbook per month and office.
+"""Ledger, billing and commissions as they are also delivered: one workbook per month and office.
 
 Every file names its columns its own way, so each is bound by its own headers, with the rules that
 the tables follow.
@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from callfunnel import params
 from callfunnel.functions.dates import month_of, parse_day
-from callfunnel.functions.numbers import parse_decimal
+from callfunnel.functions.numbers import parse_decimal, truncated_count
 from callfunnel.functions.text import strip_space
 from callfunnel.operators.conform import bind_ledger_columns
 from callfunnel.sources.tables import SCHEMAS, missing_columns, source_columns, table_path
@@ -49,6 +49,21 @@ def billing_texts(spark: SparkSession, data_dir: str) -> DataFrame:
                       names, required=(*required, "client_name", "portfolio"))
 
 
+def _commission_headers(headers: list[str]) -> dict[str, str | None]:
+    plain = {" ".join(h.replace("_", " ").split()).upper(): h for h in reversed(headers)}
+    return {name: plain.get(header) for name, header in params.COMMISSION_HEADERS.items()}
+
+
+def commission_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of all commission workbooks by declared column, as ``read_bound`` gives them.
+
+    Their rows are in a sheet of a fixed name, which may follow others.
+    """
+    names = list(params.COMMISSION_HEADERS)
+    return read_bound(_files(spark, data_dir, "commissions"), _commission_headers, names,
+                      required=tuple(names), sheet=params.COMMISSION_SHEET)
+
+
 def _figure(column: str) -> Column:
     return F.coalesce(parse_decimal(F.col(column)), F.lit(0.0))
 
@@ -69,3 +84,15 @@ def billing_from(texts: DataFrame) -> DataFrame:
         .alias("service_year"), _figure("provisioned").alias("provisioned"),
         _figure("invoiced").alias("invoiced"), "client_name",
         F.nullif(F.col("portfolio"), F.lit("")).alias("portfolio"))
+
+
+def commissions_from(texts: DataFrame) -> DataFrame:
+    """The workbooks' cells as commission sales; a row without a whole number as period is none.
+
+    Units and amount are truncated, and count 0 unless they are plain decimals.
+    """
+    period = parse_decimal(F.col("period"))
+    return texts.filter(F.col("problem").isNull() & (period == F.floor(period))).select(
+        "agent_code", period.try_cast("int").alias("period"), "campaign",
+        truncated_count(F.col("units")).alias("units"),
+        truncated_count(F.col("amount")).cast("double").alias("amount"))

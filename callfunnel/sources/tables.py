@@ -109,15 +109,18 @@ def conform_schema(df: DataFrame, name: str) -> DataFrame | None:
     return df.select(*[typed(c) for c in found])
 
 
+def conformed(df: DataFrame, name: str, path: str) -> DataFrame:
+    """``conform_schema``, with an error that names the columns that ``path`` lacks."""
+    found = conform_schema(df, name)
+    if found is None:
+        raise ValueError(f"{path} has no column for {', '.join(missing_columns(df.columns, name))}")
+    return found
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored source table by its own headers, in the declared names and types."""
     path = table_path(data_dir, name)
-    stored = spark.read.parquet(path)
-    conformed = conform_schema(stored, name)
-    if conformed is None:
-        missing = ", ".join(missing_columns(stored.columns, name))
-        raise ValueError(f"{path} has no column for {missing}")
-    return conformed
+    return conformed(spark.read.parquet(path), name, path)
 
 
 def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:

@@ -15,7 +15,9 @@ import re
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
+from xml.parsers import expat
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -107,8 +109,11 @@ def sheet_rows(content: bytes, sheet: str | None = None) -> Iterator[list[str |
             return
         strings, dates = _shared_strings(zf), _date_styles(zf)
         with zf.open(path) as fh:
-            for _, elem in ET.iterparse(fh):
-                if elem.tag != f"{_M}row":
+            data = None
+            for event, elem in ET.iterparse(fh, events=("start", "end")):
+                if elem.tag == f"{_M}sheetData":
+                    data = elem
+                if event == "start" or elem.tag != f"{_M}row":
                     continue
                 cells: dict[int, str | None] = {}
                 at = -1
@@ -117,7 +122,7 @@ def sheet_rows(content: bytes, sheet: str | None = None) -> Iterator[list[str |
                     cells[at] = _cell_text(c, strings, dates)
                 width = max(cells) + 1 if cells else 0
                 yield [cells.get(i) for i in range(width)]
-                elem.clear()
+                data.clear()  # rows that were read take no more memory
 
 
 def _headers(batches, sheet):
@@ -172,40 +177,55 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str | None = None,
     return files.mapInPandas(rows, schema)
 
 
+def _check_sheet(content: bytes, sheet: str | None) -> None:
+    """Raise an error if the sheet breaks off somewhere; much faster than reading its rows."""
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        path = _sheet_path(zf, sheet)
+        if path is not None:
+            with zf.open(path) as fh:
+                expat.ParserCreate().ParseFile(fh)
+
+
 def read_bound(files: DataFrame, bind: Callable[[list[str]], dict[str, str | None]],
                names: list[str], required: tuple[str, ...] = (),
                sheet: str | None = None) -> DataFrame:
     """Stored workbooks (``file_name``, ``content``) as one table of the text columns ``names``.
 
     ``bind`` says, from the headers of one file, which of them each name reads (none: null).  A
-    file that can't be opened or lacks a ``required`` column gives a single row that says so in
-    ``problem``; that column is null elsewhere.
+    file that can't be opened or lacks the ``sheet`` (by default the first) or a ``required`` column
+    gives a single row that says so in ``problem``; that column is null elsewhere.  Rows are passed
+    on while the sheet is read, so a large one isn't held in memory.
     """
     ship_code("callfunnel")
     columns = ["file_name", "problem", *names]
 
-    def table(content: bytes) -> tuple[str | None, list[list[str | None]]]:
+    def table(content: bytes) -> tuple[str | None, Iterator[list[str | None]]]:
         try:
-            first, *rest = list(sheet_rows(content, sheet)) or [[]]
-        except (zipfile.BadZipFile, zlib.error, ET.ParseError, KeyError, EOFError) as broken:
-            return f"can't be opened: {type(broken).__name__}", []
+            _check_sheet(content, sheet)
+            rows = sheet_rows(content, sheet)
+            first = next(rows, None)
+        except (zipfile.BadZipFile, zlib.error, ET.ParseError, expat.ExpatError, KeyError,
+                EOFError) as broken:
+            return f"can't be opened: {type(broken).__name__}", iter(())
+        if first is None and sheet is not None:
+            return f"no rows in a sheet {sheet}", iter(())
+        first = first or []
         found = bind([header or "" for header in first])
         missing = [name for name in required if found.get(name) is None]
         if missing:
-            return f"no column for {', '.join(missing)}", []
+            return f"no column for {', '.join(missing)}", iter(())
         at = [first.index(found[n]) if found.get(n) else None for n in names]
-        return None, [[row[i] if i is not None and i < len(row) else None for i in at]
-                      for row in rest if any(row)]
+        return None, ([row[i] if i is not None and i < len(row) else None for i in at]
+                      for row in rows if any(row))
 
     def rows(batches):
         for pdf in batches:
             for name, content in zip(pdf["file_name"], pdf["content"]):
                 problem, found = table(content)
                 if problem:
-                    found = [[None] * len(names)]
-                for start in range(0, len(found), ROWS_PER_CHUNK):
-                    yield pd.DataFrame([[name, problem, *row] for row in
-                                        found[start:start + ROWS_PER_CHUNK]], columns=columns)
+                    found = iter([[None] * len(names)])
+                while part := list(islice(found, ROWS_PER_CHUNK)):
+                    yield pd.DataFrame([[name, problem, *row] for row in part], columns=columns)
 
     schema = ", ".join(f"`{c}` string" for c in columns)
     return files.select("file_name", "content").mapInPandas(rows, schema)

@@ -15,11 +15,12 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callfunnel.operators.conform import activity_clean
 from callfunnel.operators.funnel import funnel_daily
 from callfunnel.session import shared_root
-from callfunnel.sources.tables import SCHEMAS, read_table, table_path
+from callfunnel.sources.tables import conformed, read_table, table_path
 
 
 NO_AGE_LIMIT = "36500d"
@@ -33,18 +34,24 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def activity_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """The activity source as a stream of rows with the declared schema.
+    """The activity source as a stream of rows, bound by its own headers like a stored table.
 
-    A table stored as a folder is watched for new files; a table stored as a single file is
-    read from its folder with a file-name filter.  A file counts however old its time stamp is.
+    A table without a required column is refused, and a later file without the period column, which is
+    never null, stops the stream.  A table stored as a folder is watched for new files, however old
+    their time stamps are.  One stored as a single file is read from its folder with a file-name
+    filter; it is remembered by its name, so a file that replaces it isn't read.
     """
-    reader = spark.readStream.schema(SCHEMAS["agent_activity"]).option("maxFileAge", NO_AGE_LIMIT)
+    path = table_path(data_dir, "agent_activity")
+    reader = (spark.readStream.schema(spark.read.parquet(path).schema)
+              .option("maxFileAge", NO_AGE_LIMIT))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    path = table_path(data_dir, "agent_activity")
     if _is_dir(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+        rows = reader.parquet(path)
+    else:
+        rows = reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    period = F.coalesce("period", F.raise_error(F.lit(f"A file of {path} has no periods")).cast("int"))
+    return conformed(rows, "agent_activity", path).withColumn("period", period)
 
 
 def start_funnel_daily_stream(spark: SparkSession, data_dir: str, result_dir: str,

@@ -2,7 +2,9 @@
 
 import os
 
+from callfunnel.operators import presence
 from callfunnel.plans import jobs, queries
+from callfunnel.sources import resolve
 from callfunnel.sources.tables import SOURCE_TABLES
 
 
@@ -54,6 +56,42 @@ def test_optional_datasets_left_out(spark, sf001, tmp_path):
     assert "tariff_invoice" in report
 
 
+def test_optional_datasets_may_come_from_the_database(spark, sf001, tmp_path, monkeypatch):
+    from_files = resolve.resolve_source
+
+    def stand_in(spark, name, data_dir, *args):
+        if name == "quality_reviews":
+            return from_files(spark, name, sf001)[0], "database"
+        return from_files(spark, name, data_dir, *args)
+
+    monkeypatch.setattr(resolve, "resolve_source", stand_in)
+    for t in SOURCE_TABLES:
+        if t != "quality_reviews":
+            os.symlink(os.path.join(sf001, f"{t}.parquet"), tmp_path / f"{t}.parquet")
+    report = dict(jobs.dashboard_refresh(spark, str(tmp_path), str(tmp_path / "out")).collect())
+    assert set(jobs.QUALITY_DATASETS) <= set(report)
+
+
+def test_active_agents_keep_a_table_for_other_spans(spark, odd, tmp_path):
+    got = jobs.active_agents(spark, odd, str(tmp_path))
+    assert sorted(map(tuple, got.collect())) == sorted(
+        map(tuple, queries.active_agents(spark, odd).collect()))
+    run = jobs.latest_run(spark, str(tmp_path), "active_agents")
+    some = ["AVANCE", "TDC ADICIONAL"]
+    answer = presence.agents_at_work(spark.read.parquet(f"{run}/working_days"), [1, 45],
+                                     {"both": presence.campaign_set(some)})
+    found = {(r.day, r.span): r.agents for r in answer.collect()}
+    worked = {(r.day, r.agent, r.campaign) for r in queries.activity_clean(spark, odd)
+              .where("day is not null").select("day", "agent", "campaign").collect()}
+    expected = {}
+    for day in {day for day, _, _ in worked}:
+        for span in (1, 45):
+            agents = {a for d, a, c in worked if c in some and 0 <= (day - d).days < span}
+            if agents:
+                expected[day, span] = len(agents)
+    assert found == expected
+
+
 def test_agent_and_reconciliation_refresh(spark, sf001, tmp_path):
     got = jobs.agent_performance_refresh(spark, sf001, str(tmp_path / "a"))
     assert sorted(map(tuple, got.collect())) == \

@@ -24,5 +24,5 @@ def test_matches_reference_sql(spark, cons, folder, name):
 def test_every_reference_sql_has_a_query():
     internal = {"ledger_window", "fee_series", "fee_progress", "fee_projections", "fee_weights",
                 "funnel_long", "daily_long", "work_order_dim", "reconciliation_refresh",
-                "dashboard_refresh", "source_fallback", "activity_with_arrival"}
+                "dashboard_refresh", "source_fallback", "activity_with_arrival", "activity_typed"}
     assert set(available()) - set(NAMES) <= internal

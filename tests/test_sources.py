@@ -5,12 +5,12 @@ import zipfile
 
 import pytest
 
-from callfunnel.plans import jobs
+from callfunnel.plans import jobs, queries
 from callfunnel.plans.datasets import Datasets, source_fallback
 from callfunnel.sources.jdbc import jdbc_scan
 from callfunnel.sources.resolve import resolve_source
 from callfunnel.sources.tables import SCHEMAS, conform_schema, read_table
-from callfunnel.sources.workbook import read_workbooks
+from callfunnel.sources.workbook import read_bound, read_workbooks
 
 
 def test_unreachable_database_falls_back_to_files(spark, sf001):
@@ -81,8 +81,11 @@ def test_find_column_order():
     assert find_column(["TOTAL", "OT"], "OT") == "OT"
 
 
-def _workbook(rows):
-    """A minimal one-sheet workbook with shared and inline strings, made up for the test."""
+def _workbook(rows, summary=False):
+    """A minimal workbook with shared and inline strings, made up for the test.
+
+    Its sheet may follow a summary.
+    """
     strings = ["CODIGO", "MONTO"]
     cells = []
     for n, row in enumerate(rows, start=1):
@@ -100,12 +103,16 @@ def _workbook(rows):
     rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:
-        zf.writestr("xl/workbook.xml", f'<workbook {ns} xmlns:r="{rel}"><sheets>'
+        first = '<sheet name="resumen" sheetId="2" r:id="rId2"/>' if summary else ""
+        zf.writestr("xl/workbook.xml", f'<workbook {ns} xmlns:r="{rel}"><sheets>{first}'
                                        f'<sheet name="base" sheetId="1" r:id="rId1"/></sheets></workbook>')
         zf.writestr("xl/_rels/workbook.xml.rels",
                     '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/'
                     f'relationships"><Relationship Id="rId1" Type="{rel}/worksheet" '
-                    'Target="worksheets/sheet1.xml"/></Relationships>')
+                    f'Target="worksheets/sheet1.xml"/><Relationship Id="rId2" Type="{rel}/worksheet" '
+                    'Target="worksheets/sheet2.xml"/></Relationships>')
+        zf.writestr("xl/worksheets/sheet2.xml",
+                    f'<worksheet {ns}><sheetData><row><c><v>9</v></c></row></sheetData></worksheet>')
         zf.writestr("xl/sharedStrings.xml", f'<sst {ns}>' + "".join(
             f"<si><t>{s}</t></si>" for s in strings) + "</sst>")
         zf.writestr("xl/worksheets/sheet1.xml",
@@ -149,3 +156,52 @@ def test_offline_reconciliation_binds_each_file_by_its_headers(spark, sf001, tmp
     run = jobs.latest_run(spark, str(tmp_path / "out"), "offline_reconciliation")
     problems = dict(spark.read.parquet(f"{run}/problems").collect())
     assert set(problems) == {"billing2", "billing3"} and "service_month" in problems["billing2"]
+
+
+def test_offline_agent_results_equal_those_of_a_table(spark, sf001, tmp_path):
+    agents = [r[0] for r in spark.read.parquet(f"{sf001}/agent_commissions.parquet")
+              .select("agent_code").distinct().orderBy("agent_code").limit(40).collect()]
+    sales = [(agents[n % len(agents)], 202601 + n % 3, ("avance", "TC Titular", "CONSUMO", "TDC")[n % 4],
+              n % 7, 1000.0 * n) for n in range(30_000)]
+    files = [[["TIPO", " codigo_usuario", "Periodo", "MONTO ", "q"],
+              *((t, a, p, f"{m}75", f" {q}.9") for a, p, t, q, m in sales[:25_000])],
+             [["CODIGO\u00a0USUARIO", "PERIODO", "TIPO", "Q", "MONTO"], *sales[25_000:],
+              [agents[0], "s/i", "AVANCE", 5, 5], [agents[0], 202601.5, "AVANCE", 5, 5],
+              [None] * 5, [agents[1], 202602, "AVANCE", "1,5", "s/i"]]]
+    content = [_workbook(rows, summary=True) for rows in files]
+    broken = content[0].replace(b"xl/worksheets/sheet1.xml", b"xl/worksheets/sheet7.xml")
+    content += [broken, _workbook([["PERIODO", "TIPO", "Q"]], summary=True), b"PK broke off"]
+    folder = tmp_path / "data"
+    for name in ("agent_activity", "product_groups", "product_work_orders"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    spark.createDataFrame([(i, "commissions", f"file{i}", c) for i, c in enumerate(content)],
+                          "file_id long, source string, file_name string, content binary") \
+        .write.parquet(f"{folder}/source_workbooks.parquet")
+    spark.createDataFrame(
+        [(a, None, p, t, q, m, None) for a, p, t, q, m in [*sales, (agents[1], 202602, "AVANCE", 0, 0.0)]],
+        SCHEMAS["agent_commissions"]).write.parquet(f"{folder}/agent_commissions.parquet")
+    got = jobs.offline_agent_results(spark, str(folder), str(tmp_path / "out"))
+    assert sorted(map(tuple, got.collect())) == sorted(
+        map(tuple, queries.agent_monthly(spark, str(folder)).collect()))
+    run = jobs.latest_run(spark, str(tmp_path / "out"), "offline_agent_results")
+    written = spark.read.parquet(f"{run}/agent_sales")
+    assert sorted(map(tuple, written.collect())) == sorted(
+        map(tuple, queries.agent_sales(spark, str(folder)).collect()))
+    problems = dict(spark.read.parquet(f"{run}/problems").collect())
+    assert set(problems) == {"file2", "file3", "file4"} and "agent_code" in problems["file3"]
+
+
+def test_a_sheet_that_breaks_off_gives_no_rows(spark):
+    whole = _workbook([["CODIGO", "MONTO"], *([f"EJ{n}", n] for n in range(30_000))])
+    parts = zipfile.ZipFile(io.BytesIO(whole))
+    cut = io.BytesIO()
+    with zipfile.ZipFile(cut, "w") as zf:
+        for name in parts.namelist():
+            data = parts.read(name)
+            zf.writestr(name, data[:-1000] if name.endswith("sheet1.xml") else data)
+    files = spark.createDataFrame([("whole", whole), ("cut", cut.getvalue())],
+                                  "file_name string, content binary")
+    got = read_bound(files, lambda headers: {h: h for h in headers}, ["CODIGO"], sheet="base")
+    counts = {(r.file_name, r.problem is None): r["count"]
+              for r in got.groupBy("file_name", "problem").count().collect()}
+    assert counts == {("whole", True): 30_000, ("cut", False): 1}

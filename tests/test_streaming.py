@@ -5,6 +5,8 @@ import shutil
 import time
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from callfunnel.plans import queries
 from callfunnel.sources.tables import SOURCE_TABLES
@@ -45,3 +47,18 @@ def test_late_files_and_restart(spark, sf001, tmp_path):
     start_funnel_daily_stream(spark, str(data), result, checkpoint).awaitTermination()
     start_funnel_daily_stream(spark, str(data), result, checkpoint).awaitTermination()
     assert rows(spark.read.parquet(result)) == rows(queries.funnel_daily(spark, sf001))
+
+
+def test_renamed_columns_stop_the_stream(spark, sf001, tmp_path):
+    activity = spark.read.parquet(os.path.join(sf001, "agent_activity.parquet"))
+    for t in ("product_groups", "product_work_orders"):
+        shutil.copy(os.path.join(sf001, f"{t}.parquet"), tmp_path / f"{t}.parquet")
+    folder = str(tmp_path / "agent_activity.parquet")
+    activity.withColumnRenamed("attempts", "dials").write.parquet(folder)
+    with pytest.raises(ValueError, match="attempts"):
+        funnel_daily_stream(spark, str(tmp_path), str(tmp_path / "state"))
+    activity.write.mode("overwrite").parquet(folder)
+    activity.withColumnRenamed("period", "month").write.mode("append").parquet(folder)
+    spark.read.schema(activity.schema).parquet(folder).count()
+    with pytest.raises(StreamingQueryException, match="no periods"):
+        funnel_daily_stream(spark, str(tmp_path), str(tmp_path / "other"))
