@@ -250,3 +250,13 @@ KNOWN_CAMPAIGN_NAMES = (
     "AVANCE", "AVANCE EXTERNO", "REFINANCIAMIENTO", "PAGO FLEXIBLE", "TDC", "TDC TITULAR",
     "TC TITULAR", "TDC ADICIONAL", "TC ADICIONAL", "PLAN ZERO", "PLAN ZERO OPERA", "PLAN ZERO PER",
     "PER", "SEG. DESGRAVAMEN", "SEGUROS DESGRAVAMEN AVANCE", "CONSUMO")
+
+# Seasonal model: waves in a year, possible changes of trend in the first part of the history, how many
+# months of evidence slopes and seasons must outweigh, and how often trend and season are fitted in turn.
+SEASON_WAVES = 2
+TREND_BREAKS = 4
+TREND_BREAK_REACH = 0.95
+SLOPE_PRIOR = 1.0
+BREAK_PRIOR = 1.0
+SEASON_PRIOR = 5.0
+FIT_TURNS = 5

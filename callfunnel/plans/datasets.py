@@ -16,7 +16,7 @@ from callfunnel import params
 from callfunnel.functions.dates import as_date, month_of
 from callfunnel.operators import (
     agents, billing, conform, fees, forecast, funnel, insights, ledger, presence, quality, rates,
-    tariffs,
+    seasonal, tariffs,
 )
 from callfunnel.sources.resolve import Tables
 from callfunnel.sources.tables import SOURCE_TABLES
@@ -368,6 +368,10 @@ class Datasets:
     def seasonal_forecast(self) -> DataFrame:
         return forecast.seasonal_forecast(self.indexed_fees_daily)
 
+    @cached_property
+    def seasonal_model_forecast(self) -> DataFrame:
+        return seasonal.seasonal_model_forecast(self.indexed_fees_daily)
+
     @cached_property
     def billing_nowcast_with_model(self) -> DataFrame:
         return forecast.billing_nowcast_with_model(self.indexed_fees_daily)
