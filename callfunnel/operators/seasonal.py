@@ -93,3 +93,12 @@ def seasonal_model_forecast(daily: DataFrame) -> DataFrame:
 
     return monthly.withColumn("k", month_index(F.col("month"))).groupBy("series").applyInPandas(
         replay, FORECAST)
+
+
+def model_errors(forecasts: DataFrame) -> DataFrame:
+    """Mean relative error of the model and of the trend line for each series, on months above 0."""
+    def error(name: str):
+        return F.avg(F.abs(F.col(name) / F.col("outcome") - 1)).alias(f"{name}_error")
+
+    return forecasts.filter(F.col("outcome") > 0).groupBy("series").agg(
+        F.count(F.lit(1)).alias("months"), error("forecast"), error("baseline"))

@@ -30,6 +30,7 @@ from callfunnel.operators.audit import failing_rows
 from callfunnel.operators.audit import source_audit as audit_counts
 from callfunnel.operators.feed import time_ordered
 from callfunnel.operators.forecast import interval_coverage
+from callfunnel.operators.seasonal import model_errors
 from callfunnel.plans.datasets import Datasets
 from callfunnel.session import shared_root
 from callfunnel.sources import stored_workbooks
@@ -362,3 +363,19 @@ def nowcast_interval(spark: SparkSession, data_dir: str, output_dir: str | None
     counts["coverage"] = write_dataset(interval_coverage(intervals), os.path.join(root, "coverage"))
     write_manifest(spark, root, counts, ds.as_of)
     return intervals
+
+
+def seasonal_model_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                            as_of=None) -> DataFrame:
+    """Monthly fees as a model with a yearly season and a changing trend expected them.
+
+    Writes them, and beside them in ``errors`` how far the model and the present trend line were out.
+    """
+    root = new_run(output_root(spark, data_dir, as_of, output_dir), "seasonal_model_forecast")
+    ds = Datasets(spark, data_dir, as_of)
+    path = os.path.join(root, "seasonal_model_forecast")
+    counts = {"seasonal_model_forecast": write_dataset(ds.seasonal_model_forecast, path)}
+    forecasts = spark.read.parquet(path)
+    counts["errors"] = write_dataset(model_errors(forecasts), os.path.join(root, "errors"))
+    write_manifest(spark, root, counts, ds.as_of)
+    return forecasts

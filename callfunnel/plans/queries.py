@@ -98,4 +98,3 @@ active_agents = _query("active_agents")
 work_orders_in_force = _query("work_orders_in_force")
 unpaid_campaign_labels = _query("unpaid_campaign_labels")
 nowcast_interval = _query("nowcast_interval")
-seasonal_model_forecast = _query("seasonal_model_forecast")

@@ -7,7 +7,7 @@ import pytest
 
 from callfunnel.operators.forecast import seasonal_forecast
 from callfunnel.operators.seasonal import fit_and_forecast, seasonal_model_forecast, trend_line
-from callfunnel.plans import queries
+from callfunnel.plans import jobs
 
 
 def test_changing_trend_and_season():
@@ -27,12 +27,16 @@ def test_changing_trend_and_season():
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_errors_on_closed_months(spark, request, folder):
-    rows = queries.seasonal_model_forecast(spark, request.getfixturevalue(folder)).toPandas()
+def test_errors_on_closed_months(spark, request, tmp_path, folder):
+    rows = jobs.seasonal_model_forecast(spark, request.getfixturevalue(folder),
+                                        str(tmp_path)).toPandas()
     assert (rows["low"] <= rows["forecast"]).all() and (rows["forecast"] <= rows["high"]).all()
-    for _, series in rows[rows["outcome"] > 0].groupby("series"):
+    run = jobs.latest_run(spark, str(tmp_path), "seasonal_model_forecast")
+    written = {r.series: r for r in spark.read.parquet(f"{run}/errors").collect()}
+    for name, series in rows[rows["outcome"] > 0].groupby("series"):
         own, line = ((series[c] / series["outcome"] - 1).abs().mean() for c in ("forecast", "baseline"))
         assert len(series) >= 10 and own <= 1.1 * line
+        assert (written[name].forecast_error, written[name].baseline_error) == pytest.approx((own, line))
 
 
 def daily(spark, totals):
