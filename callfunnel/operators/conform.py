@@ -288,8 +288,11 @@ def quality_clean(quality: DataFrame, as_of=None, campaigns=None) -> DataFrame:
 
 def loads_extract(loads: DataFrame, product_groups: DataFrame, as_of=None, *,
                   load_types=params.LOAD_TYPES, excluded_products=params.LOAD_EXCLUDED_PRODUCTS,
-                  client_token=params.CLIENT_TOKEN) -> DataFrame:
-    """The bank's campaign lead loads in the window, one row per load and matching product row."""
+                  client_token=params.CLIENT_TOKEN, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The bank's campaign lead loads in the window, one row per load and matching product row.
+
+    ``carry`` names source columns to take along.
+    """
     client_products = (product_groups
                        .filter(F.upper(F.col("product_name")).contains(client_token))
                        .select("product_id"))
@@ -299,4 +302,4 @@ def loads_extract(loads: DataFrame, product_groups: DataFrame, as_of=None, *,
                     & ~in_values("product_id", excluded_products))
             .join(client_products, "product_id", "inner")
             .select("load_id", "period", "product_id", "load_type",
-                    F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records")))
+                    F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"), *carry))

@@ -86,3 +86,32 @@ def funnel_history(activity: DataFrame) -> DataFrame:
     return arrivals.select(
         "period", "campaign", "known_on", *[known[c].cast("bigint").alias(c) for c in FUNNEL],
         "arrived", ratio(known["attempts"], F.sum("attempts").over(month)).alias("completeness"))
+
+
+def lead_load_yield(loads: DataFrame, activity: DataFrame, campaigns=None) -> DataFrame:
+    """What each batch of loaded leads brought until the product's next batch arrived.
+
+    ``loads`` has the ``loaded_at`` of its source rows; a batch is all loads of one product on one
+    date.  Activity counts for its product's latest batch, that of its own day included; undated
+    activity and activity before the first batch count for none.  Both sides are summed by product
+    and day first, so the running window goes over the calendar, however much activity there is.
+    """
+    batches = (loads.dropDuplicates(["load_id"])
+               .withColumn("campaign", classify_product("product_id", campaigns))
+               .filter(F.col("campaign").isNotNull())
+               .groupBy("product_id", F.to_date("loaded_at").alias("day"), "campaign")
+               .agg(F.count(F.lit(1)).alias("files"), F.sum("records").alias("records")))
+    worked = (activity.filter(F.col("day").isNotNull())
+              .groupBy("product_id", "day").agg(*_funnel_sums()))
+    by_day = Window.partitionBy("product_id").orderBy("day")
+    latest = F.last(F.when(F.col("files").isNotNull(), F.col("day")), ignorenulls=True)
+    spans = (batches.join(worked, ["product_id", "day"], "full")
+             .withColumn("loaded_on", latest.over(by_day))
+             .filter(F.col("loaded_on").isNotNull())
+             .groupBy("product_id", "loaded_on")
+             .agg(*[F.max(c).alias(c) for c in ("campaign", "files", "records")],
+                  *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in FUNNEL]))
+    next_on = F.lead("loaded_on").over(Window.partitionBy("product_id").orderBy("loaded_on"))
+    return spans.select(
+        "product_id", "loaded_on", "campaign", "files", "records", next_on.alias("next_on"), *FUNNEL,
+        ratio(F.col("commitments"), F.col("records")).alias("commitments_per_record"))

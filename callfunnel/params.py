@@ -237,6 +237,10 @@ SHIFT_PERCENTILE = 0.95
 SHIFT_MS_THRESHOLD = 10000.0
 SHIFT_S_THRESHOLD = 100.0
 
+# When each row of a source arrived; the other sources hold no such time.
+ARRIVAL_COLUMNS = {"agent_activity": "loaded_at", "agent_commissions": "booked_at",
+                   "lead_loads": "loaded_at", "client_ledger": "reported_at"}
+
 # Rolling headcount: days back that each date looks, and the name of all campaigns together.
 HEADCOUNT_SPANS = (7, 28, 91)
 ALL_CAMPAIGNS = "TODAS"

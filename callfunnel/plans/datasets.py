@@ -123,6 +123,12 @@ class Datasets:
     def loads_by_campaign(self) -> DataFrame:
         return funnel.loads_by_campaign(self.loads_extract, self.funnel_monthly)
 
+    @cached_property
+    def lead_load_yield(self) -> DataFrame:
+        loads = conform.loads_extract(self.tables.lead_loads, self.tables.product_groups, self.as_of,
+                                      carry=("loaded_at",))
+        return funnel.lead_load_yield(loads, self.activity_clean)
+
     @cached_property
     def funnel_history(self) -> DataFrame:
         t = self.tables

@@ -28,23 +28,44 @@ from pyspark.sql import functions as F
 from callfunnel.functions.dates import as_date
 from callfunnel.operators.audit import failing_rows
 from callfunnel.operators.audit import source_audit as audit_counts
+from callfunnel.operators.changes import KINDS, row_changes
 from callfunnel.operators.feed import time_ordered
 from callfunnel.operators.forecast import interval_coverage
 from callfunnel.operators.seasonal import model_errors
 from callfunnel.plans.datasets import Datasets
 from callfunnel.session import shared_root
 from callfunnel.sources import stored_workbooks
+from callfunnel.sources.resolve import Tables
 
 OUTPUT_CONF = "spark.callfunnel.output.dir"
 MAX_CONCURRENT_WRITES = 8
 
-DASHBOARD_DATASETS = (
-    "funnel_monthly", "funnel_daily", "loads_vs_attempts", "ledger_monthly", "ledger_daily",
-    "agent_monthly", "top_agents_enriched", "headcount_monthly", "agent_time",
-    "billing_reconciliation", "tariff_invoice", "indexed_fees_monthly", "billing_nowcast",
-    "quality_by_cycle", "quality_by_campaign", "quality_by_agent", "dimension_values",
-    "period_labels", "work_order_dim",
-)
+# Each dataset of the dashboard with the columns that tell its rows apart.
+DASHBOARD_DATASETS = {
+    "funnel_monthly": ("period", "campaign"),
+    "funnel_daily": ("day", "campaign"),
+    "loads_vs_attempts": ("period",),
+    "ledger_monthly": ("month",),
+    "ledger_daily": (),
+    "agent_monthly": ("agent", "period", "campaign"),
+    "top_agents_enriched": ("rank",),
+    "headcount_monthly": ("period",),
+    "agent_time": ("agent", "period"),
+    "billing_reconciliation": ("work_order", "month", "portfolio"),
+    "tariff_invoice": ("month",),
+    "indexed_fees_monthly": ("month",),
+    "billing_nowcast": ("series",),
+    "quality_by_cycle": ("period", "cycle", "campaign"),
+    "quality_by_campaign": ("period", "campaign"),
+    "quality_by_agent": ("agent", "period", "campaign"),
+    "dimension_values": ("dimension", "value"),
+    "period_labels": ("period",),
+    "work_order_dim": ("work_order",),
+}
+# Times are means and sums of measured fractions in a unit guessed from all rows, so that any new row may
+# move them all; what changed in a row of agent_time is told by its counts.
+COMPARED_COLUMNS = {"agent_time": ("attempts", "days")}
+DEFAULT_SINCE = "2026-03-11 00:00:00"
 RATE_DATASETS = ("indexed_fees_monthly", "billing_nowcast")
 QUALITY_DATASETS = ("quality_by_cycle", "quality_by_campaign", "quality_by_agent")
 
@@ -176,7 +197,11 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     datasets when the quality source is absent.
     """
     root = new_run(output_root(spark, data_dir, as_of, output_dir), "dashboard_refresh")
-    ds = Datasets(spark, data_dir, as_of)
+    return _report(spark, _write_dashboard(Datasets(spark, data_dir, as_of), root, fmt))
+
+
+def _write_dashboard(ds: Datasets, root: str, fmt: str = "parquet") -> dict[str, int]:
+    """Write every dashboard dataset and the manifest under ``root``; the rows of each."""
     with_quality = ds.tables.exists("quality_reviews")
     with_rate = has_rate(ds)
     _stage(ds, root, ("activity_daily", "ledger_conform", "commissions_clean"))
@@ -185,10 +210,50 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
               if not (name in RATE_DATASETS and not with_rate)
               and not (name in QUALITY_DATASETS and not with_quality)}
     counts = write_all(frames, root, fmt)
-    _unstage(spark, root)
+    _unstage(ds.spark, root)
     ordered = {name: counts[name] for name in frames}
-    write_manifest(spark, root, ordered, ds.as_of)
-    return _report(spark, ordered)
+    write_manifest(ds.spark, root, ordered, ds.as_of)
+    return ordered
+
+
+def refresh_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                    as_of=None, since: dt.datetime | str = DEFAULT_SINCE) -> DataFrame:
+    """What rows that arrived from ``since`` on changed in each dashboard dataset.
+
+    Refreshes the dashboard twice, without those rows and with them, and counts the rows that were
+    added, removed, changed or stayed the same.  Every row that didn't stay the same is written
+    under ``changes/<dataset>`` as it was before and as it is after.
+    """
+    root = new_run(output_root(spark, data_dir, as_of, output_dir), "refresh_changes")
+    since = since if isinstance(since, dt.datetime) else dt.datetime.fromisoformat(since)
+    versions = {"before": Tables(spark, data_dir, before=since), "after": Tables(spark, data_dir)}
+    written = {version: _write_dashboard(Datasets(spark, data_dir, as_of, tables), f"{root}/{version}")
+               for version, tables in versions.items()}
+    names = [n for n in DASHBOARD_DATASETS if any(n in datasets for datasets in written.values())]
+
+    def compare(name: str) -> dict[str, int]:
+        found = {version: spark.read.parquet(f"{root}/{version}/{name}")
+                 for version in versions if name in written[version]}
+        for version in versions.keys() - found.keys():  # a run may leave a dataset out
+            found[version] = next(iter(found.values())).limit(0)
+        return write_changes(row_changes(found["before"], found["after"], DASHBOARD_DATASETS[name],
+                                         COMPARED_COLUMNS.get(name)), f"{root}/changes/{name}")
+
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_WRITES) as pool:
+        counts = dict(zip(names, pool.map(compare, names)))
+    write_manifest(spark, root, {f"changes/{name}": sum(n.values()) - n["same"]
+                                 for name, n in counts.items()}, as_of)
+    return spark.createDataFrame(
+        [(name, *[n[kind] for kind in KINDS]) for name, n in counts.items()],
+        "dataset string, " + ", ".join(f"{kind} bigint" for kind in KINDS))
+
+
+def write_changes(changes: DataFrame, path: str) -> dict[str, int]:
+    """Write the rows of ``row_changes`` that didn't stay the same, and count those of each kind."""
+    obs = Observation()
+    counts = [F.sum(F.when(F.col("change") == kind, F.col("copies"))).alias(kind) for kind in KINDS]
+    changes.observe(obs, *counts).filter(F.col("change") != "same").write.parquet(path)
+    return {kind: obs.get.get(kind) or 0 for kind in KINDS}
 
 
 def agent_performance_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None,

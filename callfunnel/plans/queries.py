@@ -91,6 +91,7 @@ dimension_values = _query("dimension_values")
 ledger_latest = _query("ledger_latest")
 ledger_monthly_latest = _query("ledger_monthly_latest")
 funnel_history = _query("funnel_history")
+lead_load_yield = _query("lead_load_yield")
 invoice_corrections = _query("invoice_corrections")
 agent_scorecard_quality_by_campaign = _query("agent_scorecard_quality_by_campaign")
 nowcast_backtest = _query("nowcast_backtest")

@@ -6,8 +6,11 @@ to either origin.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callfunnel import params
 from callfunnel.sources.jdbc import jdbc_scan
@@ -40,11 +43,15 @@ def resolve_source(spark: SparkSession, name: str, data_dir: str, url: str | Non
 
 
 class Tables:
-    """The source tables of one data folder, each resolved when it is first used."""
+    """The source tables of one data folder, each resolved when it is first used.
+
+    With ``before``, rows that arrived at or after that time are left out.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, url: str | None = None,
-                 names: dict[str, str] | None = None):
+                 names: dict[str, str] | None = None, before: dt.datetime | None = None):
         self.spark, self.data_dir, self.url, self.names = spark, data_dir, url, names
+        self.before = before
         self.origins: dict[str, str] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -52,6 +59,10 @@ class Tables:
             raise AttributeError(name)
         source, self.origins[name] = resolve_source(self.spark, name, self.data_dir, self.url,
                                                     self.names)
+        arrived = params.ARRIVAL_COLUMNS.get(name)
+        if self.before and arrived:
+            known = F.col(arrived) < F.lit(self.before.isoformat(" ")).cast("timestamp_ntz")
+            source = source.filter(known | F.col(arrived).isNull())
         self.__dict__[name] = source
         return source
 
