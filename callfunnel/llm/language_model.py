@@ -1,64 +1,69 @@
 """Scoring documents by how usual their word pairs are in the whole corpus.
 
-The score is a stupid-backoff bigram model's: a pair counts relative to its first word, or, if it
-occurs nowhere else, its second word relative to all words, with a penalty.  Count tables are
-partitioned by hash; chunks of documents ask them for each distinct n-gram once, and the answers
-are joined to the n-grams in the texts and summed for each document.
+The score is a stupid-backoff bigram model's: a pair counts relative to its first word or, if it is
+too rare, its second word relative to all words, with a penalty.  As logarithms add up, every
+word has a weight, what it scores by itself, and every pair seen often enough has one that makes up
+the difference.  A document's score is then the sum of the weights of its n-grams: count tables,
+partitioned by hash, joined to the exploded n-grams and summed by document.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from callfunnel.llm import chunks
-from callfunnel.llm.tables import texts
+from callfunnel.llm.tables import settled, texts
 
-SCORE = "doc_id long, n_words long, score double"
-ALL_WORDS = np.zeros(1, "uint64")  # stands for the empty n-gram, which every word continues
+WORDS = r"transform(filter(split(text, '[ \\t-\\r]+'), w -> w != ''), w -> xxhash64(w))"
+PAIRS = "transform(words, (w, i) -> struct(if(i > 0, words[i - 1], null) AS before, w AS word))"
+NGRAMS = """flatten(transform(words, (w, i) ->
+    if(i > 0, array(xxhash64(w), xxhash64(words[i - 1], w)), array(xxhash64(w)))))"""
 
 
-def _ngrams(texts_: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
-    """Each word's hash and text, and the hash of each pair with the place of its first word."""
-    word, text = chunks.words(texts_)
-    return word, text, *chunks.sequences(word, text, 2)
+def ngram_weights(documents: DataFrame, total: int, penalty: float, least: int) -> DataFrame:
+    """``ngram``, how many ``times`` it occurs and its ``weight``, for words and pairs.
+
+    ``documents`` has the hashed ``words`` of each text, ``total`` in all.
+    """
+    pairs = (documents.select(F.inline(F.expr(PAIRS)))
+             .groupBy("before", "word").agg(F.count(F.lit(1)).alias("times")))
+    words = pairs.groupBy("word").agg(F.sum("times").alias("times"))
+    chance = F.col("times") * F.lit(penalty / max(total, 1))
+    firsts = words.select(F.col("word").alias("before"), F.col("times").alias("of_first"))
+    seconds = words.select("word", chance.alias("alone"))
+    seen = (pairs.filter(F.col("before").isNotNull() & (F.col("times") >= least))
+            .join(firsts, "before").join(seconds, "word"))
+    return words.select(F.xxhash64("word").alias("ngram"), "times", F.log10(chance).alias("weight")).union(
+        seen.select(F.xxhash64("before", "word"), "times",
+                    F.log10(F.col("times") / F.col("of_first") / F.col("alone"))))
 
 
-def backoff_scores(docs: DataFrame, penalty: float = 0.4, least: int = 2,
+def backoff_scores(docs: DataFrame, penalty: float = 0.4, least: int = 2, common: float = 1e-5,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_words`` and ``score``: the mean log10 of each word given the one before.
 
     Counts are those of all rows, repeated ones included.  A pair seen fewer than ``least``
     times backs off: by default one that only this document has.  Words are what stands between
-    white space, as written.  A null text or one without words has a null score.
-    """
-    rows, count = chunks.chunked(texts(docs, id_col, text_col))
+    white space, as written.  A null text or one without words has a null score.  Rows that share
+    an id, or have none, are scored together as one document.
 
-    def ask(rows: pa.Table) -> pa.Table:
-        word, _, pair, _ = _ngrams(rows["text"])
-        grams, times = np.unique(np.concatenate([word, pair]), return_counts=True)
-        grams, times = np.append(ALL_WORDS, grams), np.append(len(word), times)
-        return chunks.questions(rows["chunk"][0].as_py(), count, grams, times, np.zeros_like(times))
-
-    def score(rows: pa.Table, found: pa.Table) -> pa.Table:
-        word, text, pair, start = _ngrams(rows["text"])
-        grams = np.append(ALL_WORDS, np.unique(np.concatenate([word, pair])))
-        counts = chunks.answers(found)
-        of_word, of_pair = (counts[np.searchsorted(grams, x)] for x in (word, pair))
-        chance = of_word / counts[:1]
-        follows = np.zeros(len(word), bool)
-        follows[start + 1] = True
-        chance[follows] *= penalty
-        seen = of_pair >= least
-        chance[start[seen] + 1] = of_pair[seen] / of_word[start[seen]]
-        n_words = np.bincount(text, minlength=rows.num_rows)
-        total = np.bincount(text, np.log10(chance), rows.num_rows)
-        mean = pa.array(total / np.maximum(n_words, 1), mask=n_words == 0)
-        return pa.table({"doc_id": rows["doc_id"], "n_words": n_words.astype("int64"),
-                         "score": mean})
-
-    by_chunk = rows.groupBy("chunk")
-    counted = chunks.answered(by_chunk.applyInArrow(ask, chunks.ASK),
-                              lambda times, _, begins: np.add.reduceat(times, begins))
-    return by_chunk.cogroup(counted.groupBy("chunk")).applyInArrow(score, SCORE)
+    N-grams with more than the share ``common`` of all words are broadcast, at most ``2 / common`` of
+    them, so none of those that are shuffled is on many rows.
+    """
+    documents = texts(docs, id_col, text_col).select("doc_id", F.expr(WORDS).alias("words"))
+    n_words = F.size("words").cast("long")
+    total = documents.agg(F.sum(n_words)).first()[0] or 0
+    weights = settled(ngram_weights(documents, total, penalty, least))
+    is_common = F.col("times") > total * common
+    usual = F.broadcast(weights.filter(is_common).select("ngram", "weight"))
+    ngrams = documents.select("doc_id", F.explode(F.expr(NGRAMS)).alias("ngram"))
+    rare = (ngrams.join(usual, "ngram", "left_anti")
+            .join(weights.filter(~is_common).select("ngram", "weight"), "ngram"))
+    # The first word of a text follows no other, so it has no penalty.
+    unpenalised = F.when(n_words > 0, -F.log10(F.lit(penalty)))
+    parts = documents.select("doc_id", n_words.alias("n_words"), unpenalised.alias("weight"))
+    for found in (ngrams.join(usual, "ngram"), rare):
+        summed = found.groupBy("doc_id").agg(F.sum("weight").alias("weight"))
+        parts = parts.union(summed.select("doc_id", F.lit(0).cast("long"), "weight"))
+    score = F.when(F.sum("n_words") > 0, F.sum("weight") / F.sum("n_words"))
+    return parts.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), score.alias("score"))

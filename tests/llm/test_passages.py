@@ -57,9 +57,11 @@ def test_rows_without_id_and_empty_tables(spark):
     assert {r.n_removed for r in without_repeats(rows).collect()} == {0}
     assert without_repeats(rows.where("doc_id > 3")).count() == 0
     assert backoff_scores(rows.where("doc_id > 3")).count() == 0
+    assert {r.doc_id: r.n_words for r in backoff_scores(rows).collect()} == {None: 160, 3: 160}
 
 
-def test_backoff_scores(spark):
+@pytest.mark.parametrize("common", [1e-5, 0.01, 1])
+def test_backoff_scores(spark, common):
     rows = corpus()
     single, pairs = Counter(), Counter()
     for _, text in rows:
@@ -67,7 +69,7 @@ def test_backoff_scores(spark):
         single.update(words)
         pairs.update(zip(words, words[1:]))
     total = sum(single.values())
-    got = {r.doc_id: r for r in backoff_scores(documents(spark, rows)).collect()}
+    got = {r.doc_id: r for r in backoff_scores(documents(spark, rows), common=common).collect()}
     assert len(got) == len(rows)
     for i, text in rows:
         words = words_of(text)
