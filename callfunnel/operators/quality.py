@@ -38,6 +38,30 @@ def quality_by_agent(quality: DataFrame) -> DataFrame:
     return quality.groupBy("agent", "period", "campaign").agg(*_scores())
 
 
+# Each level of the summary with what it groups by, from one cycle or agent up to all calls.
+LEVELS = {"cycle": ("period", "cycle", "campaign"), "agent": ("agent", "period", "campaign"),
+          "campaign": ("period", "campaign"), "period": ("period",), "total": ()}
+
+
+def quality_levels(quality: DataFrame) -> DataFrame:
+    """Mean score and scored calls at every one of ``LEVELS``, in one pass over the calls.
+
+    A column that a level doesn't group by is null.  Calls without a cycle are left out of the
+    cycle level only, so the other levels don't add up from it.
+    """
+    columns = ("period", "cycle", "campaign", "agent")
+    apart = {name: F.lit(True) for name in LEVELS}
+    for name, keys in LEVELS.items():
+        for c in columns:
+            apart[name] &= F.grouping(c) == int(c not in keys)
+    level = F.coalesce(*[F.when(condition, F.lit(name)) for name, condition in apart.items()])
+    grouped = quality.groupingSets([[F.col(c) for c in keys] for keys in LEVELS.values()],
+                                   *[F.col(c) for c in columns])
+    return (grouped.agg(level.alias("level"), *_scores())
+            .filter((F.col("level") != "cycle") | F.col("cycle").isNotNull())
+            .select("level", *columns, "mean_score", "scored"))
+
+
 def quality_ranking(by_agent: DataFrame) -> DataFrame:
     """Dense rank of agents' mean scores within each period and campaign, highest first.
 

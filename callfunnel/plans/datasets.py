@@ -254,6 +254,10 @@ class Datasets:
     def quality_by_agent(self) -> DataFrame:
         return quality.quality_by_agent(self.quality_clean)
 
+    @cached_property
+    def quality_levels(self) -> DataFrame:
+        return quality.quality_levels(self.quality_clean)
+
     @cached_property
     def quality_ranking(self) -> DataFrame:
         return quality.quality_ranking(self.quality_by_agent)

@@ -59,6 +59,7 @@ agent_quartiles = _query("agent_quartiles")
 quality_by_cycle = _query("quality_by_cycle")
 quality_by_campaign = _query("quality_by_campaign")
 quality_by_agent = _query("quality_by_agent")
+quality_levels = _query("quality_levels")
 quality_ranking = _query("quality_ranking")
 billing_monthly = _query("billing_monthly")
 work_order_activity = _query("work_order_activity")
