@@ -141,8 +141,9 @@ def text_index(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, key_bits: int
     for row in (digests.select("digest", "size").distinct().groupBy(prefix.alias("prefix"))
                 .agg(F.sum("size").alias("bytes")).collect()):  # at most 2 ** PREFIX_BITS rows
         load[row.prefix] = row.bytes
-    entries = _collapsed(rows, directory(load, bucket_bytes), key_bits)
-    index = (entries.repartition("bucket")
+    buckets = directory(load, bucket_bytes)
+    entries = _collapsed(rows, buckets, key_bits)
+    index = (entries.repartitionById(int(buckets.max()) + 1, "bucket")  # each bucket is a task
              .sortWithinPartitions("bucket", "key", F.col("text").isNull())
              .mapInArrow(_chain, INDEX))
     return digests, settled(index)
