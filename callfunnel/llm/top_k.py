@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from callfunnel.llm.tables import ship_package, stored
 
 DIMENSIONS = 16  # added up between two rounds of pruning
+MOST_TASKS = 10_000
 BLOCK = "block int, ids binary, numbers binary, width int"
 
 
@@ -99,7 +100,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64,
         F.transform(column, lambda x: F.floor(x.cast("double") * scale)).alias("numbers")).distinct())
     sizes = usable.agg(F.count("*"), F.count_if("is_query"), F.max(F.size("numbers"))).first()
     rows, asked, width = sizes[0], sizes[1], sizes[2] or 1
-    candidates = _blocks(usable, -(-rows // block_rows) or 1, width)
+    blocks = -(-rows // block_rows) or 1
+    candidates = _blocks(usable, blocks, width)
     queries = _blocks(usable.where("is_query"), -(-asked // block_rows) or 1, width)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -119,9 +121,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64,
         F.col("block").alias("query_block"), F.col("ids").alias("query_ids"),
         F.col("numbers").alias("query_numbers"), F.col("width").alias("query_width"))
     parts = -(-asked // block_rows) or 1
+    pair = F.col("query_block").cast("long") * blocks + F.col("block")
+    tasks = min(blocks * parts, MOST_TASKS)
     meeting = candidates.withColumn(
         "query_block", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).join(
-        asked_blocks, "query_block").repartition("block", "query_block")
+        asked_blocks, "query_block").repartitionById(tasks, F.pmod(pair, F.lit(tasks)).cast("int"))
     scores = meeting.select("ids", "numbers", "width", "query_ids", "query_numbers",
                             "query_width").mapInPandas(
         compare, "query_id long, vec_id long, score long").distinct()
