@@ -11,9 +11,11 @@ from callfunnel import params
 from callfunnel.functions.dates import parse_day, service_month
 from callfunnel.functions.numbers import PLAIN_DECIMAL
 from callfunnel.functions.text import strip_space
+from callfunnel.operators.ordering import freeze
 from callfunnel.operators.rates import payload_rate
 
 REPEATABLE = ("agent_activity", "agent_commissions", "client_ledger")
+MAX_BROADCAST_HASHES = 2_000_000  # 16 bytes each
 
 
 def _no_agent() -> Column:
@@ -55,6 +57,22 @@ def _record(columns: list[str]) -> Column:
     return F.to_json(F.struct(*[F.col(f"`{c}`") for c in columns]), {"ignoreNullFields": "false"})
 
 
+def repeated_rows(source: DataFrame, max_broadcast: int = MAX_BROADCAST_HASHES) -> DataFrame:
+    """Rows of ``source`` that are there more than once, each once, with their number in ``_rows``.
+
+    Hashes are counted first, so tasks keep a few bytes for each row instead of whole rows.  Only
+    rows whose hash comes up again are compared in full, so equal hashes of different rows do no harm.
+    """
+    columns = [F.col(f"`{c}`") for c in source.columns]
+    hashed = source.withColumn("_hash", F.xxhash64(*columns))
+    again = freeze(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows"))
+                   .filter(F.col("_rows") > 1).select("_hash"))
+    few = again.count() <= max_broadcast
+    again = F.broadcast(again) if few else again.hint("shuffle_hash")
+    return (hashed.join(again, "_hash", "left_semi").groupBy(*columns)
+            .agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > 1))
+
+
 def failing_rows(tables) -> DataFrame:
     """Every failing row of the source ``tables`` as JSON, once for each reason.
 
@@ -77,9 +95,7 @@ def failing_rows(tables) -> DataFrame:
             F.lit(name).alias("source"), F.explode("_reasons").alias("reason"),
             F.lit(1).cast("bigint").alias("copies"), _record(columns).alias("record")))
         if name in REPEATABLE:
-            counted = source.select(*[F.col(f"`{c}`") for c in columns]).groupBy(
-                *[F.col(f"`{c}`") for c in columns]).agg(F.count(F.lit(1)).alias("_rows"))
-            parts.append(counted.filter(F.col("_rows") > 1).select(
+            parts.append(repeated_rows(getattr(tables, name)).select(
                 F.lit(name).alias("source"), F.lit("repeated").alias("reason"),
                 (F.col("_rows") - 1).alias("copies"), _record(columns).alias("record")))
     return reduce(DataFrame.unionByName, parts)

@@ -3,7 +3,9 @@
 import datetime as dt
 import json
 
-from callfunnel.operators.audit import failing_rows, source_audit
+import pytest
+
+from callfunnel.operators.audit import failing_rows, repeated_rows, source_audit
 from callfunnel.operators.feed import time_ordered
 from callfunnel.plans import jobs
 from callfunnel.plans.datasets import Datasets
@@ -57,6 +59,17 @@ def test_reasons_are_counted_apart(spark):
     assert list(json.loads(row.record)) == SCHEMAS["agent_activity"].fieldNames()
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_only_rows_that_may_be_repeated_are_counted_whole(spark, max_broadcast):
+    rows = [(None, "a", 0.0), (None, "a", -0.0), ("a", None, 0.0), ("b", "b", float("nan")),
+            ("b", "b", float("nan")), ("b", "b", None)] + [("c", "c", 1.0)] * 5
+    source = spark.createDataFrame(rows + [(str(i), "d", 1.0) for i in range(99)], "`a.b` string, c string, x double")
+    found = repeated_rows(source, max_broadcast)
+    assert {r[0]: r._rows for r in found.collect()} == {None: 2, "b": 2, "c": 5}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [a.b") < plan.index("Join LeftSemi")
+
+
 def test_records_are_numbered_by_time(spark):
     days = spark.createDataFrame(
         [(dt.date(2026, 3, d), x) for d, x in ((3, 1.5), (1, None), (2, 2.0), (2, 2.0))],
