@@ -52,3 +52,22 @@ def test_changes_of_the_dashboard(spark, odd, tmp_path, since):
     run = jobs.latest_run(spark, str(tmp_path), "refresh_changes")
     rows = spark.read.parquet(f"{run}/changes/funnel_monthly").collect()
     assert rows and all(r.before != r.after for r in rows)
+
+
+def test_both_versions_come_from_one_reading_of_activity(spark, odd, tmp_path, monkeypatch):
+    cleaned, clean = [], jobs.conform.activity_clean
+
+    def counted(*args, **kwargs):
+        cleaned.append(kwargs)
+        return clean(*args, **kwargs)
+
+    monkeypatch.setattr(jobs.conform, "activity_clean", counted)
+    jobs.refresh_changes(spark, odd, str(tmp_path))
+    assert len(cleaned) == 1
+    run = jobs.latest_run(spark, str(tmp_path), "refresh_changes")
+    since = dt.datetime.fromisoformat(jobs.DEFAULT_SINCE)
+    for version, before in (("before", since), ("after", None)):
+        ds = Datasets(spark, odd, tables=Tables(spark, odd, before=before))
+        for name in ("agent_time", "funnel_monthly"):
+            written = spark.read.parquet(f"{run}/{version}/{name}")
+            assert Counter(map(tuple, written.collect())) == Counter(map(tuple, getattr(ds, name).collect()))
